@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from dialsense.functions.tags import vote_tags
 from dialsense.functions.text import (clean_text, full_name as full_name_expr, normalize_name, normalize_text,
-                                      split_spaces, title_tokens, word_tokens)
+                                      normalized_tokens, split_spaces, title_tokens, word_tokens)
 from dialsense.operators import contacts as C
+from dialsense.operators import corpus as CO
 from dialsense.operators import history as H
 from dialsense.operators import language as L
+from dialsense.operators import metrics as M
 from dialsense.operators import sinks as S
 from dialsense.operators import tagging as TG
 from dialsense.plans import batch as B
@@ -28,6 +30,7 @@ from dialsense.session import new_run_dir, table_path
 from dialsense.sources import requests as R
 from dialsense.sources import shards as SH
 from dialsense.sources.tables import check_schema, read_table
+from dialsense.streaming import requests as ST
 
 LOOKUP_NUMBER = 78005550123
 NOW = dt.datetime(2025, 3, 10, 0, 0, 0)
@@ -210,7 +213,7 @@ def tag_tokens_lexicon(spark, root):
     return TG.tag_texts(normalize_names(spark, root), _t(spark, root, "tag_lexicon"), DEFAULT_MODEL)
 
 
-def vote_tags_job(spark, root):
+def vote_text_tags(spark, root):
     """Class of each distinct normalised name from its tags."""
     tagged = tag_tokens_lexicon(spark, root)
     return tagged.select("text", vote_tags(F.col("tags")).alias("label"))
@@ -517,3 +520,224 @@ def classify_all_numbers_routed(spark, root):
     """Flagship with language detection and routing."""
     return P.classify_numbers_routed(_t(spark, root, "contact_entries"), _t(spark, root, "tag_lexicon"),
                                      _t(spark, root, "model_routes"), _saved_profiles(spark, root))
+
+
+# ---------------------------------------------------------------- corpora
+
+def _sentences(spark, root):
+    sentences, _ = CO.read_conll(_t(spark, root, "conll_lines"))
+    return sentences
+
+
+def read_conll(spark, root):
+    """Sentences of the raw corpus files; malformed lines are quarantined."""
+    sentences, malformed = CO.read_conll(_t(spark, root, "conll_lines"))
+    malformed.write.mode("overwrite").parquet(new_run_dir(spark, "conll-malformed"))
+    return sentences
+
+
+def to_iobes(spark, root):
+    """IOBES tags of every sentence."""
+    return CO.iobes_sentences(_sentences(spark, root)).select("file_name", "sentence_no", "tags")
+
+
+def invalid_tag_sequences(spark, root):
+    """I- tags that open an entity."""
+    return CO.invalid_sequences(_sentences(spark, root))
+
+
+def corpus_tag_stats(spark, root):
+    """Tag frequencies per corpus and split."""
+    return CO.tag_stats(_sentences(spark, root))
+
+
+def training_batches(spark, root):
+    """Seeded fixed-size training batches per corpus."""
+    return CO.training_batches(_sentences(spark, root), seed=42)
+
+
+def _saved_vocab(spark, sentences):
+    out = new_run_dir(spark, "tag-vocab")
+    CO.fit_tag_vocab(sentences).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def fit_tag_vocab(spark, root):
+    """Tag dictionaries of the training splits, saved as a table."""
+    return _saved_vocab(spark, _sentences(spark, root))
+
+
+def encode_tags(spark, root):
+    """Tag ids of every sentence."""
+    sentences = _sentences(spark, root)
+    return CO.encode_tags(sentences, _saved_vocab(spark, sentences)).select("file_name", "sentence_no", "tag_ids")
+
+
+def decode_tags(spark, root):
+    """Tags decoded back from the tag ids of every sentence."""
+    sentences = _sentences(spark, root)
+    vocab = _saved_vocab(spark, sentences)
+    encoded = CO.encode_tags(sentences, vocab).select("corpus", "file_name", "sentence_no", "tag_ids")
+    return CO.decode_tags(encoded, vocab).select("file_name", "sentence_no", "tags")
+
+
+def prepare_training_corpus(spark, root):
+    """Whole corpus job: sentences in the declared scheme, dictionaries, tag ids and batches."""
+    sentences, malformed = CO.read_conll(_t(spark, root, "conll_lines"))
+    out = new_run_dir(spark, "prepared-corpus")
+    malformed.write.mode("overwrite").parquet(f"{out}/malformed")
+    final = CO.declared_scheme(sentences)
+    final.write.mode("overwrite").parquet(f"{out}/sentences")
+    final = spark.read.parquet(f"{out}/sentences")
+    CO.fit_tag_vocab(final).write.mode("overwrite").parquet(f"{out}/tag_vocab")
+    vocab = spark.read.parquet(f"{out}/tag_vocab")
+    batches = CO.training_batches(final, seed=42)
+    prepared = CO.encode_tags(final, vocab).join(batches.drop("corpus"), CO.SENTENCE_KEY, "left")
+    prepared.select("corpus", "split", "file_name", "sentence_no", "tokens", "tags", "tag_ids", "batch_no") \
+        .write.mode("overwrite").parquet(f"{out}/prepared")
+    return spark.read.parquet(f"{out}/prepared")
+
+
+def _gold_pairs(spark, root):
+    gold = _sentences(spark, root).where(F.col("split").isin("valid", "test"))
+    return M.aligned(gold, _t(spark, root, "tagger_outputs"))
+
+
+def entity_f1(spark, root):
+    """Exact-span scores of the saved predictions per model, split and type."""
+    return M.entity_f1(_gold_pairs(spark, root))
+
+
+def token_f1(spark, root):
+    """Per-token scores of the saved predictions per model, split and type."""
+    return M.token_f1(_gold_pairs(spark, root))
+
+
+def tagger_output_alignment(spark, root):
+    """What is wrong, if anything, with each saved prediction."""
+    return M.alignment_status(_t(spark, root, "tagger_outputs"), _sentences(spark, root))
+
+
+def evaluate_tagger_outputs(spark, root):
+    """Span and token scores together; predictions failing alignment are reported to a table."""
+    gold = _sentences(spark, root).where(F.col("split").isin("valid", "test"))
+    outputs = _t(spark, root, "tagger_outputs")
+    M.alignment_status(outputs, _sentences(spark, root)).where(F.col("status") != "ok") \
+        .write.mode("overwrite").parquet(new_run_dir(spark, "misaligned-outputs"))
+    pairs = M.aligned(gold, outputs)
+    return (M.entity_f1(pairs).withColumn("level", F.lit("span"))
+            .unionByName(M.token_f1(pairs).withColumn("level", F.lit("token")))
+            .select("level", *M.SCORE_COLUMNS))
+
+
+def _saved_fitted_lexicon(spark, root):
+    out = new_run_dir(spark, "fitted-lexicon")
+    CO.fit_lexicon(_sentences(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def fit_lexicon_from_corpus(spark, root):
+    """A token-to-tag lexicon per model learned from the training corpora, saved as a table."""
+    return _saved_fitted_lexicon(spark, root)
+
+
+def classify_numbers_with_fitted_lexicon(spark, root):
+    """Flagship verdicts with the lexicon learned from the corpora."""
+    lexicon = _saved_fitted_lexicon(spark, root).select("model", "token", "tag")
+    return P.classify_numbers(_t(spark, root, "contact_entries"), lexicon, DEFAULT_MODEL)
+
+
+def score_lexicon_tagger(spark, root):
+    """The shipped lexicon used as a tagger on the valid and test corpora, scored like a model.
+
+    Each gold token is normalised like a name and looked up in every model's lexicon; the
+    model is scored on the corpus it is trained on. Lexicon tags in IOBES (S-, E-) are read
+    as BIO (B-, I-) so spans compare with the BIO gold.
+    """
+    gold = _sentences(spark, root).where(F.col("split").isin("valid", "test"))
+    return M.entity_f1(lexicon_predictions(gold, _t(spark, root, "tag_lexicon")))
+
+
+def lexicon_predictions(gold: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(model, split, file_name, sentence_no, tags, pred) with lexicon predictions per token."""
+    per_model = gold.select("split", "file_name", "sentence_no", "tags",
+                            F.explode(CO.corpus_models(F.col("corpus"))).alias("model"), "tokens")
+    toks = per_model.select("model", "file_name", "sentence_no",
+                            F.posexplode("tokens").alias("pos", "raw"))
+    toks = toks.withColumn("token", F.array_join(normalized_tokens(F.col("raw")), " "))
+    lex = TG.maybe_broadcast(TG.model_lexicon(lexicon, None))
+    bio = F.regexp_replace(F.regexp_replace(F.col("tag"), "^S-", "B-"), "^E-", "I-")
+    tagged = toks.join(lex, ["model", "token"], "left").select(
+        "model", "file_name", "sentence_no", "pos", F.coalesce(bio, F.lit("O")).alias("p"))
+    preds = tagged.groupBy("model", "file_name", "sentence_no").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "p"))), lambda s: s["p"]).alias("pred"))
+    return per_model.join(preds, ["model", "file_name", "sentence_no"]).select(
+        "model", "split", "file_name", "sentence_no", "tags", "pred")
+
+
+# ---------------------------------------------------------------- batches and streams
+
+def _store(spark, root, name):
+    return S.BatchStore(spark, new_run_dir(spark, name), _t(spark, root, "conversion_log"),
+                        _t(spark, root, "company_flags"))
+
+
+def _all_shards(spark, root):
+    return SH.read_shards(spark, _shard_store(spark, root))
+
+
+def classify_request_batch(spark, root):
+    """All requests as one batch: decode, gate, classify, log and merge; returns the verdict table."""
+    store = _store(spark, root, "request-batch")
+    B.run_batch(store, 0, _t(spark, root, "number_requests"), _all_shards(spark, root),
+                _t(spark, root, "tag_lexicon"), NOW, DEFAULT_MODEL)
+    return store.verdicts()
+
+
+def commit_batch_outputs(spark, root):
+    """Batch visibility across a failure: per batch id, its rows and whether readers see them.
+
+    Batch 0 processes all requests and commits. Batch 1 repeats them but stops after its
+    outputs are written and before its commit marker, as a crash would: readers see none of
+    it, and the run history batch 1 would resume from is still batch 0's.
+    """
+    store = _store(spark, root, "batch-commits")
+    requests = _t(spark, root, "number_requests")
+    contacts = _all_shards(spark, root)
+    lexicon = _t(spark, root, "tag_lexicon")
+    B.run_batch(store, 0, requests, contacts, lexicon, NOW, DEFAULT_MODEL)
+    crashed = B.plan_batch(requests, contacts, store.run_history(before=1), lexicon, DEFAULT_MODEL)
+    crashed["runs"].write.mode("overwrite").parquet(f"{store.path}/runs/batch_id=1")
+    written = spark.read.schema("phone_number long, count int, run_seq long, batch_id long").parquet(f"{store.path}/runs")
+    per_batch = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_log_rows"))
+    visible = store.new_runs().groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_visible_rows"))
+    committed = store.commits().withColumn("committed", F.lit(True))
+    return (per_batch.join(visible, "batch_id", "left").join(committed, "batch_id", "left")
+            .select("batch_id", "n_log_rows", F.coalesce("n_visible_rows", F.lit(0)).alias("n_visible_rows"),
+                    F.coalesce("committed", F.lit(False)).alias("committed")))
+
+
+def ingest_request_stream(spark, root):
+    """Stream the request table; return the accepted side (rejected rows go to quarantine)."""
+    out = new_run_dir(spark, "request-ingest")
+    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=1)
+    ST.ingest_requests(stream, out).awaitTermination()
+    return spark.read.schema("request_id long, received_at timestamp, number long, shard string") \
+        .parquet(f"{out}/accepted").select("request_id", "received_at", "number", "shard")
+
+
+def requests_hourly_stream(spark, root):
+    """Stream the request table; accepted and rejected counts per hour of arrival."""
+    out = new_run_dir(spark, "request-hourly")
+    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=1)
+    ST.monitor_hourly(stream, out).awaitTermination()
+    return ST.read_hourly(spark, out)
+
+
+def classify_request_stream(spark, root):
+    """Stream the request table through the classifier; returns the verdict table at the end."""
+    store = _store(spark, root, "request-stream")
+    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=1)
+    ST.classify_requests(stream, store, _all_shards(spark, root), _t(spark, root, "tag_lexicon"),
+                         f"{store.path}/_checkpoint").awaitTermination()
+    return store.verdicts()

@@ -16,18 +16,13 @@ from pyspark.sql import types as T
 
 from dialsense.operators.contacts import CONTACT_COLUMNS, shard_of
 from dialsense.schemas import CONTACTS
+from dialsense.sources.files import path_exists
 from dialsense.session import work_root
 
 SHARD_SCHEMA = T.StructType(CONTACTS.fields + [T.StructField("shard", T.StringType())])
 SALT_BUCKETS = 64
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def write_shards(contacts: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write all contact rows partitioned by shard.
 
