@@ -418,10 +418,16 @@ def stale_company_flags(spark, root):
 
 # ---------------------------------------------------------------- sketches
 
-def approx_distinct_owners(spark, root):
-    """Estimated distinct owners per number (HyperLogLog++, 1% relative standard error)."""
+def approx_distinct_owners(spark, root, lg_k: int = 14):
+    """Estimated distinct owners per number with an HLL sketch per number.
+
+    The sketch stays a short exact list for the many numbers with few owners and becomes a
+    2^lg_k-register HLL (about 0.8% standard error at lg_k = 14) only for busy numbers;
+    partial sketches merge map-side, so a hot number never ships its rows.
+    """
     contacts = _t(spark, root, "contact_entries").where(~C.is_anonymous())
-    return contacts.groupBy("number").agg(F.approx_count_distinct("profile_id", 0.01).cast("double").alias("est_owners"))
+    sketch = F.hll_sketch_agg("profile_id", lg_k)
+    return contacts.groupBy("number").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_owners"))
 
 
 def approx_top_name_tokens(spark, root, min_share: float = 0.0075):

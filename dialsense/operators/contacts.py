@@ -35,16 +35,24 @@ def latest_per_profile(contacts: DataFrame) -> DataFrame:
             .agg(F.max("created_at").alias("latest_at"), F.count(F.lit(1)).alias("n_rows")))
 
 
-def current_contacts(contacts: DataFrame) -> DataFrame:
+ANONYMOUS_SALT = 4096
+
+
+def current_contacts(contacts: DataFrame, salt: int = ANONYMOUS_SALT) -> DataFrame:
     """Every anonymous row, plus each owner's rows tied at their newest non-NULL time.
 
-    Owned rows go through one window keyed by (number, profile_id); anonymous rows bypass
-    it, so a number with many ownerless entries never forms one hot window partition.
+    One scan and one window. Owned rows are windowed by (number, profile_id). Anonymous
+    rows need no window but share its shuffle under a salted key, so a number with many
+    ownerless entries is spread over ``salt`` groups instead of forming one hot partition.
     """
-    owned = contacts.where(~is_anonymous())
-    newest = F.max("created_at").over(Window.partitionBy("number", "profile_id"))
-    kept = owned.withColumn("_newest", newest).where(F.col("created_at") == F.col("_newest")).drop("_newest")
-    return kept.unionByName(contacts.where(is_anonymous()))
+    anonymous = is_anonymous()
+    cols = [F.col(c) for c in contacts.columns]
+    key = F.when(anonymous, F.pmod(F.xxhash64(*cols), F.lit(salt))).otherwise(F.col("profile_id"))
+    window = Window.partitionBy("number", "_anon", "_key")
+    keyed = contacts.withColumn("_anon", anonymous).withColumn("_key", key)
+    newest = keyed.withColumn("_newest", F.max("created_at").over(window))
+    kept = newest.where(F.col("_anon") | (F.col("created_at") == F.col("_newest")))
+    return kept.select(*contacts.columns)
 
 
 def name_variants(current: DataFrame) -> DataFrame:
