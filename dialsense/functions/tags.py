@@ -55,66 +55,76 @@ def company_status(label: Column, weight: Column, min_weight: int = 5) -> Column
 
 
 # ---------------------------------------------------------------- BIO spans
+#
+# Per-position logic needs neighbouring positions. A lambda that captured a whole array
+# would re-evaluate it once per element, so neighbours are brought in as shifted copies
+# of the array and zipped with it; every lambda below reads only its own element.
 
-def entity_types(tags: Column) -> Column:
-    """Per position: the entity type of a B-X / I-X tag, else NULL."""
-    return F.transform(tags, lambda t: F.when(t.startswith("B-") | t.startswith("I-"), F.substring(t, 3, 1 << 30)))
+def _type_of(t: Column) -> Column:
+    return F.when(t.startswith("B-") | t.startswith("I-"), F.substring(t, 3, 1 << 30))
 
 
-def continues(tags: Column) -> Column:
-    """Per position: true when an I-X tag continues an entity of type X from the position before."""
-    types = entity_types(tags)
-    return F.transform(
-        tags,
-        lambda t, i: F.coalesce(
-            t.startswith("I-") & (i > 0) & (F.get(types, i - 1) == F.substring(t, 3, 1 << 30)),
-            F.lit(False)))
+def _shift_right(arr: Column, fill: Column) -> Column:
+    """[fill, a0, a1, ..., a(n-2)]: the element before each position."""
+    return F.when(F.size(arr) > 0, F.concat(F.array(fill), F.slice(arr, 1, F.size(arr) - 1))).otherwise(arr)
+
+
+def _shift_left(arr: Column, fill: Column) -> Column:
+    """[a1, ..., a(n-1), fill]: the element after each position."""
+    return F.when(F.size(arr) > 0, F.concat(F.slice(arr, 2, F.size(arr)), F.array(fill))).otherwise(arr)
+
+
+def tag_structure(tags: Column) -> Column:
+    """Per position: struct(i, tag, type, cont, next_cont).
+
+    ``type`` is X for B-X / I-X, else NULL; ``cont`` is true when an I-X tag continues an
+    entity of type X from the position before; ``next_cont`` is the next position's cont.
+    """
+    types = F.transform(tags, _type_of)
+    prev_types = _shift_right(types, F.lit(None).cast("string"))
+    cont = F.transform(F.arrays_zip(tags.alias("t"), prev_types.alias("p")),
+                       lambda z: F.coalesce(z["t"].startswith("I-") & (z["p"] == _type_of(z["t"])), F.lit(False)))
+    next_cont = _shift_left(cont, F.lit(False))
+    index = F.when(F.size(tags) > 0, F.sequence(F.lit(0), F.size(tags) - 1)).otherwise(F.array().cast("array<int>"))
+    zipped = F.arrays_zip(index.alias("i"), tags.alias("tag"), types.alias("type"), cont.alias("cont"),
+                          next_cont.alias("next_cont"))
+    return zipped
 
 
 def spans(tags: Column) -> Column:
     """Entity spans of a BIO sequence as array<struct<start:int, end:int, type:string>>.
 
     A span starts at B-X, or at I-X that does not continue an entity of type X, and runs
-    over the following I-X tags that continue it; ``end`` is exclusive.
+    over the following I-X tags that continue it; ``end`` is exclusive. Spans do not
+    overlap, so the k-th start pairs with the k-th last position.
     """
-    types = entity_types(tags)
-    cont = continues(tags)
-    n = F.size(tags)
-
-    def span_at(t, i):
-        # First position after i that does not continue, searched in cont[i+1:].
-        rest = F.slice(cont, i + 2, n)
-        first_break = F.array_position(rest, False).cast("int")
-        end = F.when(first_break == 0, n).otherwise(i + first_break)
-        return F.struct(i.alias("start"), end.cast("int").alias("end"), F.get(types, i).alias("type"))
-
-    starts = F.transform(tags, lambda t, i: F.when(F.get(types, i).isNotNull() & ~F.get(cont, i), span_at(t, i)))
-    return F.filter(starts, lambda s: s.isNotNull())
+    z = tag_structure(tags)
+    opens = F.filter(z, lambda e: e["type"].isNotNull() & ~e["cont"])
+    closes = F.filter(z, lambda e: e["type"].isNotNull() & ~e["next_cont"])
+    pairs = F.arrays_zip(F.transform(opens, lambda e: e["i"]).alias("start"),
+                         F.transform(closes, lambda e: e["i"] + 1).alias("end"),
+                         F.transform(opens, lambda e: e["type"]).alias("type"))
+    return F.transform(pairs, lambda p: F.struct(p["start"].cast("int").alias("start"),
+                                                 p["end"].cast("int").alias("end"), p["type"].alias("type")))
 
 
 def to_iobes(tags: Column) -> Column:
     """BIO to IOBES: single-token entities become S-X, multi-token ones B-X ... I-X ... E-X."""
-    types = entity_types(tags)
-    cont = continues(tags)
-
-    def convert(t, i):
-        typ = F.get(types, i)
-        nxt = F.coalesce(F.get(cont, i + 1), F.lit(False))
-        here = F.get(cont, i)
+    def convert(e):
+        here, nxt = e["cont"], e["next_cont"]
         prefix = (F.when(~here & ~nxt, F.lit("S-"))
                   .when(~here & nxt, F.lit("B-"))
                   .when(here & nxt, F.lit("I-"))
                   .otherwise(F.lit("E-")))
-        return F.when(typ.isNull(), t).otherwise(F.concat(prefix, typ))
+        return F.when(e["type"].isNull(), e["tag"]).otherwise(F.concat(prefix, e["type"]))
 
-    return F.transform(tags, convert)
+    return F.transform(tag_structure(tags), convert)
 
 
 def broken_starts(tags: Column) -> Column:
     """Positions of I-X tags that open an entity instead of continuing one."""
-    cont = continues(tags)
-    flagged = F.transform(tags, lambda t, i: F.when(t.startswith("I-") & ~F.get(cont, i), i))
-    return F.filter(flagged, lambda p: p.isNotNull())
+    broken = F.filter(tag_structure(tags), lambda e: e["tag"].startswith("I-") & ~e["cont"])
+    return F.transform(broken, lambda e: e["i"].cast("int"))
 
 
 def tag_type(tag: Column) -> Column:

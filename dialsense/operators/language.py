@@ -7,6 +7,10 @@ with additive smoothing. Scores are summed as scaled integers, so the winner nev
 depends on partitioning or summation order; ties go to the smaller language code.
 Only languages sharing at least one n-gram with the text are candidates, and a text
 sharing none gets NULL.
+
+Scoring is one pass: each distinct text (keyed by its md5, so long texts are not copied
+into every n-gram row) is exploded into n-grams, joined to a table holding, per n-gram,
+the gain of every fitted language, and summed per text into one column per language.
 """
 
 from __future__ import annotations
@@ -22,20 +26,25 @@ from dialsense.operators.tagging import maybe_broadcast
 MAX_N = 3
 SMOOTHING = 0.5
 SCALE = 1_000_000
+MAX_LANGUAGES = 1000
 
 
-def text_ngrams(text: Column) -> Column:
-    """All 1..3-code-point n-grams of the space-padded lower-cased words of a text."""
+def padded_words(text: Column) -> Column:
+    """The lower-cased words, each padded with one space, concatenated: ' w1  w2 '."""
     words = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    return F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" "))
 
-    def grams(word):
-        padded = F.concat(F.lit(" "), word, F.lit(" "))
-        per_n = F.transform(F.sequence(F.lit(1), F.lit(MAX_N)),
-                            lambda n: F.transform(F.sequence(F.lit(1), F.length(padded) - n + 1),
-                                                  lambda i: F.substring(padded, i, n)))
-        return F.flatten(per_n)
 
-    return F.filter(F.flatten(F.transform(words, grams)), lambda g: g != " ")
+def text_ngrams(text: Column) -> Column:
+    """All 1..3-code-point n-grams of the padded words of a text.
+
+    Overlapping substrings come from zero-width look-ahead matches, one per position. In
+    the concatenation of padded words, a substring crosses two words exactly when it holds
+    two adjacent spaces, so those are dropped along with the lone space.
+    """
+    padded = padded_words(text)
+    per_n = [F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in range(1, MAX_N + 1)]
+    return F.filter(F.concat(*per_n), lambda g: (g != " ") & ~g.contains("  "))
 
 
 def clean_lang(lang: Column) -> Column:
@@ -49,45 +58,62 @@ def fit_profiles(samples: DataFrame) -> DataFrame:
     return grams.groupBy("lang", "ngram").agg(F.count(F.lit(1)).alias("n"))
 
 
-def scored_profiles(profiles: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """Per (ngram, lang): the scaled log-probability gain of a seen n-gram over an unseen one."""
-    return profiles.select(
-        "ngram", "lang",
-        F.round((F.log(F.col("n") + smoothing) - F.lit(math.log(smoothing))) * SCALE).cast("long").alias("gain"))
+def _gain(n: Column, smoothing: float) -> Column:
+    return F.round((F.log(n + smoothing) - F.lit(math.log(smoothing))) * SCALE).cast("long")
+
 
+def language_table(profiles: DataFrame, smoothing: float = SMOOTHING) -> list[tuple[str, int]]:
+    """Fitted languages in code order with the scaled log-probability of an unseen n-gram.
 
-def language_priors(profiles: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """Per lang: scaled log-probability of an unseen n-gram, log(a / (N_lang + a * V))."""
+    One row per language, so the list is bounded by the number of languages.
+    """
     vocab = profiles.select("ngram").distinct().count()
-    totals = profiles.groupBy("lang").agg(F.sum("n").alias("total"))
-    return totals.select(
-        "lang",
-        F.round((F.lit(math.log(smoothing)) - F.log(F.col("total") + smoothing * vocab)) * SCALE)
-        .cast("long").alias("unseen"))
+    totals = profiles.groupBy("lang").agg(F.sum("n").alias("total")).limit(MAX_LANGUAGES + 1).collect()
+    if len(totals) > MAX_LANGUAGES:
+        raise ValueError("too many languages in the profiles")
+    return sorted((r["lang"], round((math.log(smoothing) - math.log(r["total"] + smoothing * vocab)) * SCALE))
+                  for r in totals)
+
+
+def gain_table(profiles: DataFrame, langs: list[str], smoothing: float = SMOOTHING) -> DataFrame:
+    """Per n-gram: ``g``, the array of scaled gains over an unseen n-gram, one per language."""
+    wide = profiles.groupBy("ngram").pivot("lang", langs).agg(F.first(_gain(F.col("n"), smoothing)))
+    return wide.select("ngram", F.array(*[F.coalesce(F.col(f"`{lang}`"), F.lit(0)) for lang in langs]).alias("g"))
+
+
+def detect_keys(texts: DataFrame, profiles: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """(key, detected) per distinct text, ``key`` being md5 of the text."""
+    table = language_table(profiles, smoothing)
+    langs = [lang for lang, _ in table]
+    gains = maybe_broadcast(gain_table(profiles, langs, smoothing))
+    keyed = texts.select(F.md5(F.col("text")).alias("key"), "text").dropDuplicates(["key"])
+    grams = keyed.select("key", F.explode(text_ngrams(F.col("text"))).alias("ngram"))
+    joined = grams.join(gains, "ngram", "left")
+    sums = joined.groupBy("key").agg(
+        F.count(F.lit(1)).alias("t"),
+        *[F.sum(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"s{i}") for i in range(len(langs))],
+        *[F.max(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"m{i}") for i in range(len(langs))])
+    candidates = [F.when(F.col(f"m{i}") > 0,
+                         F.struct((-(F.col(f"s{i}") + F.col("t") * F.lit(unseen))).alias("neg"), F.lit(lang).alias("lang")))
+                  for i, (lang, unseen) in enumerate(table)]
+    best = F.array_min(F.filter(F.array(*candidates), lambda c: c.isNotNull()))
+    return sums.select("key", best["lang"].alias("detected"))
 
 
 def detect_texts(texts: DataFrame, profiles: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Distinct texts with their detected language (NULL without evidence)."""
-    distinct = texts.select("text").distinct()
-    grams = (distinct.select("text", F.explode(text_ngrams(F.col("text"))).alias("ngram"))
-             .groupBy("text", "ngram").agg(F.count(F.lit(1)).alias("c")))
-    per_text = grams.groupBy("text").agg(F.sum("c").alias("t"))
-    gains = maybe_broadcast(scored_profiles(profiles, smoothing))
-    matched = (grams.join(gains, "ngram")
-               .groupBy("text", "lang").agg(F.sum(F.col("c") * F.col("gain")).alias("g")))
-    priors = maybe_broadcast(language_priors(profiles, smoothing))
-    scored = (matched.join(priors, "lang").join(per_text, "text")
-              .select("text", "lang", (F.col("g") + F.col("t") * F.col("unseen")).alias("score")))
-    best = scored.groupBy("text").agg(F.min(F.struct((-F.col("score")).alias("s"), F.col("lang"))).alias("_b"))
-    return distinct.join(best, "text", "left").select("text", F.col("_b.lang").alias("detected"))
+    distinct = texts.select("text").distinct().withColumn("key", F.md5(F.col("text")))
+    found = detect_keys(distinct, profiles, smoothing)
+    return distinct.join(found, "key", "left").select("text", "detected")
 
 
 def detect_language(rows: DataFrame, profiles: DataFrame, text_col: str = "text",
                     smoothing: float = SMOOTHING) -> DataFrame:
     """Add ``detected`` to every row; equal texts get equal answers."""
-    texts = rows.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull() & (F.col("text") != ""))
-    found = detect_texts(texts, profiles, smoothing).withColumnRenamed("text", "_t")
-    return rows.join(found, F.col(text_col) == F.col("_t"), "left").drop("_t")
+    usable = F.col(text_col).isNotNull() & (F.col(text_col) != "")
+    keyed = rows.withColumn("_key", F.when(usable, F.md5(F.col(text_col))))
+    found = detect_keys(keyed.where(usable).select(F.col(text_col).alias("text")), profiles, smoothing)
+    return keyed.join(found.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
 
 
 def is_held_out(sample_id: Column) -> Column:

@@ -54,14 +54,18 @@ def _event(type_col: Column, tp: Column, fp: Column, fn: Column) -> Column:
 
 
 def entity_f1(pairs: DataFrame) -> DataFrame:
-    """Exact-span precision, recall and F1 per (model, split, entity type) and overall."""
-    with_spans = pairs.select("model", "split", spans(F.col("tags")).alias("g"), spans(F.col("pred")).alias("p"))
-    pred_events = F.transform("p", lambda s: _event(s["type"], F.array_contains(F.col("g"), s),
-                                                    ~F.array_contains(F.col("g"), s), F.lit(0)))
-    gold_events = F.transform(F.filter("g", lambda s: ~F.array_contains(F.col("p"), s)),
-                              lambda s: _event(s["type"], F.lit(0), F.lit(0), F.lit(1)))
-    events = with_spans.select("model", "split", F.explode(F.concat(pred_events, gold_events)).alias("e"))
-    return _summed(events.select("model", "split", "e.*"))
+    """Exact-span precision, recall and F1 per (model, split, entity type) and overall.
+
+    Spans within one sequence are distinct, so set operations on the two span arrays give
+    the true positives, false positives and false negatives directly.
+    """
+    spanned = pairs.select("model", "split", spans(F.col("tags")).alias("g"), spans(F.col("pred")).alias("p"))
+    events = F.concat(
+        F.transform(F.array_intersect("p", "g"), lambda s: _event(s["type"], F.lit(1), F.lit(0), F.lit(0))),
+        F.transform(F.array_except("p", "g"), lambda s: _event(s["type"], F.lit(0), F.lit(1), F.lit(0))),
+        F.transform(F.array_except("g", "p"), lambda s: _event(s["type"], F.lit(0), F.lit(0), F.lit(1))))
+    exploded = spanned.select("model", "split", F.explode(events).alias("e"))
+    return _summed(exploded.select("model", "split", "e.*"))
 
 
 def token_f1(pairs: DataFrame) -> DataFrame:

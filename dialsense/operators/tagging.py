@@ -85,9 +85,10 @@ def vote_rows(rows: DataFrame, keys: list[str], lexicon: DataFrame, model: str |
     """Add the person / org / other ``label`` of each row's normalised text.
 
     Tag votes are counted straight from the token lookup, without building tag arrays.
-    Rows must be unique on ``keys``; the result keeps all their columns.
+    Rows must be unique on ``keys``; the result keeps their columns except the text, which
+    is not copied into every token row.
     """
-    others = [c for c in rows.columns if c not in keys]
+    others = [c for c in rows.columns if c not in keys and c != text_col]
     tokens = _explode_tokens(rows, keys, text_col, model_col if model is None else None, others)
     tagged = _lookup(tokens, lexicon, model, model_col)
     tag = F.coalesce(F.col("tag"), F.lit("O"))
@@ -98,7 +99,7 @@ def vote_rows(rows: DataFrame, keys: list[str], lexicon: DataFrame, model: str |
         F.count_if(has_token & is_org_tag(tag)).alias("_o"),
         F.count_if(has_token).alias("_n"))
     label = vote_label(F.col("_p"), F.col("_o"), F.col("_n") - F.col("_p") - F.col("_o"))
-    return counts.select(*rows.columns, label.alias("label"))
+    return counts.select(*keys, *others, label.alias("label"))
 
 
 def label_texts(texts: DataFrame, lexicon: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:

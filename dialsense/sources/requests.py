@@ -39,34 +39,42 @@ def _trim_json_space(body: Column) -> Column:
     return F.regexp_replace(body, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
 
 
-def decode_columns(body: Column) -> dict[str, Column]:
-    """Expressions for ``number``, ``shard``, ``accepted`` and ``reject_reason`` of a body."""
-    text = _trim_json_space(body)
+def _parsed(df: DataFrame, body: str) -> DataFrame:
+    """Add the parse results: one JSON parse per question, each evaluated once per row."""
+    text = F.col("_text")
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    valid = (F.coalesce(F.size(values) == 1, F.lit(False))
-             & ~F.coalesce(text.startswith("\ufeff"), F.lit(False)))
-    is_object = valid & text.startswith("{")
-    has_key = F.array_contains(F.json_object_keys(F.when(is_object, text)), "number")
-    raw = F.from_json(F.when(is_object, text), "number string", STRICT_JSON)["number"]
+    staged = df.withColumn("_text", _trim_json_space(F.col(body)))
+    valid = F.coalesce(F.size(values) == 1, F.lit(False)) & ~F.coalesce(text.startswith("\ufeff"), F.lit(False))
+    staged = staged.withColumn("_valid", valid)
+    is_object = F.col("_valid") & text.startswith("{")
+    staged = staged.withColumn("_object", is_object)
+    obj = F.when(F.col("_object"), text)
+    return staged.select(
+        "*",
+        F.coalesce(F.array_contains(F.json_object_keys(obj), "number"), F.lit(False)).alias("_has_key"),
+        F.from_json(obj, "number string", STRICT_JSON)["number"].alias("_raw"))
+
+
+def _reason(raw: Column) -> Column:
     digits = raw.rlike("^[1-9][0-9]*$")
     in_range = (F.length(raw) < 19) | ((F.length(raw) == 19) & (raw <= F.lit(MAX_LONG_TEXT)))
-    reason = (F.when(~valid, F.lit("invalid_json"))
-              .when(~is_object, F.lit("not_object"))
-              .when(~F.coalesce(has_key, F.lit(False)), F.lit("missing_number"))
-              .when(raw.isNull(), F.lit("null_number"))
-              .when(digits & ~in_range, F.lit("out_of_range"))
-              .when(~digits, F.lit("bad_format")))
-    accepted = reason.isNull()
-    number = F.when(accepted, raw.cast("long"))
-    return {"number": number, "shard": shard_of(number), "accepted": accepted, "reject_reason": reason}
+    return (F.when(~F.col("_valid"), F.lit("invalid_json"))
+            .when(~F.col("_object"), F.lit("not_object"))
+            .when(~F.col("_has_key"), F.lit("missing_number"))
+            .when(raw.isNull(), F.lit("null_number"))
+            .when(digits & ~in_range, F.lit("out_of_range"))
+            .when(~digits, F.lit("bad_format")))
 
 
 def decode_requests(requests: DataFrame, keep_body: bool = False) -> DataFrame:
     """One row per request row: request_id, received_at, number, shard, accepted, reject_reason."""
-    cols = decode_columns(F.col("body"))
-    out = requests.select("request_id", "received_at", *(["body"] if keep_body else []),
-                          *[c.alias(n) for n, c in cols.items()])
-    return out
+    parsed = _parsed(requests, "body")
+    reasoned = parsed.withColumn("reject_reason", _reason(F.col("_raw")))
+    number = F.when(F.col("reject_reason").isNull(), F.col("_raw").cast("long"))
+    out = reasoned.withColumn("number", number)
+    return out.select("request_id", "received_at", *(["body"] if keep_body else []),
+                      "number", shard_of(F.col("number")).alias("shard"),
+                      F.col("reject_reason").isNull().alias("accepted"), "reject_reason")
 
 
 def accepted_requests(decoded: DataFrame) -> DataFrame:

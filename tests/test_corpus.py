@@ -5,6 +5,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
+from dialsense.functions.tags import broken_starts, to_iobes
 from dialsense.operators import corpus as CO
 from dialsense.operators import metrics as M
 
@@ -84,7 +85,7 @@ def test_short_and_null_predictions_pad_with_o(spark):
 
 def test_iobes_rules_on_broken_sequences(spark):
     df = spark.createDataFrame([(["I-X", "I-X", "B-Y", "I-X", "O", "B-X", "B-X", "I-X", "Z"],)], "tags array<string>")
-    row = df.select(CO.to_iobes(F.col("tags")).alias("t"), CO.broken_starts(F.col("tags")).alias("b")).first()
+    row = df.select(to_iobes(F.col("tags")).alias("t"), broken_starts(F.col("tags")).alias("b")).first()
     assert row.t == ["B-X", "E-X", "S-Y", "S-X", "O", "S-X", "B-X", "E-X", "Z"]
     assert row.b == [0, 3]
 
