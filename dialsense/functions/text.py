@@ -25,10 +25,8 @@ WHITESPACE = r"\p{Z}\x{9}-\x{D}\x{1C}-\x{1F}\x{85}"
 # Characters deleted in step 4: not a letter, digit, underscore or white space.
 DELETE_PATTERN = rf"[^\p{{L}}\p{{N}}_{WHITESPACE}]"
 TOKEN_PATTERN = rf"[^{WHITESPACE}]+"
-# Runs of cased letters, and runs of everything else, for per-run title-casing.
+# Cased letters: a title-cased word restarts after anything that is not one of these.
 CASED = r"\p{Lu}\p{Ll}\p{Lt}"
-CASE_RUN_PATTERN = rf"[{CASED}]+|[^{CASED}]+"
-STARTS_CASED = rf"^[{CASED}]"
 
 # Whole words the word tokenizer splits in two: (first part, second part).
 CONTRACTIONS = (("can", "not"), ("gim", "me"), ("gon", "na"), ("got", "ta"), ("lem", "me"), ("wan", "na"))
@@ -68,14 +66,20 @@ def word_tokens(cleaned: Column) -> Column:
 
 
 def title_case(text: Column) -> Column:
-    """Python-style title case of a string: initcap applied to each run of cased letters."""
-    runs = F.regexp_extract_all(text, F.lit(CASE_RUN_PATTERN), 0)
-    return F.array_join(
-        F.transform(runs, lambda r: F.when(r.rlike(STARTS_CASED), F.initcap(r)).otherwise(r)), "")
+    """Python-style title case of cleaned text: each run of cased letters starts upper-case.
+
+    ``initcap`` capitalises the first letter after an ASCII space and lower-cases the rest,
+    so a marker (U+0001 and a space) is put in front of every cased run that follows any
+    other non-space character (a digit, '_', an uncased letter, a tab...), ``initcap`` runs
+    once over the whole string, and the markers are taken out again. Control characters
+    such as U+0001 never survive cleaning, so the marker cannot clash with the text.
+    """
+    marked = F.regexp_replace(text, F.lit(f"(?<=[^{CASED} ])(?=[{CASED}])"), F.lit("\u0001 "))
+    return F.regexp_replace(F.initcap(marked), F.lit("\u0001 "), F.lit(""))
 
 
 def title_tokens(tokens: Column) -> Column:
-    """Step 6 applied to each element of a token array."""
+    """Step 6 applied to each element of a token array of cleaned, lower-cased text."""
     return F.transform(tokens, title_case)
 
 

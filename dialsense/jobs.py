@@ -29,10 +29,12 @@ from dialsense.schemas import CONTACTS, FLAG_TYPES
 from dialsense.session import new_run_dir, table_path
 from dialsense.sources import requests as R
 from dialsense.sources import shards as SH
-from dialsense.sources.tables import check_schema, read_table
+from dialsense.sources.tables import check_schema, read_table, spread
 from dialsense.streaming import requests as ST
 
 LOOKUP_NUMBER = 78005550123
+# Tables whose rows feed per-row text work straight from the scan.
+TEXT_HEAVY = ("documents", "lang_samples", "number_requests")
 NOW = dt.datetime(2025, 3, 10, 0, 0, 0)
 DEFAULT_MODEL = TG.DEFAULT_MODEL
 # Column order of the verdict-source matrix.
@@ -40,7 +42,8 @@ MATRIX_TYPES = ("contacts",) + tuple(t for t in FLAG_TYPES if t != "contacts")
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    table = read_table(spark, root, name)
+    return spread(table) if name in TEXT_HEAVY else table
 
 
 def _variants(spark, root):

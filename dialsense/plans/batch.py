@@ -47,12 +47,13 @@ def plan_batch(requests: DataFrame, contacts: DataFrame, history: DataFrame, lex
     """The outputs of one batch, unwritten: replay, new log rows, verdicts, rejected, skipped.
 
     ``contacts`` must carry ``shard``; ``history`` is the run log visible to this batch.
-    The decoded requests and the replay feed several outputs, so they are cached (a lost
-    cache block is recomputed from the batch's input, which is fixed).
+    The decoded requests, the requested numbers' variants and the replay feed several
+    outputs, so they are cached for the batch (a lost cache block is recomputed from the
+    batch's input, which is fixed).
     """
     decoded = decode_requests(requests, keep_body=True).persist()
     accepted = accepted_requests(decoded)
-    variants = name_variants(current_contacts(requested_contacts(contacts, accepted)))
+    variants = name_variants(current_contacts(requested_contacts(contacts, accepted))).persist()
     counts = variant_counts(variants)
     asked = accepted.select("number").distinct()
     runs = run_counts(history.join(asked.withColumnRenamed("number", "phone_number"), "phone_number", "left_semi"))
@@ -61,6 +62,7 @@ def plan_batch(requests: DataFrame, contacts: DataFrame, history: DataFrame, lex
     verdict = verdicts(label_variants(variants.join(earned, "number", "left_semi"), lexicon, model))
     return {
         "decoded": decoded,
+        "variants": variants,
         "replay": replay,
         "runs": new_log_rows(replay),
         "verdicts": verdict,
@@ -83,8 +85,8 @@ def run_batch(store: BatchStore, batch_id: int, requests: DataFrame, contacts: D
         F.col("number").alias("phone_number"), F.lit(CONTACTS_TYPE).alias("type"),
         F.col("status").cast("int").alias("status"), stamp.alias("updated_at"))
     store.write_batch(batch_id, out["runs"], changes, out["rejected"], out["skipped"])
-    out["replay"].unpersist()
-    out["decoded"].unpersist()
+    for name in ("replay", "variants", "decoded"):
+        out[name].unpersist()
 
 
 def merged_flags(flags: DataFrame, batch_verdicts: DataFrame, now: dt.datetime) -> DataFrame:

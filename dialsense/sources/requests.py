@@ -72,9 +72,13 @@ def decode_requests(requests: DataFrame, keep_body: bool = False) -> DataFrame:
     reasoned = parsed.withColumn("reject_reason", _reason(F.col("_raw")))
     number = F.when(F.col("reject_reason").isNull(), F.col("_raw").cast("long"))
     out = reasoned.withColumn("number", number)
-    return out.select("request_id", "received_at", *(["body"] if keep_body else []),
-                      "number", shard_of(F.col("number")).alias("shard"),
-                      F.col("reject_reason").isNull().alias("accepted"), "reject_reason")
+    decoded = out.select("request_id", "received_at", *(["body"] if keep_body else []),
+                         "number", shard_of(F.col("number")).alias("shard"),
+                         F.col("reject_reason").isNull().alias("accepted"), "reject_reason")
+    # One-row generator as an optimiser barrier: a later filter on accepted / reject_reason
+    # would otherwise be pushed below the projection with the JSON parsing inlined into it,
+    # parsing every body twice.
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 def accepted_requests(decoded: DataFrame) -> DataFrame:

@@ -46,3 +46,18 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType, what: str
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of ``<name>.parquet`` tables with its fixed schema."""
     return read_parquet(spark, table_path(root, name), TABLES[name], name)
+
+
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a scan over all cores when it comes from fewer files than there are cores.
+
+    Per-row text work (parsing, normalising, n-grams) runs where the rows are read. A
+    table stored as a few large single-row-group files is read by a few tasks, so such an
+    input is first dealt round-robin over ``parallelism`` partitions (default: the
+    session's default parallelism). An input of many files is left as it is: its scan is
+    already parallel and a shuffle would only add cost.
+    """
+    n = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= n:
+        return df
+    return df.repartition(n)
