@@ -6,6 +6,7 @@ sketches, seeded shuffles, language detection) have none.
 """
 
 from dialsense.operators import contacts_sql as C
+from dialsense.operators import corpus_sql as K
 from dialsense.operators import history_sql as H
 from dialsense.operators import sinks_sql as S
 from dialsense.operators import tagging_sql as T
@@ -48,4 +49,13 @@ ORACLE_SQL = {
     "backfill_company_flags": P.BACKFILL_COMPANY_FLAGS_SQL,
     "lexicon_coverage": P.LEXICON_COVERAGE_SQL,
     "normalize_documents": P.NORMALIZE_DOCUMENTS_SQL,
+    "tokenize_names": P.TOKENIZE_NAMES_SQL,
+    "title_case_tokens": P.TITLE_CASE_TOKENS_SQL,
+    "classify_texts": P.CLASSIFY_TEXTS_SQL,
+    "tag_by_declared_route": P.TAG_BY_DECLARED_ROUTE_SQL,
+    "read_conll": K.READ_CONLL_SQL,
+    "corpus_tag_stats": K.CORPUS_TAG_STATS_SQL,
+    "invalid_tag_sequences": K.INVALID_TAG_SEQUENCES_SQL,
+    "fit_tag_vocab": K.FIT_TAG_VOCAB_SQL,
+    "tagger_output_alignment": K.TAGGER_OUTPUT_ALIGNMENT_SQL,
 }

@@ -167,3 +167,49 @@ NORMALIZE_DOCUMENTS_SQL = f"""
 SELECT doc_id, array_to_string(toks, ' ') AS norm, CAST(len(toks) AS INTEGER) AS n_tokens
 FROM (SELECT doc_id, {_tokens("text")} AS toks FROM documents)
 """
+
+
+def _cleaned(raw: str) -> str:
+    return rf"regexp_replace(lower(coalesce({raw}, 'fillna')), '[^\p{{L}}\p{{N}}_{_WS}]', '', 'g')"
+
+
+def _split_tokens(raw: str) -> str:
+    words = rf"regexp_extract_all({_cleaned(raw)}, '[^{_WS}]+')"
+    return ("flatten(list_transform(" + words + ", lambda w: CASE WHEN w IN ('cannot', 'gimme', 'gonna', 'gotta', "
+            "'lemme', 'wanna') THEN [substring(w, 1, 3), substring(w, 4)] ELSE [w] END))")
+
+
+TOKENIZE_NAMES_SQL = f"""
+WITH v AS ({NAME_VARIANTS_SQL})
+SELECT number, name_hash, {_split_tokens("first_name || ' ' || last_name")} AS tokens FROM v
+"""
+
+TITLE_CASE_TOKENS_SQL = f"""
+WITH v AS ({NAME_VARIANTS_SQL})
+SELECT number, name_hash, {_tokens("first_name || ' ' || last_name")} AS tokens FROM v
+"""
+
+CLASSIFY_TEXTS_SQL = f"""
+WITH t AS (SELECT sample_id AS id, {normalized_text_sql("text")} AS text FROM lang_samples),
+lex AS (SELECT map_from_entries(list(struct_pack(k := token, v := tag))) AS m
+        FROM (SELECT DISTINCT token, tag FROM tag_lexicon WHERE model = 'ner_ontonotes_bert_mult')),
+tags AS (SELECT id, list_transform(CASE WHEN text = '' THEN []::VARCHAR[] ELSE string_split(text, ' ') END,
+                                   lambda x: coalesce(lex.m[x], 'O')) AS tags FROM t, lex),
+c AS (SELECT id, len(list_filter(tags, lambda x: contains(x, 'PER'))) AS p,
+             len(list_filter(tags, lambda x: NOT contains(x, 'PER') AND contains(x, 'ORG'))) AS o, len(tags) AS n
+      FROM tags)
+SELECT id, {_VOTE} AS label FROM c
+"""
+
+TAG_BY_DECLARED_ROUTE_SQL = f"""
+WITH t AS (SELECT s.sample_id, coalesce(r.model, 'ner_ontonotes_bert_mult') AS model,
+                  {normalized_text_sql("s.text")} AS text
+           FROM lang_samples s LEFT JOIN model_routes r ON s.lang = r.lang),
+lex AS (SELECT model, map_from_entries(list(struct_pack(k := token, v := tag))) AS m
+        FROM (SELECT DISTINCT model, token, tag FROM tag_lexicon) GROUP BY model),
+tk AS (SELECT sample_id, model, CASE WHEN text = '' THEN []::VARCHAR[] ELSE string_split(text, ' ') END AS tokens
+       FROM t)
+SELECT tk.sample_id, tk.model, tk.tokens,
+       list_transform(tk.tokens, lambda x: coalesce(lex.m[x], 'O')) AS tags
+FROM tk LEFT JOIN lex ON tk.model = lex.model
+"""
