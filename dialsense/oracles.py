@@ -50,6 +50,7 @@ ORACLE_SQL = {
     "lexicon_coverage": P.LEXICON_COVERAGE_SQL,
     "normalize_documents": P.NORMALIZE_DOCUMENTS_SQL,
     "tokenize_names": P.TOKENIZE_NAMES_SQL,
+    "token_table": P.TOKEN_TABLE_SQL,
     "title_case_tokens": P.TITLE_CASE_TOKENS_SQL,
     "classify_texts": P.CLASSIFY_TEXTS_SQL,
     "tag_by_declared_route": P.TAG_BY_DECLARED_ROUTE_SQL,

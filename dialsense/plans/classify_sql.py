@@ -213,3 +213,15 @@ SELECT tk.sample_id, tk.model, tk.tokens,
        list_transform(tk.tokens, lambda x: coalesce(lex.m[x], 'O')) AS tags
 FROM tk LEFT JOIN lex ON tk.model = lex.model
 """
+
+TOKEN_TABLE_SQL = f"""
+WITH d AS (SELECT DISTINCT text FROM ({NORMALIZE_NAMES_SQL}) WHERE text <> ''),
+t AS (SELECT d.text, u.i, string_split(d.text, ' ')[u.i] AS token, len(string_split(d.text, ' ')) AS n
+      FROM d, LATERAL (SELECT unnest(generate_series(1, len(string_split(d.text, ' ')))) AS i) u),
+o AS (SELECT *, coalesce(sum(length(token) + 1) OVER (PARTITION BY text ORDER BY i
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS s
+      FROM t)
+SELECT text, CAST(i - 1 AS INTEGER) AS pos, token, CAST(s AS INTEGER) AS start,
+       CAST(s + length(token) AS INTEGER) AS "end", n > 512 AS too_long
+FROM o
+"""
