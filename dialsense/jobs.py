@@ -628,12 +628,18 @@ def tagger_output_alignment(spark, root):
 
 
 def evaluate_tagger_outputs(spark, root):
-    """Span and token scores together; predictions failing alignment are reported to a table."""
-    gold = _sentences(spark, root).where(F.col("split").isin("valid", "test"))
+    """Span and token scores together; predictions failing alignment are reported to a table.
+
+    The parsed gold corpus feeds both the alignment report and the scores, so it is written
+    once under the work folder and read back, which also cuts the lineage to the raw lines.
+    """
+    out = new_run_dir(spark, "evaluation")
+    _sentences(spark, root).write.mode("overwrite").parquet(f"{out}/sentences")
+    sentences = spark.read.parquet(f"{out}/sentences")
     outputs = _t(spark, root, "tagger_outputs")
-    M.alignment_status(outputs, _sentences(spark, root)).where(F.col("status") != "ok") \
-        .write.mode("overwrite").parquet(new_run_dir(spark, "misaligned-outputs"))
-    pairs = M.aligned(gold, outputs)
+    M.alignment_status(outputs, sentences).where(F.col("status") != "ok") \
+        .write.mode("overwrite").parquet(f"{out}/misaligned")
+    pairs = M.aligned(sentences.where(F.col("split").isin("valid", "test")), outputs)
     return (M.entity_f1(pairs).withColumn("level", F.lit("span"))
             .unionByName(M.token_f1(pairs).withColumn("level", F.lit("token")))
             .select("level", *M.SCORE_COLUMNS))

@@ -19,6 +19,7 @@ from dialsense.operators.sinks import CONTACTS_TYPE, BatchStore, upsert_flags
 from dialsense.operators.tagging import DEFAULT_MODEL
 from dialsense.plans.classify import label_variants, verdicts
 from dialsense.sources.requests import accepted_requests, decode_requests, rejected_requests
+from dialsense.sources.shards import shards_of_numbers
 
 
 def requested_contacts(contacts: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -46,13 +47,16 @@ def plan_batch(requests: DataFrame, contacts: DataFrame, history: DataFrame, lex
                model: str = DEFAULT_MODEL) -> dict[str, DataFrame]:
     """The outputs of one batch, unwritten: replay, new log rows, verdicts, rejected, skipped.
 
-    ``contacts`` must carry ``shard``; ``history`` is the run log visible to this batch.
+    ``contacts`` must carry ``shard`` (a shard store, ideally, so that only the shards the
+    batch names are read); ``history`` is the run log visible to this batch.
     The decoded requests, the requested numbers' variants and the replay feed several
     outputs, so they are cached for the batch (a lost cache block is recomputed from the
     batch's input, which is fixed).
     """
     decoded = decode_requests(requests, keep_body=True).persist()
     accepted = accepted_requests(decoded)
+    # A static partition filter: only the shards this batch names are listed and read.
+    contacts = contacts.where(F.col("shard").isin(shards_of_numbers(accepted)))
     variants = name_variants(current_contacts(requested_contacts(contacts, accepted))).persist()
     counts = variant_counts(variants)
     asked = accepted.select("number").distinct()
