@@ -694,7 +694,7 @@ def lexicon_predictions(gold: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _store(spark, root, name):
     return S.BatchStore(spark, new_run_dir(spark, name), _t(spark, root, "conversion_log"),
-                        _t(spark, root, "company_flags"))
+                        _t(spark, root, "company_flags")).prepare()
 
 
 def _all_shards(spark, root):
@@ -721,7 +721,8 @@ def commit_batch_outputs(spark, root):
     contacts = _all_shards(spark, root)
     lexicon = _t(spark, root, "tag_lexicon")
     B.run_batch(store, 0, requests, contacts, lexicon, NOW, DEFAULT_MODEL)
-    crashed = B.plan_batch(requests, contacts, store.run_history(before=1), lexicon, DEFAULT_MODEL)
+    crashed = B.plan_batch(requests, contacts, lambda shards: store.run_counts(shards, before=1), lexicon,
+                           DEFAULT_MODEL)
     crashed["runs"].write.mode("overwrite").parquet(f"{store.path}/runs/batch_id=1")
     written = spark.read.schema("phone_number long, count int, run_seq long, batch_id long").parquet(f"{store.path}/runs")
     per_batch = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_log_rows"))

@@ -100,6 +100,36 @@ class BatchStore:
             "phone_number", F.lit(None).cast("long").alias("id"), "count")
         return base.unionByName(added)
 
+    def _base_counts_path(self) -> str:
+        return f"{self.path}/base_run_counts"
+
+    def prepare(self) -> "BatchStore":
+        """Write the stored history's run count per number once, partitioned by shard.
+
+        Batches then read only the counts of the shards they name instead of scanning the
+        whole history every time. Rewriting gives the same table, so this is safe to repeat.
+        """
+        counts = (self.base_log.where(F.col("phone_number").isNotNull()).groupBy("phone_number")
+                  .agg(F.count(F.lit(1)).alias("n_runs"))
+                  .withColumn("shard", F.substring(F.col("phone_number").cast("string"), 1, 5)))
+        counts.write.mode("overwrite").partitionBy("shard").parquet(self._base_counts_path())
+        self._prepared = True
+        return self
+
+    def run_counts(self, shards: list[str] | None = None, before: int | None = None) -> DataFrame:
+        """(phone_number, n_runs): stored history plus committed new runs, for ``shards`` when given."""
+        if getattr(self, "_prepared", False):
+            base = self.spark.read.schema("phone_number long, n_runs long, shard string").parquet(
+                self._base_counts_path())
+            if shards is not None:
+                base = base.where(F.col("shard").isin(shards))
+            base = base.select("phone_number", "n_runs")
+        else:
+            base = (self.base_log.where(F.col("phone_number").isNotNull()).groupBy("phone_number")
+                    .agg(F.count(F.lit(1)).alias("n_runs")))
+        added = self.new_runs(before).groupBy("phone_number").agg(F.count(F.lit(1)).alias("n_runs"))
+        return base.unionByName(added).groupBy("phone_number").agg(F.sum("n_runs").alias("n_runs"))
+
     def verdicts(self, before: int | None = None) -> DataFrame:
         """The verdict table: base rows with each key replaced by its latest committed change."""
         changes = self._committed("verdicts", _VERDICTS_SCHEMA, before)

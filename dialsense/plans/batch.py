@@ -9,12 +9,13 @@ committed. The same function serves a backfill batch and each micro-batch of the
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialsense.operators.contacts import current_contacts, name_variants, variant_counts
-from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate, run_counts
+from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate
 from dialsense.operators.sinks import CONTACTS_TYPE, BatchStore, upsert_flags
 from dialsense.operators.tagging import DEFAULT_MODEL
 from dialsense.plans.classify import label_variants, verdicts
@@ -43,12 +44,13 @@ def classify_requested(accepted: DataFrame, contacts: DataFrame, lexicon: DataFr
                          "label", "weight", "status")
 
 
-def plan_batch(requests: DataFrame, contacts: DataFrame, history: DataFrame, lexicon: DataFrame,
-               model: str = DEFAULT_MODEL) -> dict[str, DataFrame]:
+def plan_batch(requests: DataFrame, contacts: DataFrame, runs_for: Callable[[list[str]], DataFrame],
+               lexicon: DataFrame, model: str = DEFAULT_MODEL) -> dict[str, DataFrame]:
     """The outputs of one batch, unwritten: replay, new log rows, verdicts, rejected, skipped.
 
     ``contacts`` must carry ``shard`` (a shard store, ideally, so that only the shards the
-    batch names are read); ``history`` is the run log visible to this batch.
+    batch names are read); ``runs_for(shards)`` returns (phone_number, n_runs) of the run
+    history visible to this batch, for at least the numbers of those shards.
     The decoded requests, the requested numbers' variants and the replay feed several
     outputs, so they are cached for the batch (a lost cache block is recomputed from the
     batch's input, which is fixed).
@@ -56,11 +58,12 @@ def plan_batch(requests: DataFrame, contacts: DataFrame, history: DataFrame, lex
     decoded = decode_requests(requests, keep_body=True).persist()
     accepted = accepted_requests(decoded)
     # A static partition filter: only the shards this batch names are listed and read.
-    contacts = contacts.where(F.col("shard").isin(shards_of_numbers(accepted)))
+    shards = shards_of_numbers(accepted)
+    contacts = contacts.where(F.col("shard").isin(shards))
     variants = name_variants(current_contacts(requested_contacts(contacts, accepted))).persist()
     counts = variant_counts(variants)
     asked = accepted.select("number").distinct()
-    runs = run_counts(history.join(asked.withColumnRenamed("number", "phone_number"), "phone_number", "left_semi"))
+    runs = runs_for(shards).join(asked.withColumnRenamed("number", "phone_number"), "phone_number", "left_semi")
     replay = replay_gate(accepted, refresh_gate(counts, runs)).persist()
     earned = replay.where(F.col("n_new_runs") > 0).select("number")
     verdict = verdicts(label_variants(variants.join(earned, "number", "left_semi"), lexicon, model))
@@ -83,7 +86,7 @@ def run_batch(store: BatchStore, batch_id: int, requests: DataFrame, contacts: D
     batches, so a retry neither sees its own log rows nor adds a second set.
     """
     requests = requests.select("request_id", "body", "received_at")
-    out = plan_batch(requests, contacts, store.run_history(before=batch_id), lexicon, model)
+    out = plan_batch(requests, contacts, lambda shards: store.run_counts(shards, before=batch_id), lexicon, model)
     stamp = F.lit(now).cast("timestamp_ntz")
     changes = out["verdicts"].select(
         F.col("number").alias("phone_number"), F.lit(CONTACTS_TYPE).alias("type"),
