@@ -757,3 +757,25 @@ def classify_request_stream(spark, root):
     ST.classify_requests(stream, store, _all_shards(spark, root), _t(spark, root, "tag_lexicon"),
                          f"{store.path}/_checkpoint").awaitTermination()
     return store.verdicts()
+
+
+# ---------------------------------------------------------------- tagger robustness
+
+def tagger_agreement(spark, root):
+    """How much the company call depends on the tagger: routed and fitted-lexicon verdicts
+    against the shipped-lexicon flagship, over the numbers all of them classify.
+
+    One row per alternative tagger: numbers compared, numbers with the same label, with the
+    same status, and the share of equal statuses.
+    """
+    base = _verdicts(spark, root).select("number", F.col("label").alias("l0"), F.col("status").alias("s0"))
+    others = (classify_all_numbers_routed(spark, root).select("number", F.lit("routed").alias("tagger"), "label",
+                                                               "status")
+              .unionByName(classify_numbers_with_fitted_lexicon(spark, root)
+                           .select("number", F.lit("fitted_lexicon").alias("tagger"), "label", "status")))
+    joined = others.join(base, "number")
+    return (joined.groupBy("tagger")
+            .agg(F.count(F.lit(1)).alias("n_numbers"),
+                 F.count_if(F.col("label") == F.col("l0")).alias("n_same_label"),
+                 F.count_if(F.col("status") == F.col("s0")).alias("n_same_status"))
+            .withColumn("agreement", F.col("n_same_status") / F.col("n_numbers")))

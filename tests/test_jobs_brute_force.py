@@ -201,3 +201,12 @@ def test_alignment_and_tag_stats_by_hand(spark, root):
             stats[(corpus, split, tag)][1] += 1
     got = {(r.corpus, r.split, r.tag): [r.n_tokens, r.n_sentences] for r in jobs.corpus_tag_stats(spark, root).collect()}
     assert got == dict(stats)
+
+
+def test_tagger_agreement_counts(spark, root, flagship):
+    rows = {r.tagger: r for r in jobs.tagger_agreement(spark, root).collect()}
+    fitted = {r.number: tuple(r) for r in jobs.classify_numbers_with_fitted_lexicon(spark, root).collect()}
+    same = sum(1 for k, v in fitted.items() if k in flagship and v[4] == flagship[k][4])
+    assert rows["fitted_lexicon"].n_numbers == len(fitted.keys() & flagship.keys())
+    assert rows["fitted_lexicon"].n_same_status == same
+    assert set(rows) == {"routed", "fitted_lexicon"}
