@@ -112,7 +112,10 @@ class BatchStore:
         counts = (self.base_log.where(F.col("phone_number").isNotNull()).groupBy("phone_number")
                   .agg(F.count(F.lit(1)).alias("n_runs"))
                   .withColumn("shard", F.substring(F.col("phone_number").cast("string"), 1, 5)))
-        counts.write.mode("overwrite").partitionBy("shard").parquet(self._base_counts_path())
+        # Range-partitioned on the shard so each task writes a few adjacent shards, not all.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        counts.repartitionByRange(n, "shard", "phone_number").write.mode("overwrite").partitionBy("shard") \
+            .parquet(self._base_counts_path())
         self._prepared = True
         return self
 
