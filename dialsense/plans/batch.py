@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dialsense.operators.contacts import current_contacts, name_variants, variant_counts
 from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate
-from dialsense.operators.sinks import CONTACTS_TYPE, BatchStore, upsert_flags
+from dialsense.operators.sinks import CONTACTS_TYPE, BatchStore
 from dialsense.operators.tagging import DEFAULT_MODEL
 from dialsense.plans.classify import label_variants, verdicts
 from dialsense.sources.requests import accepted_requests, decode_requests, rejected_requests
@@ -95,7 +95,3 @@ def run_batch(store: BatchStore, batch_id: int, requests: DataFrame, contacts: D
     for name in ("replay", "variants", "decoded"):
         out[name].unpersist()
 
-
-def merged_flags(flags: DataFrame, batch_verdicts: DataFrame, now: dt.datetime) -> DataFrame:
-    """The verdict table after merging a batch's verdicts (number, status) at ``now``."""
-    return upsert_flags(flags, batch_verdicts, now)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from dialsense import jobs
 from dialsense.operators.history_sql import REFRESH_GATE_SQL
-from dialsense.operators.sinks import BatchStore
 from dialsense.plans import batch as B
 from dialsense.plans.classify_sql import CLASSIFY_ALL_NUMBERS_SQL
 from dialsense.sources import shards as SH
