@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -39,8 +39,17 @@ def upsert_flags(flags: DataFrame, verdicts: DataFrame, now: Column | dt.datetim
 
 
 def validate_flags(flags: DataFrame) -> DataFrame:
-    """One row per (stored row, broken rule) of the verdict table's declared rules."""
-    dup = F.count(F.lit(1)).over(Window.partitionBy(*FLAG_KEY)) > 1
+    """One row per (stored row, broken rule) of the verdict table's declared rules.
+
+    Repeated keys are found by a pre-aggregated count joined back on the key (null-safe), so a
+    key repeated across a large share of the table is counted map-side and its rows are
+    spread by the adaptive skew-join split instead of sitting in one window partition.
+    """
+    repeated = (flags.groupBy(*FLAG_KEY).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+                .select(*[F.col(k).alias(f"_d_{k}") for k in FLAG_KEY], F.lit(True).alias("_dup")))
+    cond = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in FLAG_KEY]
+    flags = flags.join(repeated, cond, "left")
+    dup = F.coalesce(F.col("_dup"), F.lit(False))
     rules = F.array(
         F.when(F.col("phone_number").isNull(), F.lit("null_phone")),
         F.when(F.col("phone_number") <= 0, F.lit("bad_phone")),
