@@ -55,6 +55,7 @@ def test_sentence_numbers_cross_chunk_edges(spark):
         assert got == [(3, 1), (4, 1), (7, 2), (8, 2), (9, 2), (11, 3)], chunk
 
 
+# Gold sentences and predictions made up for the test.
 GOLD = [("c", "test", "f", 1, ["Anna", "Smith", "calls", "Acme"], ["B-PER", "I-PER", "O", "B-ORG"]),
         ("c", "test", "f", 2, ["City", "Bank"], ["B-ORG", "I-ORG"])]
 SENT_DDL = "corpus string, split string, file_name string, sentence_no int, tokens array<string>, tags array<string>"

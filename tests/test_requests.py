@@ -38,6 +38,7 @@ def py_decode(body):
     return int(digits), None
 
 
+# Message bodies, malformed ones included, made up for the test.
 GOLDEN = [
     ('{"number": 79001000017}', 79001000017, "79001"),
     ('{"number": "79001000017", "x": 1}', 79001000017, "79001"),
@@ -80,7 +81,7 @@ def test_every_stored_body_decodes_like_python(spark, data_dir, scale):
 
 
 def test_reason_summary_counts_rows_and_ids(spark):
-    rows = [(1, "not json", None), (1, "not json", None), (2, "[1]", None), (3, '{"number": 5}', None)]
+    rows = [(1, "not json", None), (1, "not json", None), (2, "[1]", None), (3, '{"number": 5}', None)]  # made up
     df = spark.createDataFrame(rows, "request_id long, body string, received_at timestamp")
     got = {r.category: (r.n_rows, r.n_ids) for r in reject_reason_summary(decode_requests(df)).collect()}
     assert got == {"invalid_json": (2, 1), "not_object": (1, 1)}

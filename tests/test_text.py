@@ -52,6 +52,7 @@ def py_normalize_text(text):
     return " ".join(py_title(t) for t in tokens)
 
 
+# Names made up for the test.
 GOLDEN = [
     ("ООО", "«Ромашка»", "Ооо Ромашка"),
     ("anna-MARIA", "smith, jr.", "Annamaria Smith Jr"),
