@@ -82,6 +82,7 @@ class BatchStore:
         self.path = path.rstrip("/")
         self.base_log = base_log
         self.base_flags = base_flags
+        self._prepared = False
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         try:
@@ -130,7 +131,7 @@ class BatchStore:
 
     def run_counts(self, shards: list[str] | None = None, before: int | None = None) -> DataFrame:
         """(phone_number, n_runs): stored history plus committed new runs, for ``shards`` when given."""
-        if getattr(self, "_prepared", False):
+        if self._prepared:
             base = self.spark.read.schema("phone_number long, n_runs long, shard string").parquet(
                 self._base_counts_path())
             if shards is not None:
