@@ -123,3 +123,20 @@ def test_ingest_and_hourly_streams_keep_every_row(spark, data_dir, tmp_path):
     hours = decoded.groupBy(F.date_trunc("hour", "received_at").alias("h")).agg(
         F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r"))
     assert got == {r.h: (r.a, r.r) for r in hours.collect()}
+
+
+def test_hourly_monitor_resumes_without_double_counting(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    staged = _split(data_dir, str(tmp_path / "staged"), 3)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    out = str(tmp_path / "hourly")
+    for group in (staged[:2], staged[2:]):  # stop after two files, restart with the third
+        for path in group:
+            os.link(path, incoming / os.path.basename(path))
+        ST.monitor_hourly(ST.request_stream(spark, str(incoming), 1), out).awaitTermination()
+    got = {r.window_start: (r.n_accepted, r.n_rejected) for r in ST.read_hourly(spark, out).collect()}
+    decoded = decode_requests(read_table(spark, root, "number_requests"))
+    hours = decoded.groupBy(F.date_trunc("hour", "received_at").alias("h")).agg(
+        F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r"))
+    assert got == {r.h: (r.a, r.r) for r in hours.collect()}
