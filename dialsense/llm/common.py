@@ -9,8 +9,12 @@ from dialsense.session import new_run_dir, table_path
 
 #: White space that separates words: the blank and the controls from tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
-#: A word is a maximal run of anything else.
-WORD = r"[^\x20\x09-\x0D]+"
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text, maximal runs of anything but white space; none if it is null."""
+    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, r"[\x20\x09-\x0D]+"))
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialsense.llm.common import WORD, carried, read_documents, stored
+from dialsense.llm.common import carried, read_documents, stored, words_of
 
 #: Right shifts that cut a 64-bit hash to 12 bits, to 24 bits, and to itself.
 LEVELS = (52, 40, 0)
@@ -19,7 +19,7 @@ LEVELS = (52, 40, 0)
 
 def count_words(text: Column) -> Column:
     """Number of words of a text; 0 if it is null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(words_of(text)).cast("long")
 
 
 def cyclic_weights(sizes: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:

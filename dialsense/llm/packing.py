@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from dialsense.llm.common import read_documents, stored
 
-#: Words a worker remembers before it starts anew, and words encoded in one call.
-REMEMBERED, AT_ONCE = 500_000, 1_000
+#: Words a worker remembers, and words encoded in one call.
+REMEMBERED, AT_ONCE = 1_000_000, 1_000
 #: Pieces that one partition packs together, and how often gaps are exchanged at most.
 PIECES_PER_PARTITION, EXCHANGES = 200_000, 3
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -49,7 +49,7 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         """Encode words of letters many at a time, cut at the tokens that end a word; others one by one."""
         ended = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
-        texts = {w: w.decode() for w in (words - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended} if w not in self.words}
+        texts = {w: w.decode() for w in (words - ended).union([w[:-1] for w in ended], (b".", b",")) if w not in self.words}
         plain = [w for w, text in texts.items() if text.isalpha()]
         alone = [w for w, text in texts.items() if not text.isalpha()]
         groups = [plain[i:i + AT_ONCE] for i in range(0, len(plain), AT_ONCE)]
@@ -65,21 +65,15 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        for text in texts:
-            words = (text or b"").lower().split()
-            missing = set(words).difference(self.words)
-            if missing:
-                if len(self.words) + len(missing) > REMEMBERED:
-                    self.words.clear()
-                    missing = set(words)
-                self._learn(missing)
+        # Special tokens such as <|endoftext|> are told apart by case, all else is the same in lower case.
+        split = [(text if b"<|" in text else text.lower()).split() for text in (t or b"" for t in texts)]
+        new = set().union(*split).difference(self.words)
+        self._learn(new)
+        for words in split:
             yield b"".join(map(self.words.__getitem__, words))
-
-    def prepare(self, texts: list[bytes | None]) -> None:
-        """Learn the new words of many texts together."""
-        missing = set().union(*((text or b"").lower().split() for text in texts)).difference(self.words)
-        if len(self.words) + len(missing) <= REMEMBERED:
-            self._learn(missing)
+        if len(self.words) > REMEMBERED:  # frequent words came early and stay
+            for word in new:
+                del self.words[word]
 
 
 #: The tokenizers of this process by the digest of their definition.
@@ -101,7 +95,6 @@ def _cut(definition, capacity: int, last_id: int, keep_ids: bool) -> Callable:
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
                 texts = batch.column("text").cast(pa.binary()).to_pylist()
-                tokenizer.prepare(texts)
                 rows, made = [], []
                 for row, ids in enumerate(tokenizer.encode(texts)):
                     ids += end

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -30,13 +31,13 @@ ALPHA, BETA, L1, L2 = 0.2, 1.0, 1.5, 1.0
 #: Letters that stand for a longer word, and words a worker remembers before it starts anew.
 STEM, REMEMBERED = 5, 500_000
 
-_APART = str.maketrans(string.punctuation, " " * len(string.punctuation))
+_APART = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 class _Words(dict):
     """Hashes of words: the whole word's in the lower half, its stem's in the upper one."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
         value = xxhash.xxh32_intdigest(word) | xxhash.xxh32_intdigest(word[:STEM], 1) << 32
@@ -49,7 +50,7 @@ _WORDS = _Words()
 
 def features(text: str | None) -> np.ndarray:
     """Hashed features of a text, as unsigned 32-bit numbers; some may repeat."""
-    words = (text or "").lower().translate(_APART).split()
+    words = (text or "").lower().encode().translate(_APART).split()
     both = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
     word, stem = both.astype(np.uint32), (both >> np.uint64(32)).astype(np.uint32)
     mixed = word * np.uint32(0x9E3779B1)
@@ -66,24 +67,24 @@ def fit(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.
     """(feature, weight, bias) of the features that keep a weight."""
     seen = np.zeros(1 << 24, np.uint8)
     for e in examples:
-        at = np.unique(e >> np.uint32(8))
+        at = e >> np.uint32(8)
         seen[at] += seen[at] < 255
     examples = [e[seen[e >> np.uint32(8)] >= LEAST_DOCUMENTS] for e in examples]
     names, places = np.unique(np.concatenate([*examples, np.empty(0, np.uint32)]), return_inverse=True)
-    rows = np.split(places, np.cumsum([len(e) for e in examples])[:-1])
+    rows = [np.append(at, len(names)) for at in np.split(places, np.cumsum([len(e) for e in examples])[:-1])]
     z, root = np.zeros(len(names) + 1), np.zeros(len(names) + 1)  # root: of the summed squares; the last is the bias
+    free = np.append(np.full(len(names), L1), 0.0)
 
-    def weights(at) -> np.ndarray:
-        free = np.r_[np.full(len(at) - 1, L1), 0.0]
+    def weights(at: np.ndarray) -> np.ndarray:
         pull = z[at]
-        return -np.sign(pull) * np.maximum(np.abs(pull) - free, 0.0) / ((BETA + root[at]) / ALPHA + L2)
+        return -np.sign(pull) * np.maximum(np.abs(pull) - free[at], 0.0) / ((BETA + root[at]) / ALPHA + L2)
 
     order = np.random.default_rng(7)
     for _ in range(EPOCHS if len(examples) else 0):
         for i in order.permutation(len(examples)):
-            at = np.r_[rows[i], len(names)]
+            at = rows[i]
             w = weights(at)
-            slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
+            slope = 1 / (1 + exp(-max(-35.0, min(35.0, w.sum())))) - labels[i]
             old = root[at]
             root[at] = new = np.sqrt(old * old + slope * slope)
             z[at] += slope - (new - old) / ALPHA * w
