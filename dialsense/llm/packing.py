@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dialsense.llm.common import read_documents, stored
 
 #: Words a worker remembers, and words encoded in one call.
-REMEMBERED, AT_ONCE = 1_000_000, 1_000
+REMEMBERED, AT_ONCE = 600_000, 1_000
 #: Pieces that one partition packs together, and how often gaps are exchanged at most.
 PIECES_PER_PARTITION, EXCHANGES = 200_000, 3
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"

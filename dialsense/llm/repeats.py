@@ -206,8 +206,10 @@ def _windows(least: int):
 def _in_crowds(surroundings: DataFrame, least: int) -> DataFrame:
     """The same repeats as from a scan, from the counts of all windows, which no task has to hold together."""
     windows = surroundings.mapInArrow(_windows(least), "anchor long, around long, left long, window binary")
-    often = windows.groupBy("window").count().where("count > 1").select("window")
-    return windows.join(often, "window", "left_semi").select("anchor", "around", "left", (F.lit(least) - F.col("left")).alias("right"), F.xxhash64("window").alias("repeat"))
+    # Around another anchor the same place would count again.
+    same = ["anchor", "left", "window"]
+    often = windows.groupBy(*same).count().where("count > 1").select(*same)
+    return windows.join(often, same, "left_semi").select("anchor", "around", "left", (F.lit(least) - F.col("left")).alias("right"), F.xxhash64("window").alias("repeat"))
 
 
 def _around_anchors(texts: DataFrame, least: int, crowd: int) -> tuple[DataFrame, DataFrame]:

@@ -28,8 +28,8 @@ MOST_LABELLED = 20_000
 LEAST_DOCUMENTS, EPOCHS = 4, 4
 #: FTRL-proximal: learning rate, its smoothing, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 0.2, 1.0, 1.5, 1.0
-#: Letters that stand for a longer word, and words a worker remembers before it starts anew.
-STEM, REMEMBERED = 5, 500_000
+#: Letters that stand for a longer word, and words a worker remembers.
+STEM, REMEMBERED = 5, 200_000
 
 _APART = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -38,10 +38,9 @@ class _Words(dict):
     """Hashes of words: the whole word's in the lower half, its stem's in the upper one."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
         value = xxhash.xxh32_intdigest(word) | xxhash.xxh32_intdigest(word[:STEM], 1) << 32
-        self[word] = value
+        if len(self) < REMEMBERED:  # frequent words come early
+            self[word] = value
         return value
 
 
@@ -69,9 +68,14 @@ def fit(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.
     for e in examples:
         at = e >> np.uint32(8)
         seen[at] += seen[at] < 255
-    examples = [e[seen[e >> np.uint32(8)] >= LEAST_DOCUMENTS] for e in examples]
-    names, places = np.unique(np.concatenate([*examples, np.empty(0, np.uint32)]), return_inverse=True)
-    rows = [np.append(at, len(names)) for at in np.split(places, np.cumsum([len(e) for e in examples])[:-1])]
+    for i, e in enumerate(examples):  # in place, as the sample fills much of a worker's memory
+        examples[i] = e[seen[e >> np.uint32(8)] >= LEAST_DOCUMENTS]
+    names = np.concatenate([*examples, np.empty(0, np.uint32)])
+    names.sort()
+    names = names[np.append(True, names[1:] != names[:-1])[:len(names)]]
+    rows = examples
+    for i, e in enumerate(examples):
+        rows[i] = np.append(np.searchsorted(names, e), len(names)).astype(np.int32)
     z, root = np.zeros(len(names) + 1), np.zeros(len(names) + 1)  # root: of the summed squares; the last is the bias
     free = np.append(np.full(len(names), L1), 0.0)
 
@@ -97,8 +101,9 @@ def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     labels, examples = [], []
     for batch in batches:
         labels += batch.column("toxic").to_pylist()
-        examples += [np.array(f, np.int32).view(np.uint32) for f in batch.column("features")
-                     .to_numpy(zero_copy_only=False)]
+        lists = batch.column("features")
+        values, ends = lists.values.to_numpy().view(np.uint32), lists.offsets.to_numpy()
+        examples += [values[a:b].copy() for a, b in zip(ends[:-1], ends[1:])]
     names, weights, bias = fit(examples, np.array(labels, float))
     yield pa.RecordBatch.from_arrays([pa.array([*names.tolist(), None], pa.int64()), pa.array([*weights, bias], pa.float64())], ["feature", "weight"])
 
