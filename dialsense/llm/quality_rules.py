@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dialsense.llm.common import BLANKS, carried, read_documents, stored, words_of
 
-#: Words in a window that counts as repeated, and rows of the sample that orders the rules.
+#: Words in a window that counts as repeated, and rows, about, of the sample that orders the rules.
 WINDOW, SAMPLE = 8, 2_000
 SYMBOLS = "#*$%&|<>"
 
@@ -108,7 +108,8 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Texts of fewer than 20 words, or with over 30% of their words in repeated windows, fail before any rule.
     """
-    sample = stored(measures(docs.limit(SAMPLE)).drop("doc"), "rule-sample")
+    share = min(1.0, SAMPLE / max(docs.count(), 1))
+    sample = stored(measures(docs.sample(share, seed=1)).drop("doc"), "rule-sample")
     measured = measures(docs)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)

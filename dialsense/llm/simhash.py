@@ -92,9 +92,9 @@ def _mask(bits: tuple[int, ...] | list[int]) -> int:
 
 
 def part_values(prints: DataFrame, groups: list[list[int]]) -> DataFrame:
-    """How many fingerprints have each value in each part."""
+    """(part, value, count) of the values that several fingerprints have in a part."""
     values = F.array(*[F.struct(F.lit(i).alias("part"), F.col("print").bitwiseAND(F.lit(_mask(g))).alias("value")) for i, g in enumerate(groups)])
-    return prints.select(F.explode(values).alias("v")).select("v.*").groupBy("part", "value").count()
+    return prints.select(F.explode(values).alias("v")).select("v.*").groupBy("part", "value").count().where("count > 1")
 
 
 def within(differ: np.ndarray, most: int) -> np.ndarray:
@@ -124,13 +124,14 @@ def allocate(costs: list[list[float]], distance: int) -> tuple[float, list[int]]
     return best[distance + 1]
 
 
-def plan_parts(prints: DataFrame, distance: int) -> list[tuple[list[int], int]]:
-    """The parts to use, as (bits, threshold), from statistics of all fingerprints."""
+def plan_parts(prints: DataFrame, distance: int) -> tuple[dict[int, tuple[list[int], int]], DataFrame]:
+    """The parts to use, as number: (bits, threshold), from statistics of all fingerprints, and their ``part_values``."""
     n, both = bit_statistics(prints)
     share = np.diag(both) / max(n, 1)
     choices = [group_bits(n, both, parts) for parts in PARTS]
     every = [g for groups in choices for g in groups]
-    equal = {r["part"]: r["pairs"] for r in part_values(prints, every).groupBy("part").agg(F.sum(F.expr("count * (count - 1) / 2")).alias("pairs")).collect()}
+    values = stored(part_values(prints, every), "part-values")
+    equal = {r["part"]: r["pairs"] for r in values.groupBy("part").agg(F.sum(F.expr("count * (count - 1) / 2")).alias("pairs")).collect()}
     plans, at = [], 0
     for groups in choices:
         costs = []
@@ -141,8 +142,8 @@ def plan_parts(prints: DataFrame, distance: int) -> list[tuple[list[int], int]]:
             costs.append((pairs + probes).tolist())
             at += 1
         cost, thresholds = allocate(costs, distance)
-        plans.append((cost, [(g, t) for g, t in zip(groups, thresholds) if t >= 0]))
-    return min(plans, key=lambda p: p[0])[1]
+        plans.append((cost, {at - len(groups) + i: (g, t) for i, (g, t) in enumerate(zip(groups, thresholds)) if t >= 0}))
+    return min(plans, key=lambda p: p[0])[1], values
 
 
 def _flips(bits: list[int] | range, most: int) -> list[int]:
@@ -208,12 +209,12 @@ def _compare(rows: DataFrame, distance: int) -> DataFrame:
 
 def near_links(prints: DataFrame, distance: int = 3, crowd: int = CROWD) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most ``distance`` bits apart, without all pairs."""
-    parts = plan_parts(prints, distance)
+    parts, values = plan_parts(prints, distance)
     rows = reduce(DataFrame.unionAll, [
         prints.select(F.lit(i).alias("part"), "print", F.posexplode(F.array(*map(F.lit, _flips(bits, threshold)))).alias("nth", "flip"))
         .select("part", F.col("print").bitwiseAND(F.lit(_mask(bits))).bitwiseXOR(F.col("flip")).alias("value"), "print", (F.col("nth") > 0).alias("probe"))
-        for i, (bits, threshold) in enumerate(parts)])
-    crowded = stored(part_values(prints, [bits for bits, _ in parts]).where(F.col("count") > crowd).select("part", "value"), "crowded-values")
+        for i, (bits, threshold) in parts.items()])
+    crowded = stored(values.where((F.col("count") > crowd) & F.col("part").isin(*parts)).select("part", "value"), "crowded-values")
     if crowded.isEmpty():
         return _compare(rows, distance)
     apart = _compare(rows.join(crowded, ["part", "value"], "left_anti"), distance)
