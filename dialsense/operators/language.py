@@ -43,7 +43,7 @@ def text_ngrams(text: Column) -> Column:
     two adjacent spaces, so those are dropped along with the lone space.
     """
     padded = padded_words(text)
-    per_n = [F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in range(1, MAX_N + 1)]
+    per_n = [F.regexp_extract_all(padded, F.lit(rf"(?s)(?=([^\x{{DC00}}-\x{{DFFF}}].{{{n - 1}}}))"), 1) for n in range(1, MAX_N + 1)]
     return F.filter(F.concat(*per_n), lambda g: (g != " ") & ~g.contains("  "))
 
 
@@ -65,14 +65,27 @@ def _gain(n: Column, smoothing: float) -> Column:
 def language_table(profiles: DataFrame, smoothing: float = SMOOTHING) -> list[tuple[str, int]]:
     """Fitted languages in code order with the scaled log-probability of an unseen n-gram.
 
-    One row per language, so the list is bounded by the number of languages.
+    Empty if there are more than ``MAX_LANGUAGES``: they are then scored row by row.
     """
+    totals = unseen_scores(profiles, smoothing).limit(MAX_LANGUAGES + 1).collect()
+    return sorted((r["lang"], r["unseen"]) for r in totals) if len(totals) <= MAX_LANGUAGES else []
+
+
+def unseen_scores(profiles: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """(lang, unseen): the scaled log-probability of an n-gram that a language's texts never had."""
     vocab = profiles.select("ngram").distinct().count()
-    totals = profiles.groupBy("lang").agg(F.sum("n").alias("total")).limit(MAX_LANGUAGES + 1).collect()
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError("too many languages in the profiles")
-    return sorted((r["lang"], round((math.log(smoothing) - math.log(r["total"] + smoothing * vocab)) * SCALE))
-                  for r in totals)
+    unseen = F.lit(math.log(smoothing)) - F.log(F.sum("n") + F.lit(smoothing * vocab))
+    return profiles.groupBy("lang").agg(F.round(unseen * SCALE).cast("long").alias("unseen"))
+
+
+def _detect_by_rows(grams: DataFrame, profiles: DataFrame, smoothing: float) -> DataFrame:
+    """(key, detected) for any number of languages: one row per text and language that share an n-gram."""
+    gains = profiles.select("ngram", "lang", _gain(F.col("n"), smoothing).alias("g"))
+    sums = grams.groupBy("key", "ngram").count().join(gains, "ngram").groupBy("key", "lang").agg(F.sum(F.col("g") * F.col("count")).alias("s"))
+    scored = sums.join(grams.groupBy("key").agg(F.count(F.lit(1)).alias("t")), "key").join(unseen_scores(profiles, smoothing), "lang")
+    best = F.min(F.struct((-(F.col("s") + F.col("t") * F.col("unseen"))).alias("neg"), "lang"))
+    found = scored.groupBy("key").agg(best.alias("b")).select("key", F.col("b.lang").alias("detected"))
+    return grams.select("key").distinct().join(found, "key", "left")
 
 
 def gain_table(profiles: DataFrame, langs: list[str], smoothing: float = SMOOTHING) -> DataFrame:
@@ -85,9 +98,11 @@ def detect_keys(texts: DataFrame, profiles: DataFrame, smoothing: float = SMOOTH
     """(key, detected) per distinct text, ``key`` being md5 of the text."""
     table = language_table(profiles, smoothing)
     langs = [lang for lang, _ in table]
-    gains = maybe_broadcast(gain_table(profiles, langs, smoothing))
     keyed = texts.select(F.md5(F.col("text")).alias("key"), "text").dropDuplicates(["key"])
     grams = keyed.select("key", F.explode(text_ngrams(F.col("text"))).alias("ngram"))
+    if not langs:
+        return _detect_by_rows(grams, profiles, smoothing)
+    gains = maybe_broadcast(gain_table(profiles, langs, smoothing))
     joined = grams.join(gains, "ngram", "left")
     sums = joined.groupBy("key").agg(
         F.count(F.lit(1)).alias("t"),

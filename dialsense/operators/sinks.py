@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dialsense.schemas import COMPANY_FLAGS, FLAG_TYPES, NEW_RUN_LOG
+from dialsense.sources.files import path_exists
 
 CONTACTS_TYPE = "contacts"
 FLAG_KEY = ["phone_number", "type"]
@@ -165,9 +166,12 @@ class BatchStore:
         """Write one batch's outputs, then its commit marker.
 
         Each output overwrites its own ``batch_id=`` folder, so a retry replaces a partial
-        earlier attempt; nothing is visible to readers until the marker is written.
+        earlier attempt; nothing is visible to readers until the marker is written. A batch
+        that has its marker is left as it is: a replay must not touch what readers see.
         """
         part = f"batch_id={batch_id}"
+        if path_exists(self.spark, f"{self.path}/commits/{part}/_SUCCESS"):
+            return
         runs.select(*NEW_RUN_LOG.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/runs/{part}")
         verdicts.select(*FLAG_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/verdicts/{part}")
         if rejected is not None:

@@ -19,3 +19,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, jpath = _status(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def folder_stamp(spark: SparkSession, path: str) -> str:
+    """Number, total size and newest time of the files at ``path``, on any file system Spark reads."""
+    fs, target = _status(spark, path)
+    files, n, size, newest = fs.listFiles(target, True), 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        n, size, newest = n + 1, size + status.getLen(), max(newest, status.getModificationTime())
+    return f"{n}:{size}:{newest}"

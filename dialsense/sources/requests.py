@@ -5,8 +5,8 @@ object whose key ``"number"`` (exact case; the last one wins when repeated) hold
 integer or a string of the form ``[1-9][0-9]*`` that fits a signed 64-bit integer.
 Everything is decided with built-in JSON functions on the JVM:
 
-* the body is wrapped in ``[...]`` and parsed as an array, so trailing text, truncation,
-  several values and an empty body all fail, and the array must hold exactly one value;
+* the body is parsed as the first value of an array that ends with the body's own digest, so
+  trailing text, closing brackets, truncation, several values and an empty body all fail;
 * ``json_object_keys`` tells a missing key from a null value;
 * ``from_json`` reads the value as text, the last duplicate key winning; numbers come back
   in canonical form, so only integers and matching strings can pass the digit pattern.
@@ -28,6 +28,7 @@ STRICT_JSON = {
     "allowUnquotedFieldNames": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "maxNumLen": "2147483647",
 }
 MAX_LONG_TEXT = "9223372036854775807"
 
@@ -42,9 +43,10 @@ def _trim_json_space(body: Column) -> Column:
 def _parsed(df: DataFrame, body: str) -> DataFrame:
     """Add the parse results: one JSON parse per question, each evaluated once per row."""
     text = F.col("_text")
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    staged = df.withColumn("_text", _trim_json_space(F.col(body)))
-    valid = F.coalesce(F.size(values) == 1, F.lit(False)) & ~F.coalesce(text.startswith("\ufeff"), F.lit(False))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')), "array<string>", STRICT_JSON)
+    staged = df.withColumn("_text", _trim_json_space(F.col(body))).withColumn("_values", values)
+    whole = (F.size("_values") == 2) & (F.get("_values", F.lit(1)) == F.md5(text))
+    valid = F.coalesce(whole, F.lit(False)) & ~F.coalesce(text.startswith("\ufeff"), F.lit(False))
     staged = staged.withColumn("_valid", valid)
     is_object = F.col("_valid") & text.startswith("{")
     staged = staged.withColumn("_object", is_object)
@@ -56,11 +58,11 @@ def _parsed(df: DataFrame, body: str) -> DataFrame:
 
 
 def _reason(raw: Column) -> Column:
-    digits = raw.rlike("^[1-9][0-9]*$")
+    digits = raw.rlike(r"\A[1-9][0-9]*\z")
     in_range = (F.length(raw) < 19) | ((F.length(raw) == 19) & (raw <= F.lit(MAX_LONG_TEXT)))
     return (F.when(~F.col("_valid"), F.lit("invalid_json"))
             .when(~F.col("_object"), F.lit("not_object"))
-            .when(~F.col("_has_key"), F.lit("missing_number"))
+            .when(~F.col("_has_key") & raw.isNull(), F.lit("missing_number"))
             .when(raw.isNull(), F.lit("null_number"))
             .when(digits & ~in_range, F.lit("out_of_range"))
             .when(~digits, F.lit("bad_format")))
@@ -70,7 +72,7 @@ def decode_requests(requests: DataFrame, keep_body: bool = False) -> DataFrame:
     """One row per request row: request_id, received_at, number, shard, accepted, reject_reason."""
     parsed = _parsed(requests, "body")
     reasoned = parsed.withColumn("reject_reason", _reason(F.col("_raw")))
-    number = F.when(F.col("reject_reason").isNull(), F.col("_raw").cast("long"))
+    number = F.when(F.col("reject_reason").isNull(), F.col("_raw").try_cast("long"))
     out = reasoned.withColumn("number", number)
     decoded = out.select("request_id", "received_at", *(["body"] if keep_body else []),
                          "number", shard_of(F.col("number")).alias("shard"),

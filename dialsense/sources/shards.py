@@ -8,7 +8,6 @@ Parquet row-group statistics skip most of a shard as well.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 
 from dialsense.operators.contacts import CONTACT_COLUMNS, shard_of
 from dialsense.schemas import CONTACTS
-from dialsense.sources.files import path_exists
+from dialsense.sources.files import folder_stamp, path_exists
 from dialsense.session import work_root
 
 SHARD_SCHEMA = T.StructType(CONTACTS.fields + [T.StructField("shard", T.StringType())])
@@ -49,11 +48,8 @@ def read_shards(spark: SparkSession, path: str, shards: list[str] | None = None)
 
 
 def shard_store(spark: SparkSession, contacts_path: str, contacts: DataFrame) -> str:
-    """A shard store of ``contacts`` under the work folder, written once per input path."""
-    stamp = contacts_path
-    if os.path.exists(contacts_path):
-        st = os.stat(contacts_path)
-        stamp = f"{os.path.abspath(contacts_path)}:{st.st_size}:{st.st_mtime_ns}"
+    """A shard store of ``contacts`` under the work folder, written once per state of the input files."""
+    stamp = f"{contacts_path}:{folder_stamp(spark, contacts_path)}"
     digest = hashlib.sha1(stamp.encode()).hexdigest()[:16]
     path = f"{work_root(spark)}/contact-shards-{digest}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
