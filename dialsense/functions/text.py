@@ -72,10 +72,12 @@ def title_case(text: Column) -> Column:
     so a marker (U+0001 and a space) is put in front of every cased run that follows any
     other non-space character (a digit, '_', an uncased letter, a tab...), ``initcap`` runs
     once over the whole string, and the markers are taken out again. Control characters
-    such as U+0001 never survive cleaning, so the marker cannot clash with the text.
+    such as U+0001 never survive cleaning, so the marker cannot clash with the text. U+0001
+    alone shields a leading number letter (a small Roman numeral), which isn't a cased letter.
     """
-    marked = F.regexp_replace(text, F.lit(f"(?<=[^{CASED} ])(?=[{CASED}])"), F.lit("\u0001 "))
-    return F.regexp_replace(F.initcap(marked), F.lit("\u0001 "), F.lit(""))
+    shielded = F.regexp_replace(text, F.lit(r"(?<![^ ])(?=\p{Nl})"), F.lit("\u0001"))
+    marked = F.regexp_replace(shielded, F.lit(f"(?<=[^{CASED} ])(?=[{CASED}])"), F.lit("\u0001 "))
+    return F.regexp_replace(F.initcap(marked), F.lit("\u0001 ?"), F.lit(""))
 
 
 def title_tokens(tokens: Column) -> Column:

@@ -733,27 +733,27 @@ def commit_batch_outputs(spark, root):
                     F.coalesce("committed", F.lit(False)).alias("committed")))
 
 
-def ingest_request_stream(spark, root):
+def ingest_request_stream(spark, root, files_per_trigger=None):
     """Stream the request table; return the accepted side (rejected rows go to quarantine)."""
     out = new_run_dir(spark, "request-ingest")
-    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=1)
+    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=files_per_trigger)
     ST.ingest_requests(stream, out).awaitTermination()
     return spark.read.schema("request_id long, received_at timestamp, number long, shard string") \
         .parquet(f"{out}/accepted").select("request_id", "received_at", "number", "shard")
 
 
-def requests_hourly_stream(spark, root):
+def requests_hourly_stream(spark, root, files_per_trigger=None):
     """Stream the request table; accepted and rejected counts per hour of arrival."""
     out = new_run_dir(spark, "request-hourly")
-    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=1)
+    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=files_per_trigger)
     ST.monitor_hourly(stream, out).awaitTermination()
     return ST.read_hourly(spark, out)
 
 
-def classify_request_stream(spark, root):
+def classify_request_stream(spark, root, files_per_trigger=None):
     """Stream the request table through the classifier; returns the verdict table at the end."""
     store = _store(spark, root, "request-stream")
-    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=1)
+    stream = ST.request_stream(spark, table_path(root, "number_requests"), files_per_trigger=files_per_trigger)
     ST.classify_requests(stream, store, _all_shards(spark, root), _t(spark, root, "tag_lexicon"),
                          f"{store.path}/_checkpoint").awaitTermination()
     return store.verdicts()
@@ -779,3 +779,39 @@ def tagger_agreement(spark, root):
                  F.count_if(F.col("label") == F.col("l0")).alias("n_same_label"),
                  F.count_if(F.col("status") == F.col("s0")).alias("n_same_status"))
             .withColumn("agreement", F.col("n_same_status") / F.col("n_numbers")))
+
+
+# ---------------------------------------------------------------- audits
+
+def verdict_history(spark, root):
+    """Each number's committed verdicts in commit order, and how often a company stopped being one."""
+    committed = _t(spark, root, "batch_verdicts").distinct().join(_t(spark, root, "batch_commits"), "batch_id")
+    in_order = F.sort_array(F.collect_list(F.struct("committed_at", "batch_id", "status")))
+    rows = committed.groupBy("phone_number").agg(in_order.alias("v"))
+    pairs = F.zip_with(F.slice("v", F.lit(1), F.size("v") - 1), F.slice("v", F.lit(2), F.size("v") - 1),
+                       lambda a, b: F.when((a["status"] == 1) & (b["status"] == 0), b["committed_at"]))
+    rows = rows.withColumn("drops", F.filter(pairs, lambda at: at.isNotNull()))
+    return rows.select("phone_number", F.col("v.batch_id").alias("batch_ids"), F.col("v.status").alias("statuses"),
+                       F.size("drops").cast("long").alias("n_drops"), F.array_max("drops").alias("last_drop_at"))
+
+
+def shard_request_skew(spark, root):
+    """Accepted requests per shard and hour, with the number that dominates each."""
+    accepted = R.accepted_requests(_decoded(spark, root)).withColumn("hour", F.date_trunc("hour", "received_at"))
+    numbers = accepted.groupBy("shard", "hour", "number").agg(F.count(F.lit(1)).alias("n"))
+    top = F.max(F.struct(F.col("n"), (-F.col("number")).alias("least"))).alias("top")
+    shards = numbers.groupBy("shard", "hour").agg(F.sum("n").alias("n_requests"), F.count(F.lit(1)).alias("n_numbers"), top)
+    hours = shards.groupBy("hour").agg(F.sum("n_requests").alias("of_hour"))
+    return shards.join(hours, "hour").select(
+        "shard", "hour", "n_requests", "n_numbers", (-F.col("top.least")).alias("top_number"),
+        F.col("top.n").alias("top_requests"), (F.col("n_requests") / F.col("of_hour")).alias("hour_share"))
+
+
+def lexicon_conflicts(spark, root):
+    """Tokens that the models' lexicons tag differently, with their weight in current names."""
+    lexicon = _t(spark, root, "tag_lexicon").select("token", "model", "tag").withColumn("label", vote_tags(F.array("tag")))
+    differ = lexicon.groupBy("token").agg(F.count_distinct("tag").alias("tags"), (F.count_distinct("label") > 1).alias("labels_differ"))
+    words = distinct_name_texts(spark, root).select("n_rows", F.explode(F.split("text", " ")).alias("token"))
+    weights = words.groupBy("token").agg(F.sum("n_rows").alias("n_rows"))
+    return (lexicon.join(differ.where("tags > 1"), "token").join(weights, "token", "left")
+            .select("token", "model", "tag", "label", "labels_differ", F.coalesce("n_rows", F.lit(0)).alias("n_rows")))

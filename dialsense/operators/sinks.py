@@ -29,14 +29,15 @@ def upsert_flags(flags: DataFrame, verdicts: DataFrame, now: Column | dt.datetim
     """Merge (number, status) verdicts into the verdict table under ``flag_type``.
 
     Each verdict inserts or replaces its key with ``updated_at = now``, even when the status
-    is unchanged. Other keys and types are untouched. Anti-join plus union, which any
-    Parquet catalog supports; merging the same verdicts again changes nothing.
+    is unchanged. Other keys and types are untouched. One grouping keeps the new side of a key,
+    so the verdicts are computed once; merging the same verdicts again changes nothing.
     """
     stamp = now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
     new = verdicts.select(F.col("number").alias("phone_number"), F.lit(flag_type).alias("type"),
                           F.col("status").cast("int").alias("status"), stamp.alias("updated_at"))
-    kept = flags.select(*FLAG_COLUMNS).join(new.select(*FLAG_KEY), FLAG_KEY, "left_anti")
-    return kept.unionByName(new)
+    both = flags.select(*FLAG_COLUMNS, F.lit(0).alias("side")).unionByName(new.withColumn("side", F.lit(1)))
+    newest = F.max(F.struct("side", "status", "updated_at")).alias("_r")
+    return both.groupBy(*FLAG_KEY).agg(newest).select(*FLAG_KEY, "_r.status", "_r.updated_at")
 
 
 def validate_flags(flags: DataFrame) -> DataFrame:

@@ -76,6 +76,17 @@ NEW_RUN_LOG = T.StructType([
     T.StructField("run_seq", T.LongType()),
 ])
 
+BATCH_VERDICTS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("phone_number", T.LongType()),
+    T.StructField("status", T.IntegerType()),
+])
+
+BATCH_COMMITS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 TABLES = {
     "contact_entries": CONTACTS,
     "number_requests": REQUESTS,
@@ -87,6 +98,8 @@ TABLES = {
     "tagger_outputs": TAGGER_OUTPUTS,
     "lang_samples": LANG_SAMPLES,
     "documents": DOCUMENTS,
+    "batch_verdicts": BATCH_VERDICTS,
+    "batch_commits": BATCH_COMMITS,
 }
 
 # Verdict sources of the verdict table, in the order its enum declares them.
