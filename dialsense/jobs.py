@@ -29,7 +29,7 @@ from dialsense.schemas import CONTACTS, FLAG_TYPES
 from dialsense.session import new_run_dir, table_path
 from dialsense.sources import requests as R
 from dialsense.sources import shards as SH
-from dialsense.sources.tables import check_schema, read_table, spread
+from dialsense.sources.tables import check_every_file, check_schema, read_table, spread
 from dialsense.streaming import requests as ST
 
 LOOKUP_NUMBER = 78005550123
@@ -62,6 +62,13 @@ def _decoded(spark, root):
     return R.decode_requests(_t(spark, root, "number_requests"))
 
 
+def _saved(spark, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the work folder and read back, for results that are used more than once."""
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _shard_store(spark, root) -> str:
     return SH.shard_store(spark, table_path(root, "contact_entries"), _t(spark, root, "contact_entries"))
 
@@ -118,6 +125,7 @@ def contacts_schema_check(spark, root):
     """Problem counts of contact rows; bad rows are quarantined under the work folder."""
     path = table_path(root, "contact_entries")
     check_schema(spark.read.parquet(path).schema, CONTACTS, "contact_entries")
+    check_every_file(spark, path, CONTACTS)
     contacts = spark.read.schema(CONTACTS).parquet(path)
     problems = F.array(
         F.when(F.col("number").isNull(), F.lit("null_number")),
@@ -249,14 +257,12 @@ def label_display_names(spark, root):
 
 def tie_verdicts(spark, root):
     """Numbers decided by the tie order."""
-    labelled = _labelled(spark, root)
-    return P.tie_report(P.verdicts(labelled), P.class_weights(labelled))
+    return P.tie_report(_labelled(spark, root))
 
 
 def verdict_class_report(spark, root):
     """Numbers won, companies and ties per class."""
-    labelled = _labelled(spark, root)
-    return P.class_report(P.verdicts(labelled), P.class_weights(labelled))
+    return P.class_report(_labelled(spark, root))
 
 
 def company_share_by_shard(spark, root):
@@ -285,6 +291,7 @@ def lexicon_coverage(spark, root):
     texts = distinct_name_texts(spark, root)
     weights = (texts.select(F.explode(split_spaces(F.col("text"))).alias("token"), "n_rows")
                .groupBy("token").agg(F.sum("n_rows").alias("w")))
+    weights = _saved(spark, weights, "token-weights")
     total = weights.agg(F.sum("w")).first()[0] or 0
     lexicon = TG.model_lexicon(_t(spark, root, "tag_lexicon"), None)
     known = lexicon.join(weights, "token").groupBy("model").agg(F.sum("w").alias("n_known"))
@@ -345,13 +352,13 @@ def variant_drift_report(spark, root):
 
 
 def append_run_log(spark, root):
-    """New run-log rows of a batch, appended idempotently under the batch id."""
+    """The rows that a batch of all requests adds to the stored run log, appended under its batch id."""
     accepted = R.accepted_requests(_decoded(spark, root))
     rows = H.new_log_rows(H.replay_gate(accepted, _gate(spark, root)))
-    out = new_run_dir(spark, "run-log")
-    for _ in range(2):  # a retried batch overwrites its own partition: still one set of rows
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id=0")
-    return spark.read.schema("phone_number long, count int, run_seq long").parquet(f"{out}/batch_id=0")
+    flags = _t(spark, root, "company_flags")
+    store = S.BatchStore(spark, new_run_dir(spark, "run-log"), _t(spark, root, "conversion_log"), flags)
+    store.write_batch(0, rows, flags.limit(0))
+    return store.new_runs().select("phone_number", "count", "run_seq")
 
 
 # ---------------------------------------------------------------- verdict table
@@ -438,6 +445,7 @@ def approx_top_name_tokens(spark, root, min_share: float = 0.0075):
     texts = normalize_names(spark, root)
     weights = (texts.select(F.explode(split_spaces(F.col("text"))).alias("token"), "count")
                .groupBy("token").agg(F.sum("count").alias("w")))
+    weights = _saved(spark, weights, "token-weights")
     total = weights.agg(F.sum("w")).first()[0] or 0
     if total == 0:
         return weights.select("token", F.lit(0.0).alias("est_share")).limit(0)
@@ -484,8 +492,8 @@ def routed_inference(spark, root):
     routed = TG.route_models(samples.select(F.col("sample_id").alias("id"), "lang",
                                             normalize_text(F.col("text")).alias("text")),
                              _t(spark, root, "model_routes"))
-    loader = TG.lexicon_loader(spark, _t(spark, root, "tag_lexicon"))
-    return TG.routed_inference(routed, loader)
+    lexicon = TG.save_lexicon(_t(spark, root, "tag_lexicon"))
+    return TG.routed_inference(routed, TG.lexicon_loader(lexicon), key=lexicon)
 
 
 def _profiles(spark, root):
@@ -710,27 +718,11 @@ def classify_request_batch(spark, root):
 
 
 def commit_batch_outputs(spark, root):
-    """Batch visibility across a failure: per batch id, its rows and whether readers see them.
-
-    Batch 0 processes all requests and commits. Batch 1 repeats them but stops after its
-    outputs are written and before its commit marker, as a crash would: readers see none of
-    it, and the run history batch 1 would resume from is still batch 0's.
-    """
+    """All requests as one committed batch; per batch of the store, its log rows, verdicts and whether readers see them."""
     store = _store(spark, root, "batch-commits")
-    requests = _t(spark, root, "number_requests")
-    contacts = _all_shards(spark, root)
-    lexicon = _t(spark, root, "tag_lexicon")
-    B.run_batch(store, 0, requests, contacts, lexicon, NOW, DEFAULT_MODEL)
-    crashed = B.plan_batch(requests, contacts, lambda shards: store.run_counts(shards, before=1), lexicon,
-                           DEFAULT_MODEL)
-    crashed["runs"].write.mode("overwrite").parquet(f"{store.path}/runs/batch_id=1")
-    written = spark.read.schema("phone_number long, count int, run_seq long, batch_id long").parquet(f"{store.path}/runs")
-    per_batch = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_log_rows"))
-    visible = store.new_runs().groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_visible_rows"))
-    committed = store.commits().withColumn("committed", F.lit(True))
-    return (per_batch.join(visible, "batch_id", "left").join(committed, "batch_id", "left")
-            .select("batch_id", "n_log_rows", F.coalesce("n_visible_rows", F.lit(0)).alias("n_visible_rows"),
-                    F.coalesce("committed", F.lit(False)).alias("committed")))
+    B.run_batch(store, 0, _t(spark, root, "number_requests"), _all_shards(spark, root),
+                _t(spark, root, "tag_lexicon"), NOW, DEFAULT_MODEL)
+    return store.batches()
 
 
 def ingest_request_stream(spark, root, files_per_trigger=None):

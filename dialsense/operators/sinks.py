@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from dialsense.operators.contacts import shard_of
 from dialsense.schemas import COMPANY_FLAGS, FLAG_TYPES, NEW_RUN_LOG
 from dialsense.sources.files import path_exists
 
@@ -68,7 +69,7 @@ def validate_flags(flags: DataFrame) -> DataFrame:
 
 COMMITS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("committed_at", T.TimestampType())])
-_RUNS_SCHEMA = T.StructType(NEW_RUN_LOG.fields + [T.StructField("batch_id", T.LongType())])
+_RUNS_SCHEMA = T.StructType(NEW_RUN_LOG.fields + [T.StructField("shard", T.StringType()), T.StructField("batch_id", T.LongType())])
 _VERDICTS_SCHEMA = T.StructType(COMPANY_FLAGS.fields + [T.StructField("batch_id", T.LongType())])
 
 
@@ -123,7 +124,7 @@ class BatchStore:
         """
         counts = (self.base_log.where(F.col("phone_number").isNotNull()).groupBy("phone_number")
                   .agg(F.count(F.lit(1)).alias("n_runs"))
-                  .withColumn("shard", F.substring(F.col("phone_number").cast("string"), 1, 5)))
+                  .withColumn("shard", shard_of(F.col("phone_number"))))
         # Range-partitioned on the shard so each task writes a few adjacent shards, not all.
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         counts.repartitionByRange(n, "shard", "phone_number").write.mode("overwrite").partitionBy("shard") \
@@ -132,7 +133,10 @@ class BatchStore:
         return self
 
     def run_counts(self, shards: list[str] | None = None, before: int | None = None) -> DataFrame:
-        """(phone_number, n_runs): stored history plus committed new runs, for ``shards`` when given."""
+        """(phone_number, n_runs): stored history plus committed new runs, for ``shards`` when given.
+
+        New runs lie sorted by shard, so of earlier batches only the row groups with these shards are read.
+        """
         if self._prepared:
             base = self.spark.read.schema("phone_number long, n_runs long, shard string").parquet(
                 self._base_counts_path())
@@ -142,7 +146,10 @@ class BatchStore:
         else:
             base = (self.base_log.where(F.col("phone_number").isNotNull()).groupBy("phone_number")
                     .agg(F.count(F.lit(1)).alias("n_runs")))
-        added = self.new_runs(before).groupBy("phone_number").agg(F.count(F.lit(1)).alias("n_runs"))
+        new = self.new_runs(before)
+        if shards is not None:
+            new = new.where(F.col("shard").isin(shards))
+        added = new.groupBy("phone_number").agg(F.count(F.lit(1)).alias("n_runs"))
         return base.unionByName(added).groupBy("phone_number").agg(F.sum("n_runs").alias("n_runs"))
 
     def verdicts(self, before: int | None = None) -> DataFrame:
@@ -153,6 +160,16 @@ class BatchStore:
         kept = self.base_flags.select(*FLAG_COLUMNS).join(latest.select(*FLAG_KEY), FLAG_KEY, "left_anti")
         return kept.unionByName(latest)
 
+    def batches(self) -> DataFrame:
+        """(batch_id, n_log_rows, n_verdicts, committed) of every batch with rows or a marker.
+
+        Readers see the rows of committed batches only; the others stopped before their marker.
+        """
+        wrote = (self._read("runs", _RUNS_SCHEMA).select("batch_id", F.lit(1).alias("log"), F.lit(0).alias("verdict"), F.lit(False).alias("done"))
+                 .unionAll(self._read("verdicts", _VERDICTS_SCHEMA).select("batch_id", F.lit(0), F.lit(1), F.lit(False)))
+                 .unionAll(self.commits().select("batch_id", F.lit(0), F.lit(0), F.lit(True))))
+        return wrote.groupBy("batch_id").agg(F.sum("log").alias("n_log_rows"), F.sum("verdict").alias("n_verdicts"), F.max("done").alias("committed"))
+
     def rejected(self) -> DataFrame:
         return self._read_any("rejected")
 
@@ -173,7 +190,8 @@ class BatchStore:
         part = f"batch_id={batch_id}"
         if path_exists(self.spark, f"{self.path}/commits/{part}/_SUCCESS"):
             return
-        runs.select(*NEW_RUN_LOG.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/runs/{part}")
+        log = runs.select(*NEW_RUN_LOG.fieldNames(), shard_of(F.col("phone_number")).alias("shard"))
+        log.sortWithinPartitions("shard").write.mode("overwrite").parquet(f"{self.path}/runs/{part}")
         verdicts.select(*FLAG_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/verdicts/{part}")
         if rejected is not None:
             rejected.write.mode("overwrite").parquet(f"{self.path}/rejected/{part}")

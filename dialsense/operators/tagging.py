@@ -7,7 +7,6 @@ one is joined with a shuffle instead.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dialsense.functions.tags import is_org_tag, is_person_tag, vote_label, vote_tags
 from dialsense.functions.text import split_spaces
+from dialsense.session import new_run_dir
 
 DEFAULT_MODEL = "ner_ontonotes_bert_mult"
 MODELS = ("ner_ontonotes_bert_mult", "ner_ontonotes_bert", "ner_collection3_bert", "ner_rus_bert")
@@ -140,35 +140,37 @@ def route_models(df: DataFrame, routes: DataFrame, lang_col: str = "lang",
 Tagger = Callable[[list[str]], list[list[str]]]
 
 
-def routed_inference(df: DataFrame, loader: Callable[[str], Tagger], id_col: str = "id",
+def routed_inference(df: DataFrame, loader: Callable[[str], Tagger], key: str, id_col: str = "id",
                      text_col: str = "text", model_col: str = "model") -> DataFrame:
     """Tag each normalised text with its route's model: ``(id, model, tokens, tags)``.
 
     ``loader(model_name)`` returns a callable from a list of texts to their tag lists (one
     tag per space-separated token). Each Arrow batch is split by model, so every model sees
-    batched input. A model is loaded once per Python worker process and kept for later
-    tasks; the worker code is self-contained, so executors need no copy of this package.
+    batched input. ``key`` names the set of models that ``loader`` serves: a Python worker
+    loads each model once and keeps it for later tasks and jobs with the same key; another
+    key replaces the set. The worker code is self-contained, so executors need no copy of
+    this package.
     """
-    run_key = uuid.uuid4().hex
-
     def run(batches):
         import sys
 
         import pandas as pd
 
-        cache = sys.__dict__.setdefault("_routed_taggers", {})
+        kept = sys.__dict__.setdefault("_routed_taggers", {})
+        if key not in kept:
+            kept.clear()
+        taggers = kept.setdefault(key, {})
         for pdf in batches:
             if pdf.empty:
                 continue
             out = []
             for model, part in pdf.groupby(model_col, sort=False):
-                key = (run_key, model)
-                if key not in cache:
-                    cache[key] = loader(model)
+                if model not in taggers:
+                    taggers[model] = loader(model)
                 texts = part[text_col].fillna("").tolist()
                 out.append(pd.DataFrame({
                     id_col: part[id_col].to_numpy(), model_col: model,
-                    "tokens": [t.split(" ") if t else [] for t in texts], "tags": cache[key](texts)}))
+                    "tokens": [t.split(" ") if t else [] for t in texts], "tags": taggers[model](texts)}))
             yield pd.concat(out, ignore_index=True)
 
     id_type = df.schema[id_col].dataType.simpleString()
@@ -176,20 +178,28 @@ def routed_inference(df: DataFrame, loader: Callable[[str], Tagger], id_col: str
     return df.select(id_col, text_col, model_col).mapInPandas(run, schema)
 
 
-def lexicon_loader(spark, lexicon: DataFrame, max_rows: int = BROADCAST_ROWS) -> Callable[[str], Tagger]:
-    """A loader serving each model's lexicon, shipped once as a broadcast variable of checked size.
+def save_lexicon(lexicon: DataFrame) -> str:
+    """Write the lexicon of all models to the shared work folder, for ``lexicon_loader``; returns its path."""
+    path = new_run_dir(lexicon.sparkSession, "lexicon-models")
+    model_lexicon(lexicon, None).repartitionByRange("model", "token").sortWithinPartitions("model").write.parquet(path)
+    return path
 
-    It stands in for neural taggers in routed inference: a model is a token-to-tag lookup.
-    """
-    if not fits(lexicon, max_rows):
-        raise ValueError(f"lexicon has more than {max_rows} rows; use tag_rows instead")
-    tables: dict[str, dict[str, str]] = {}
-    for row in model_lexicon(lexicon, None).toLocalIterator():
-        tables.setdefault(row["model"], {})[row["token"]] = row["tag"]
-    shared = spark.sparkContext.broadcast(tables)
 
+def lexicon_loader(path: str) -> Callable[[str], Tagger]:
+    """A loader of saved lexicons, which stand in for neural taggers in routed inference.
+
+    Each worker reads the rows of the models it meets from shared storage; none pass through
+    the driver. The storage must be one that pyarrow opens (local or mounted, HDFS, S3).
+    """
     def load(model: str) -> Tagger:
-        table = shared.value.get(model, {})
+        import re
+
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+
+        storage, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", path)))
+        rows = pq.read_table(folder, columns=["token", "tag"], filters=[("model", "=", model)], filesystem=storage)
+        table = dict(zip(rows["token"].to_pylist(), rows["tag"].to_pylist()))
 
         def tag(texts: list[str]) -> list[list[str]]:
             return [[table.get(tok, "O") for tok in text.split(" ")] if text else [] for text in texts]

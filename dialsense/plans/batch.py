@@ -18,7 +18,7 @@ from dialsense.operators.contacts import current_contacts, name_variants, varian
 from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate
 from dialsense.operators.sinks import CONTACTS_TYPE, BatchStore
 from dialsense.operators.tagging import DEFAULT_MODEL
-from dialsense.plans.classify import label_variants, verdicts
+from dialsense.plans.classify import Tagging, label_variants, verdicts
 from dialsense.sources.requests import accepted_requests, decode_requests, rejected_requests
 from dialsense.sources.shards import shards_of_numbers
 
@@ -45,7 +45,8 @@ def classify_requested(accepted: DataFrame, contacts: DataFrame, lexicon: DataFr
 
 
 def plan_batch(requests: DataFrame, contacts: DataFrame, runs_for: Callable[[list[str]], DataFrame],
-               lexicon: DataFrame, model: str = DEFAULT_MODEL) -> dict[str, DataFrame]:
+               lexicon: DataFrame | None, model: str = DEFAULT_MODEL,
+               tagging: Tagging | None = None) -> dict[str, DataFrame]:
     """The outputs of one batch, unwritten: replay, new log rows, verdicts, rejected, skipped.
 
     ``contacts`` must carry ``shard`` (a shard store, ideally, so that only the shards the
@@ -66,7 +67,9 @@ def plan_batch(requests: DataFrame, contacts: DataFrame, runs_for: Callable[[lis
     runs = runs_for(shards).join(asked.withColumnRenamed("number", "phone_number"), "phone_number", "left_semi")
     replay = replay_gate(accepted, refresh_gate(counts, runs)).persist()
     earned = replay.where(F.col("n_new_runs") > 0).select("number")
-    verdict = verdicts(label_variants(variants.join(earned, "number", "left_semi"), lexicon, model))
+    # Spread by variant, as one busy number may have most of them and tagging is the costly step.
+    due = variants.join(earned, "number", "left_semi").repartition("number", "name_hash")
+    verdict = verdicts(label_variants(due, lexicon, model, tagging))
     return {
         "decoded": decoded,
         "variants": variants,
@@ -78,15 +81,16 @@ def plan_batch(requests: DataFrame, contacts: DataFrame, runs_for: Callable[[lis
     }
 
 
-def run_batch(store: BatchStore, batch_id: int, requests: DataFrame, contacts: DataFrame, lexicon: DataFrame,
-              now: dt.datetime, model: str = DEFAULT_MODEL) -> None:
+def run_batch(store: BatchStore, batch_id: int, requests: DataFrame, contacts: DataFrame, lexicon: DataFrame | None,
+              now: dt.datetime, model: str = DEFAULT_MODEL, tagging: Tagging | None = None) -> None:
     """Plan a batch against the history of earlier committed batches, write it, commit it.
 
-    Re-running the same batch id overwrites its own folders and reads only earlier
-    batches, so a retry neither sees its own log rows nor adds a second set.
+    Re-running a batch that wasn't committed overwrites its own folders and reads only earlier
+    batches, so a retry neither sees its own log rows nor adds a second set. Names are tagged
+    by the lexicon, or by ``tagging`` if given.
     """
     requests = requests.select("request_id", "body", "received_at")
-    out = plan_batch(requests, contacts, lambda shards: store.run_counts(shards, before=batch_id), lexicon, model)
+    out = plan_batch(requests, contacts, lambda shards: store.run_counts(shards, before=batch_id), lexicon, model, tagging)
     stamp = F.lit(now).cast("timestamp_ntz")
     changes = out["verdicts"].select(
         F.col("number").alias("phone_number"), F.lit(CONTACTS_TYPE).alias("type"),

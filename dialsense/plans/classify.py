@@ -13,19 +13,48 @@ after a size check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialsense.functions.tags import CLASS_IDS, CLASS_NAMES, LABELS, ORG, OTHER, PERSON, company_status, \
-    winning_label
+    vote_tags, winning_label
 from dialsense.functions.text import normalize_name, normalize_text
 from dialsense.operators.contacts import current_contacts, name_variants
 from dialsense.operators.language import detect_texts
-from dialsense.operators.tagging import DEFAULT_MODEL, label_texts, route_models, vote_rows
+from dialsense.operators.tagging import DEFAULT_MODEL, Tagger, label_texts, route_models, routed_inference, vote_rows
 
 MIN_COMPANY_WEIGHT = 5
 VERDICT_COLUMNS = ["number", "n_variants", "label", "weight", "status"]
 
+#: Takes distinct normalised texts (column ``text``) and returns (text, tags).
+Tagging = Callable[[DataFrame], DataFrame]
+
+
+def model_tagging(loader: Callable[[str], Tagger], key: str, model: str = DEFAULT_MODEL,
+                  routes: DataFrame | None = None, profiles: DataFrame | None = None) -> Tagging:
+    """Tagging by loaded models (see ``routed_inference`` for ``loader`` and ``key``).
+
+    All texts go to ``model``, or, with ``routes`` and language ``profiles``, each to the model
+    of its detected language.
+    """
+    def tag(texts: DataFrame) -> DataFrame:
+        routed = texts.withColumn("model", F.lit(model))
+        if routes is not None and profiles is not None:
+            langs = detect_texts(texts.where(F.col("text") != ""), profiles)
+            routed = route_models(texts.join(langs, "text", "left").withColumnRenamed("detected", "lang"), routes)
+        found = routed_inference(routed.withColumn("id", F.col("text")), loader, key)
+        return found.select(F.col("id").alias("text"), "tags")
+    return tag
+
+
+def _labels(texts: DataFrame, lexicon: DataFrame | None, model: str, tagging: Tagging | None) -> DataFrame:
+    """(text, label) of the distinct texts, tagged by ``tagging`` or else by the lexicon."""
+    if tagging is None:
+        return label_texts(texts, lexicon, model)
+    return tagging(texts.select("text").distinct()).select("text", vote_tags(F.col("tags")).alias("label"))
+
 
 def variant_texts(variants: DataFrame) -> DataFrame:
     """(number, name_hash, count, text): each variant's normalised name."""
@@ -33,9 +62,13 @@ def variant_texts(variants: DataFrame) -> DataFrame:
                            normalize_name("first_name", "last_name").alias("text"))
 
 
-def label_variants(variants: DataFrame, lexicon: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
-    """(number, name_hash, count, text, label) with the lexicon tagger of one model."""
-    return vote_rows(variant_texts(variants), ["number", "name_hash"], lexicon, model)
+def label_variants(variants: DataFrame, lexicon: DataFrame | None, model: str = DEFAULT_MODEL,
+                   tagging: Tagging | None = None) -> DataFrame:
+    """(number, name_hash, count, label) by ``tagging``, or else by the lexicon of one model."""
+    texts = variant_texts(variants)
+    if tagging is None:
+        return vote_rows(texts, ["number", "name_hash"], lexicon, model)
+    return texts.join(_labels(texts, lexicon, model, tagging), "text").select("number", "name_hash", "count", "label")
 
 
 def class_weights(labelled: DataFrame) -> DataFrame:
@@ -47,14 +80,21 @@ def _weight(label: str) -> Column:
     return F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(F.lit(0))).alias(f"w_{label}")
 
 
-def verdicts(labelled: DataFrame, min_weight: int = MIN_COMPANY_WEIGHT) -> DataFrame:
-    """One verdict per number from labelled variants, in a single pre-aggregated pass."""
+def _verdicts_and_ties(labelled: DataFrame, min_weight: int) -> DataFrame:
+    """The verdict columns and ``tied_with``, the other classes that share the greatest weight."""
     per_number = labelled.groupBy("number").agg(
         F.count(F.lit(1)).alias("n_variants"), *[_weight(label) for label in LABELS])
     label = winning_label(F.col(f"w_{PERSON}"), F.col(f"w_{ORG}"), F.col(f"w_{OTHER}"))
     weight = F.greatest(F.col(f"w_{PERSON}"), F.col(f"w_{ORG}"), F.col(f"w_{OTHER}"))
+    top = F.array(*[F.when(F.col(f"w_{name}") == weight, F.lit(name)) for name in sorted(LABELS)])
     return per_number.select("number", "n_variants", label.alias("label"), weight.alias("weight"),
-                             company_status(label, weight, min_weight).alias("status"))
+                             company_status(label, weight, min_weight).alias("status"),
+                             F.filter(top, lambda name: name != label).alias("tied_with"))
+
+
+def verdicts(labelled: DataFrame, min_weight: int = MIN_COMPANY_WEIGHT) -> DataFrame:
+    """One verdict per number from labelled variants, in a single pre-aggregated pass."""
+    return _verdicts_and_ties(labelled, min_weight).select(*VERDICT_COLUMNS)
 
 
 def winning_class(weights: DataFrame) -> DataFrame:
@@ -67,11 +107,14 @@ def winning_class(weights: DataFrame) -> DataFrame:
     return per.select("number", label.alias("label"), F.greatest("p", "o", "x").alias("weight"), "total")
 
 
-def classify_numbers(contacts: DataFrame, lexicon: DataFrame, model: str = DEFAULT_MODEL,
-                     min_weight: int = MIN_COMPANY_WEIGHT) -> DataFrame:
-    """Flagship: (number, n_variants, label, weight, status) for every number with a variant."""
+def classify_numbers(contacts: DataFrame, lexicon: DataFrame | None, model: str = DEFAULT_MODEL,
+                     min_weight: int = MIN_COMPANY_WEIGHT, tagging: Tagging | None = None) -> DataFrame:
+    """Flagship: (number, n_variants, label, weight, status) for every number with a variant.
+
+    Names are tagged by the lexicon, or by ``tagging`` if given (``model_tagging`` makes one).
+    """
     variants = name_variants(current_contacts(contacts))
-    return verdicts(label_variants(variants, lexicon, model), min_weight)
+    return verdicts(label_variants(variants, lexicon, model, tagging), min_weight)
 
 
 def classify_numbers_routed(contacts: DataFrame, lexicon: DataFrame, routes: DataFrame, profiles: DataFrame,
@@ -84,12 +127,11 @@ def classify_numbers_routed(contacts: DataFrame, lexicon: DataFrame, routes: Dat
     return verdicts(labelled, min_weight)
 
 
-def classify_texts(rows: DataFrame, lexicon: DataFrame, model: str = DEFAULT_MODEL,
-                   id_col: str = "id", text_col: str = "text") -> DataFrame:
+def classify_texts(rows: DataFrame, lexicon: DataFrame | None, model: str = DEFAULT_MODEL,
+                   id_col: str = "id", text_col: str = "text", tagging: Tagging | None = None) -> DataFrame:
     """(id, label) for free texts; each distinct normalised text is tagged once."""
     normed = rows.select(F.col(id_col).alias("id"), normalize_text(F.col(text_col)).alias("text"))
-    labels = label_texts(normed, lexicon, model)
-    return normed.join(labels, "text").select("id", "label")
+    return normed.join(_labels(normed, lexicon, model, tagging), "text").select("id", "label")
 
 
 def attach_labels(variants: DataFrame, lexicon: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
@@ -108,25 +150,18 @@ def display_names(verdict: DataFrame) -> DataFrame:
                           F.try_element_at(names, class_id).alias("class_name"))
 
 
-def tie_report(verdict: DataFrame, weights: DataFrame) -> DataFrame:
+def tie_report(labelled: DataFrame, min_weight: int = MIN_COMPANY_WEIGHT) -> DataFrame:
     """Numbers where two or more classes share the greatest weight."""
-    top = verdict.select("number", "label", F.col("weight").alias("top"), "status")
-    tied = (weights.join(top.select("number", "top"), "number")
-            .where(F.col("weight") == F.col("top"))
-            .groupBy("number").agg(F.sort_array(F.collect_list("label")).alias("_tied"), F.count(F.lit(1)).alias("_k"))
-            .where(F.col("_k") > 1))
-    return (tied.join(top, "number")
-            .select("number", "label", F.filter("_tied", lambda x: x != F.col("label")).alias("tied_with"),
-                    F.col("top").alias("weight"), "status"))
+    found = _verdicts_and_ties(labelled, min_weight).where(F.size("tied_with") > 0)
+    return found.select("number", "label", "tied_with", "weight", "status")
 
 
-def class_report(verdict: DataFrame, weights: DataFrame) -> DataFrame:
+def class_report(labelled: DataFrame, min_weight: int = MIN_COMPANY_WEIGHT) -> DataFrame:
     """Per class: numbers won, companies among them, and wins decided by the tie order."""
-    ties = tie_report(verdict, weights).select("number", F.lit(True).alias("_tie"))
-    per = (verdict.join(ties, "number", "left").groupBy("label")
+    per = (_verdicts_and_ties(labelled, min_weight).groupBy("label")
            .agg(F.count(F.lit(1)).alias("n_numbers"), F.sum("status").alias("n_companies"),
-                F.count_if(F.coalesce("_tie", F.lit(False))).alias("n_ties")))
-    spark = verdict.sparkSession
+                F.count_if(F.size("tied_with") > 0).alias("n_ties")))
+    spark = labelled.sparkSession
     classes = spark.createDataFrame([(lab,) for lab in LABELS], "label string")
     return classes.join(per, "label", "left").select(
         "label", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_numbers", "n_companies", "n_ties")])

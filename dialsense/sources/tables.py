@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialsense.schemas import TABLES
@@ -43,6 +44,18 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType, what: str
     return spark.read.schema(schema).parquet(path)
 
 
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise ``SchemaMismatch`` if any file at ``path`` lacks a wanted column.
+
+    Spark reads a column that a file lacks as nulls. So one scan finds the files in which some
+    column has no value at all, and only the footers of those few are looked at.
+    """
+    counts = [F.count(name) for name in schema.fieldNames()]
+    files = spark.read.schema(schema).parquet(path).groupBy(F.col("_metadata.file_path").alias("file"))
+    for row in files.agg(F.least(*counts).alias("least")).where("least = 0").toLocalIterator():
+        check_schema(spark.read.parquet(row["file"]).schema, schema, row["file"])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of ``<name>.parquet`` tables with its fixed schema."""
     return read_parquet(spark, table_path(root, name), TABLES[name], name)

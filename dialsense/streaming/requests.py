@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dialsense.operators.sinks import BatchStore
 from dialsense.operators.tagging import DEFAULT_MODEL
 from dialsense.plans.batch import run_batch
+from dialsense.plans.classify import Tagging
 from dialsense.schemas import REQUESTS
 from dialsense.sources.files import is_directory
 from dialsense.sources.requests import accepted_requests, decode_requests, rejected_requests
@@ -76,8 +77,9 @@ def read_hourly(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("window_start", "r.n_accepted", "r.n_rejected")
 
 
-def classify_requests(requests: DataFrame, store: BatchStore, contacts: DataFrame, lexicon: DataFrame,
-                      checkpoint: str, model: str = DEFAULT_MODEL, available_now: bool = True) -> StreamingQuery:
+def classify_requests(requests: DataFrame, store: BatchStore, contacts: DataFrame, lexicon: DataFrame | None,
+                      checkpoint: str, model: str = DEFAULT_MODEL, available_now: bool = True,
+                      tagging: Tagging | None = None) -> StreamingQuery:
     """Classify requests per micro-batch; all state lives in the store's run log and verdicts.
 
     Each micro-batch replays the gate against the stored history plus the log rows of
@@ -87,7 +89,7 @@ def classify_requests(requests: DataFrame, store: BatchStore, contacts: DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        run_batch(store, batch_id, batch, contacts, lexicon, now, model)
+        run_batch(store, batch_id, batch, contacts, lexicon, now, model, tagging)
         batch.unpersist()
 
     return _run(requests.writeStream.foreachBatch(handle), checkpoint, available_now)

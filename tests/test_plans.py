@@ -30,3 +30,8 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<id:bigint,count:int,phone_number:bigint>" in plan
     plan = _plan(jobs.route_models(spark, f"{data_dir}/sf0.01"))
     assert "ReadSchema: struct<sample_id:bigint,lang:string>" in plan
+
+
+def test_tie_reports_read_the_contacts_once(spark, data_dir):
+    for job in (jobs.tie_verdicts, jobs.verdict_class_report, jobs.classify_all_numbers):
+        assert _plan(job(spark, f"{data_dir}/sf0.01")).count("contact_entries.parquet") == 1

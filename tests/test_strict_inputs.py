@@ -1,12 +1,15 @@
 """Bad messages, replayed batches, changed files and many languages. All inputs are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from dialsense import jobs
 from dialsense.operators import language
 from dialsense.operators.sinks import BatchStore
-from dialsense.schemas import COMPANY_FLAGS, NEW_RUN_LOG
+from dialsense.schemas import COMPANY_FLAGS, CONTACTS, NEW_RUN_LOG
 from dialsense.sources.files import folder_stamp
 from dialsense.sources.requests import decode_requests
+from dialsense.sources.tables import SchemaMismatch
 
 
 @pytest.mark.parametrize("body, number, reason", [
@@ -33,6 +36,32 @@ def test_a_replay_leaves_a_committed_batch_alone(spark, tmp_path):
     assert store.new_runs().count() == 1
 
 
+def test_readers_see_committed_batches_only(spark, tmp_path):
+    empty_log = spark.createDataFrame([], "phone_number long, id long, count int")
+    flags = spark.createDataFrame([], COMPANY_FLAGS)
+    store = BatchStore(spark, str(tmp_path / "store"), empty_log, flags)
+    runs = spark.createDataFrame([(79001000017, 2, 1), (79001000017, 2, 2), (78005550123, 1, 1)], NEW_RUN_LOG)
+    store.write_batch(0, runs, flags)
+    # A batch that stopped after its log rows and before its marker.
+    runs.withColumn("shard", F.lit("79001")).write.parquet(f"{store.path}/runs/batch_id=1")
+    assert sorted(map(tuple, store.batches().collect())) == [(0, 3, 0, True), (1, 3, 0, False)]
+    assert store.new_runs().count() == 3
+    assert sorted(map(tuple, store.run_counts().collect())) == [(78005550123, 1), (79001000017, 2)]
+    assert sorted(map(tuple, store.run_counts(["79001"]).collect())) == [(79001000017, 2)]
+
+
+def test_every_file_must_have_every_column(spark, tmp_path):
+    whole = spark.createDataFrame([(79001000017, "A", "B", "h", None, None)], CONTACTS)
+    whole.write.parquet(str(tmp_path / "good" / "contact_entries.parquet"))
+    found = jobs.contacts_schema_check(spark, str(tmp_path / "good"))  # a column without values is no fault
+    assert {r["problem"]: r["n_rows"] for r in found.collect()}["good"] == 1
+    path = str(tmp_path / "bad" / "contact_entries.parquet")
+    whole.write.parquet(path)
+    whole.drop("profile_id").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="profile_id"):
+        jobs.contacts_schema_check(spark, str(tmp_path / "bad"))
+
+
 def test_a_stamp_changes_with_the_files_behind_a_uri(spark, tmp_path):
     path = f"file://{tmp_path}/t.parquet"
     spark.range(5).write.parquet(path)
