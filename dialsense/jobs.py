@@ -25,6 +25,7 @@ from dialsense.operators import sinks as S
 from dialsense.operators import tagging as TG
 from dialsense.plans import batch as B
 from dialsense.plans import classify as P
+from dialsense.plans import reports as RP
 from dialsense.schemas import CONTACTS, FLAG_TYPES
 from dialsense.session import new_run_dir, table_path
 from dialsense.sources import requests as R
@@ -37,6 +38,9 @@ LOOKUP_NUMBER = 78005550123
 TEXT_HEAVY = ("documents", "lang_samples", "number_requests")
 NOW = dt.datetime(2025, 3, 10, 0, 0, 0)
 DEFAULT_MODEL = TG.DEFAULT_MODEL
+# Models whose verdicts are compared, by the column that shows them.
+COMPARED_MODELS = {"mult_status": "ner_ontonotes_bert_mult", "ontonotes_status": "ner_ontonotes_bert",
+                   "collection3_status": "ner_collection3_bert", "rus_status": "ner_rus_bert"}
 # Column order of the verdict-source matrix.
 MATRIX_TYPES = ("contacts",) + tuple(t for t in FLAG_TYPES if t != "contacts")
 
@@ -717,6 +721,23 @@ def classify_request_batch(spark, root):
     return store.verdicts()
 
 
+def classify_requests_by_language(spark, root):
+    """All requests as one batch whose names are tagged by the loaded model of their detected language."""
+    store = _store(spark, root, "request-batch-by-language")
+    lexicon = TG.save_lexicon(_t(spark, root, "tag_lexicon"))
+    tagging = P.model_tagging(TG.lexicon_loader(lexicon), lexicon, routes=_t(spark, root, "model_routes"),
+                              profiles=_saved_profiles(spark, root))
+    B.run_batch(store, 0, _t(spark, root, "number_requests"), _all_shards(spark, root), None, NOW, tagging=tagging)
+    return store.verdicts()
+
+
+def reclassify_drifted_numbers(spark, root):
+    """The verdict table after numbers whose names changed a lot since their last run were classified again."""
+    store = _store(spark, root, "drifted-numbers")
+    B.reclassify_drifted(store, 0, _t(spark, root, "contact_entries"), _t(spark, root, "tag_lexicon"), NOW)
+    return store.verdicts()
+
+
 def commit_batch_outputs(spark, root):
     """All requests as one committed batch; per batch of the store, its log rows, verdicts and whether readers see them."""
     store = _store(spark, root, "batch-commits")
@@ -773,8 +794,25 @@ def tagger_agreement(spark, root):
             .withColumn("agreement", F.col("n_same_status") / F.col("n_numbers")))
 
 
+def compare_taggers(spark, root):
+    """Each number's company status under each of four models, to see where the choice matters."""
+    lexicon = TG.save_lexicon(_t(spark, root, "tag_lexicon"))
+    return RP.compare_taggers(_t(spark, root, "contact_entries"), COMPARED_MODELS, TG.lexicon_loader(lexicon), lexicon)
+
+
 # ---------------------------------------------------------------- audits
 
+def company_directory(spark, root):
+    """The organisation name behind each company number."""
+    labelled = P.attach_labels(_variants(spark, root), _t(spark, root, "tag_lexicon"), DEFAULT_MODEL)
+    return RP.company_directory(labelled)
+
+
+def source_agreement(spark, root):
+    """Agreement of names with each other verdict source, by the weight that makes a company."""
+    return RP.source_agreement(_verdicts(spark, root), _t(spark, root, "company_flags"), MATRIX_TYPES[1:])
+
+
 def verdict_history(spark, root):
     """Each number's committed verdicts in commit order, and how often a company stopped being one."""
     committed = _t(spark, root, "batch_verdicts").distinct().join(_t(spark, root, "batch_commits"), "batch_id")

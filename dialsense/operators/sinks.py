@@ -107,10 +107,13 @@ class BatchStore:
         return self._committed("runs", _RUNS_SCHEMA, before)
 
     def run_history(self, before: int | None = None) -> DataFrame:
-        """Stored history plus committed new runs, as (phone_number, id, count)."""
+        """Stored history plus committed new runs, as (phone_number, id, count).
+
+        New runs have ids above all stored ones, rising with their batch.
+        """
         base = self.base_log.select("phone_number", "id", "count")
         added = self.new_runs(before).select(
-            "phone_number", F.lit(None).cast("long").alias("id"), "count")
+            "phone_number", (F.col("batch_id") + F.lit(1 << 62)).alias("id"), "count")
         return base.unionByName(added)
 
     def _base_counts_path(self) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialsense.operators.contacts import current_contacts, name_variants, variant_counts
-from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate
+from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate, run_counts, variant_drift
 from dialsense.operators.sinks import CONTACTS_TYPE, BatchStore
 from dialsense.operators.tagging import DEFAULT_MODEL
 from dialsense.plans.classify import Tagging, label_variants, verdicts
@@ -81,6 +81,13 @@ def plan_batch(requests: DataFrame, contacts: DataFrame, runs_for: Callable[[lis
     }
 
 
+def _changes(verdict: DataFrame, now: dt.datetime) -> DataFrame:
+    """Verdicts as rows of the verdict table."""
+    return verdict.select(
+        F.col("number").alias("phone_number"), F.lit(CONTACTS_TYPE).alias("type"),
+        F.col("status").cast("int").alias("status"), F.lit(now).cast("timestamp_ntz").alias("updated_at"))
+
+
 def run_batch(store: BatchStore, batch_id: int, requests: DataFrame, contacts: DataFrame, lexicon: DataFrame | None,
               now: dt.datetime, model: str = DEFAULT_MODEL, tagging: Tagging | None = None) -> None:
     """Plan a batch against the history of earlier committed batches, write it, commit it.
@@ -91,11 +98,25 @@ def run_batch(store: BatchStore, batch_id: int, requests: DataFrame, contacts: D
     """
     requests = requests.select("request_id", "body", "received_at")
     out = plan_batch(requests, contacts, lambda shards: store.run_counts(shards, before=batch_id), lexicon, model, tagging)
-    stamp = F.lit(now).cast("timestamp_ntz")
-    changes = out["verdicts"].select(
-        F.col("number").alias("phone_number"), F.lit(CONTACTS_TYPE).alias("type"),
-        F.col("status").cast("int").alias("status"), stamp.alias("updated_at"))
-    store.write_batch(batch_id, out["runs"], changes, out["rejected"], out["skipped"])
+    store.write_batch(batch_id, out["runs"], _changes(out["verdicts"], now), out["rejected"], out["skipped"])
     for name in ("replay", "variants", "decoded"):
         out[name].unpersist()
 
+
+def reclassify_drifted(store: BatchStore, batch_id: int, contacts: DataFrame, lexicon: DataFrame | None,
+                       now: dt.datetime, model: str = DEFAULT_MODEL, tagging: Tagging | None = None) -> None:
+    """Classify every number whose names changed by more than 15% since its last run, as one batch.
+
+    The gate plays no part, as it may stay shut for such numbers. Each gets one run-log row with its
+    present variant count, so a second run finds nothing to do.
+    """
+    variants = name_variants(current_contacts(contacts)).persist()
+    drift = variant_drift(variant_counts(variants), run_counts(store.run_history(before=batch_id)))
+    moved = drift.where("moved").select("number", "n_variants").persist()
+    due = variants.join(moved, "number", "left_semi").repartition("number", "name_hash")
+    verdict = verdicts(label_variants(due, lexicon, model, tagging))
+    runs = moved.select(F.col("number").alias("phone_number"), F.col("n_variants").cast("int").alias("count"),
+                        F.lit(1).cast("long").alias("run_seq"))
+    store.write_batch(batch_id, runs, _changes(verdict, now))
+    moved.unpersist()
+    variants.unpersist()
