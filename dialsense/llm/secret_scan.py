@@ -9,9 +9,11 @@ algorithm. Only words with a digit and a token of eight characters can hold a se
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,8 +25,8 @@ from dialsense.llm.common import carried, read_documents, stored
 
 #: Texts to learn from at most, about; passes over them; learning rate and L2 penalty.
 MOST_TEXTS, EPOCHS, RATE, L2 = 50_000, 6, 0.3, 1e-4
-#: Words of a sample that one training task holds.
-MOST_WORDS = 20_000
+#: Words of a sample that are learned from, and tokens of such a word at most.
+MOST_WORDS, MOST_TOKENS = 20_000, 200
 KINDS = ("assign", "access", "hex", "model")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -49,6 +51,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
     return sorted(found)
 
 
+def _overlaps(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether (start, end) overlaps any of ``spans``, whose number hardly matters to its time."""
+    spans = sorted(spans)
+    starts, reach = [s for s, _ in spans], list(accumulate((end for _, end in spans), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+    return test
+
+
 def _shape(token: str) -> str:
     """Letters and digits by their class, runs as one."""
     return re.sub(r"(.)\1+", r"\1", re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", token))))[:8]
@@ -155,9 +168,11 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features, tags = [], []
         for text in batch.column("text").to_pylist():
-            known = [(secret, end) for _, _, end, secret in pattern_spans(text or "")]
+            is_known = _overlaps([(secret, end) for _, _, end, secret in pattern_spans(text or "")])
             for word in candidate_words(text or ""):
-                inside = [any(a < end and b > start for start, end in known) for a, b in word.spans]
+                if len(word.spans) > MOST_TOKENS:
+                    continue
+                inside = [is_known(a, b) for a, b in word.spans]
                 features.append(word.features)
                 tags.append([_OUT if not now else _IN if i and inside[i - 1] else _BEGIN for i, now in enumerate(inside)])
         yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.list_(pa.string()))), pa.array(tags, pa.list_(pa.int32()))], ["features", "tags"])
@@ -166,7 +181,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(docs: DataFrame, most_texts: int = MOST_TEXTS) -> Model:
     """A model from a sample of about ``most_texts`` texts, chosen by hash, and of ``MOST_WORDS`` of their words."""
     share = min(1.0, most_texts / max(docs.count(), 1))
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(10**12)) < int(share * 10**12))
     words = stored(sample.mapInArrow(_examples, "features array<array<string>>, tags array<int>"), "secret-words")
     rows = words.distinct().orderBy(F.xxhash64("features"), "tags").limit(MOST_WORDS).collect()
     return fit([(r["features"], r["tags"]) for r in rows])
@@ -183,7 +198,8 @@ def find_spans(text: str, model: Model) -> list[tuple[int, int, int]]:
                 added.append((start, 3, end))
             elif tags[i] == _IN:
                 added[-1] = (added[-1][0], 3, end)
-    return sorted(found + [a for a in added if not any(a[0] < end and a[2] > start for start, _, end in found)])
+    is_found = _overlaps([(start, end) for start, _, end in found])
+    return sorted(found + [a for a in added if not is_found(a[0], a[2])])
 
 
 def scan(docs: DataFrame, model: Model) -> DataFrame:
