@@ -3,21 +3,24 @@
 A linear-chain conditional random field tags the tokens of a word as outside, beginning or inside a secret,
 from their shape, the neighbouring tokens and words, and features of the whole text. It learns from what
 the patterns find in a sample and adds secrets that no pattern describes. Its best tags come from Viterbi's
-algorithm. Only words with a digit and a token of eight characters can hold a secret for the model.
+algorithm, which is left out only for words whose weights prove that all their tokens are outside.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
+from functools import cached_property
+from itertools import accumulate, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +30,19 @@ from dialsense.llm.common import carried, read_documents, stored
 MOST_TEXTS, EPOCHS, RATE, L2 = 50_000, 6, 0.3, 1e-4
 #: Words of a sample that are learned from, and tokens of such a word at most.
 MOST_WORDS, MOST_TOKENS = 20_000, 200
+#: Words and tokens whose bounds a worker remembers, and what rounding may change in a sum of weights at most.
+REMEMBERED, ROUNDING = 800_000, 1e-6
 KINDS = ("assign", "access", "hex", "model")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_FROM_DIGIT = re.compile(r"[0-9]\S*")
+_WORD = re.compile(r"\S+")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|.", re.DOTALL)
+#: A feature's kind and value.
+_KIND = re.compile(r"(file digits|\S+) ?(.*)", re.DOTALL)
 _OUT, _BEGIN, _IN = range(3)
+_NONE = (0.0, 0.0)
 #: A secret can't go on where none has begun.
 _ALLOWED = np.array([[0, 0, -np.inf], [0, 0, 0], [0, 0, 0]])
 
@@ -67,36 +75,41 @@ def _shape(token: str) -> str:
     return re.sub(r"(.)\1+", r"\1", re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", token))))[:8]
 
 
+def _looks(token: str) -> list[str]:
+    """The features of a token by itself."""
+    changes = len(re.findall("[0-9][A-Za-z]|[A-Za-z][0-9]", token))
+    return [f"shape {_shape(token)}", f"length {min(len(token), 48) // 4}", f"changes {min(changes, 8)}", f"hex {not token.strip('0123456789abcdef')}"]
+
+
+def _beside(tokens: list[str], i: int) -> list[str]:
+    """The features of a token's neighbours in its word."""
+    return [f"left {tokens[i - 1].lower() if i else ''}", f"right {tokens[i + 1].lower() if i + 1 < len(tokens) else ''}"]
+
+
+def _of_text(text: str) -> str:
+    """The feature of the whole text."""
+    return f"file digits {min(9, 100 * sum(map(text.count, '0123456789')) // max(len(text), 1))}"
+
+
 @dataclass
 class Word:
-    """A word that may hold a secret: where each token begins and ends, and its features."""
+    """A word: where each token begins and ends, and its features."""
 
     spans: list[tuple[int, int]]
     features: list[list[str]]
 
 
-def candidate_words(text: str) -> Iterator[Word]:
-    """The words with a digit and a token of eight characters or more."""
-    share = None
-    for match in _FROM_DIGIT.finditer(text):
-        start, end = match.span()
-        while start and not text[start - 1].isspace():
-            start -= 1
-        tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
-        if max(b - a for a, b in tokens) < 8:
-            continue
-        if share is None:  # features of the whole text
-            share = f"file digits {min(9, 100 * len(re.findall('[0-9]', text)) // len(text))}"
-        before = text[max(0, start - 60):start].split()[-2:]
-        after = text[end:end + 30].split()[:1]
-        near = [f"before{i} {w[-12:].lower()}" for i, w in enumerate(reversed(before))] + [f"after {w[:12].lower()}" for w in after] + [share]
-        names = [text[a:b] for a, b in tokens]
-        features = []
-        for i, name in enumerate(names):
-            changes = len(re.findall("[0-9][A-Za-z]|[A-Za-z][0-9]", name))
-            features.append([f"shape {_shape(name)}", f"length {min(len(name), 48) // 4}", f"changes {min(changes, 8)}", f"hex {not name.strip('0123456789abcdef')}",
-                             f"left {names[i - 1].lower() if i else ''}", f"right {names[i + 1].lower() if i + 1 < len(names) else ''}", *near])
-        yield Word(tokens, features)
+def read_words(text: str, chosen: Collection[int]) -> Iterator[Word]:
+    """The words with the chosen numbers, counted from 0."""
+    if not chosen:
+        return
+    words, chosen, last = text.split(), set(chosen), max(chosen)
+    for k, match in enumerate(islice(_WORD.finditer(text), last + 1)):
+        if k in chosen:
+            near = [f"before{i} {w[-12:].lower()}" for i, w in enumerate(reversed(words[max(0, k - 2):k]))] + [f"after {w[:12].lower()}" for w in words[k + 1:k + 2]] + [_of_text(text)]
+            spans = [m.span() for m in _TOKEN.finditer(text, *match.span())]
+            tokens = [text[a:b] for a, b in spans]
+            yield Word(spans, [_looks(token) + _beside(tokens, i) + near for i, token in enumerate(tokens)])
 
 
 @dataclass
@@ -124,6 +137,79 @@ class Model:
             tags.append(int(origin[tags[-1]]))
         return tags[::-1]
 
+    @cached_property
+    def bounds(self) -> Bounds:
+        return Bounds(self)
+
+    def tagged(self, text: str) -> Iterator[tuple[Word, list[int]]]:
+        """The words that may hold a secret, with their best tags; all other words are outside."""
+        for word in read_words(text, self.bounds.doubtful(text)):
+            yield word, self.best_tags(word.features)
+
+
+class Bounds(dict):
+    """Upper bounds of what a model's score can gain from tags other than outside, remembered by word.
+
+    A word's row holds the most that one of its tokens gains as beginning and as inside of a secret, and
+    what the word adds to that for the next word, the one after that, and the one before it. Where no
+    token can gain, no tags score above those that are all outside.
+    """
+
+    def __init__(self, model: Model):
+        super().__init__()
+        self.gains: dict[str, dict[str, tuple[float, float]]] = defaultdict(dict)
+        for feature, w in model.weights.items():
+            kind, value = _KIND.match(feature).groups()
+            self.gains[kind][value] = float(w[_BEGIN] - w[_OUT]), float(w[_IN] - w[_OUT])
+        steps = (model.steps - model.steps[_OUT, _OUT]).tolist()
+        self.alone = steps[_OUT][_BEGIN]
+        self.begin = max(s[_BEGIN] for s in steps) + max(steps[_BEGIN][_OUT], 0.0)
+        self.inside = max(steps[_BEGIN][_IN], steps[_IN][_IN]) + max(steps[_IN][_OUT], 0.0)
+        self.tokens: dict[str, tuple[float, float]] = {}
+        self.table = np.empty((1 << 12, 8))
+
+    def _gain(self, features: list[str]) -> tuple[float, float]:
+        found = [self.gains[kind].get(value, _NONE) for kind, value in (_KIND.match(f).groups() for f in features)]
+        return sum(g[0] for g in found), sum(g[1] for g in found)
+
+    def _most(self, word: str) -> tuple[float, float]:
+        tokens = _TOKEN.findall(word)
+        lower = ["", *[t.lower() for t in tokens], ""]
+        left, right = self.gains["left"], self.gains["right"]
+        begin = inside = -np.inf
+        for i, token in enumerate(tokens):
+            own = self.tokens.get(token)
+            if own is None:
+                own = self.tokens[token] = self._gain(_looks(token))
+            before, after = left.get(lower[i], _NONE), right.get(lower[i + 2], _NONE)
+            begin = max(begin, own[0] + before[0] + after[0])
+            if i:  # a secret can't go on at the first token
+                inside = max(inside, own[1] + before[1] + after[1])
+        return begin + (self.begin if len(tokens) > 1 else self.alone), inside + self.inside
+
+    def __missing__(self, word: str) -> int:
+        row = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.empty_like(self.table)])
+        end, start = word[-12:].lower(), word[:12].lower()
+        self.table[row] = *self._most(word), *self.gains["before0"].get(end, _NONE), *self.gains["before1"].get(end, _NONE), *self.gains["after"].get(start, _NONE)
+        self[word] = row
+        return row
+
+    def doubtful(self, text: str) -> list[int]:
+        """The numbers of the words that are not proven to be outside."""
+        if len(self) + len(self.tokens) > REMEMBERED:
+            self.clear()
+            self.tokens.clear()
+        words = text.split()
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        found = self.table[rows]
+        most = found[:, :2] + self._gain([_of_text(text)])
+        most[1:] += found[:-1, 2:4]
+        most[2:] += found[:-2, 4:6]
+        most[:-1] += found[1:, 6:]
+        return np.flatnonzero(most.max(axis=1) > -ROUNDING).tolist()
+
 
 def _sum_exp(x: np.ndarray, axis: int) -> np.ndarray:
     top = x.max(axis=axis)
@@ -163,36 +249,67 @@ def fit(words: list[tuple[list[list[str]], list[int]]]) -> Model:
     return model
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each candidate word's features, and its tags after the patterns."""
-    for batch in batches:
-        features, tags = [], []
-        for text in batch.column("text").to_pylist():
-            is_known = _overlaps([(secret, end) for _, _, end, secret in pattern_spans(text or "")])
-            for word in candidate_words(text or ""):
-                if len(word.spans) > MOST_TOKENS:
-                    continue
-                inside = [is_known(a, b) for a, b in word.spans]
-                features.append(word.features)
-                tags.append([_OUT if not now else _IN if i and inside[i - 1] else _BEGIN for i, now in enumerate(inside)])
-        yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.list_(pa.string()))), pa.array(tags, pa.list_(pa.int32()))], ["features", "tags"])
+def _known_tags(word: Word, is_known: Callable[[int, int], bool]) -> list[int]:
+    inside = [is_known(a, b) for a, b in word.spans]
+    return [_OUT if not now else _IN if i and inside[i - 1] else _BEGIN for i, now in enumerate(inside)]
+
+
+def _first_words(text: str, secrets: list[tuple[int, int]]) -> Iterator[Word]:
+    """The words that hold the secrets, and one other, chosen by hash."""
+    chosen = {len(text[:start + 1].split()) - 1 for start, _ in secrets}
+    if n := len(text.split()):
+        chosen.add(zlib.crc32(text.encode("utf-8", "replace")) % n)
+    return read_words(text, chosen)
+
+
+def _examples(shared: Broadcast | None) -> Callable:
+    """Features of words, and their tags after the patterns: first words, or all that a model tags otherwise."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, tags = [], []
+            for text in batch.column("text").to_pylist():
+                secrets = [(secret, end) for _, _, end, secret in pattern_spans(text or "")]
+                is_known = _overlaps(secrets)
+                found = shared.value.tagged(text or "") if shared else ((word, None) for word in _first_words(text or "", secrets))
+                for word, guess in found:
+                    known = _known_tags(word, is_known)
+                    if len(known) <= MOST_TOKENS and known != guess:
+                        features.append(word.features)
+                        tags.append(known)
+            yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.list_(pa.string()))), pa.array(tags, pa.list_(pa.int32()))], ["features", "tags"])
+    return find
 
 
 def learn(docs: DataFrame, most_texts: int = MOST_TEXTS) -> Model:
-    """A model from a sample of about ``most_texts`` texts, chosen by hash, and of ``MOST_WORDS`` of their words."""
+    """A model from a sample of about ``most_texts`` texts, chosen by hash.
+
+    It learns from the words with secrets and one other word of each text. Then it tags every word of the
+    sample, and learns anew with those it got wrong, as long as they become fewer. Each time adds
+    ``MOST_WORDS`` at most, half of them with secrets.
+    """
     share = min(1.0, most_texts / max(docs.count(), 1))
     sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(10**12)) < int(share * 10**12))
-    words = stored(sample.mapInArrow(_examples, "features array<array<string>>, tags array<int>"), "secret-words")
-    rows = words.distinct().orderBy(F.xxhash64("features"), "tags").limit(MOST_WORDS).collect()
-    return fit([(r["features"], r["tags"]) for r in rows])
+    examples, shared, best, wrong = [], None, None, np.inf
+    while True:
+        words = stored(sample.mapInArrow(_examples(shared), "features array<array<string>>, tags array<int>").distinct(), "secret-words")
+        n = words.count()
+        if shared:
+            if n >= wrong:
+                return best
+            best, wrong = shared.value, n
+            if not n:
+                return best
+        for has_secret in (F.array_max("tags") > _OUT, F.array_max("tags") == _OUT):
+            rows = words.where(has_secret).orderBy(F.xxhash64("features"), "tags").limit(MOST_WORDS // 2).collect()
+            examples += [(r["features"], r["tags"]) for r in rows]
+        shared = docs.sparkSession.sparkContext.broadcast(fit(examples))
 
 
 def find_spans(text: str, model: Model) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets in order; those of the model only where no pattern matches."""
     found = [s[:3] for s in pattern_spans(text)]
     added = []
-    for word in candidate_words(text):
-        tags = model.best_tags(word.features)
+    for word, tags in model.tagged(text):
         for i, (start, end) in enumerate(word.spans):
             if tags[i] == _BEGIN:
                 added.append((start, 3, end))
