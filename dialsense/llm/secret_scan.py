@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
@@ -70,6 +70,17 @@ def _overlaps(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
     return test
 
 
+def _covers(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether (start, end) lies wholly inside one of ``spans``."""
+    spans = sorted(spans)
+    starts, reach = [s for s, _ in spans], list(accumulate((end for _, end in spans), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_right(starts, start)
+        return before > 0 and reach[before - 1] >= end
+    return test
+
+
 def _shape(token: str) -> str:
     """Letters and digits by their class, runs as one."""
     return re.sub(r"(.)\1+", r"\1", re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", token))))[:8]
@@ -161,6 +172,7 @@ class Bounds(dict):
         for feature, w in model.weights.items():
             kind, value = _KIND.match(feature).groups()
             self.gains[kind][value] = float(w[_BEGIN] - w[_OUT]), float(w[_IN] - w[_OUT])
+        self.left, self.right, self.before0, self.before1, self.after = (self.gains[k] for k in ("left", "right", "before0", "before1", "after"))
         steps = (model.steps - model.steps[_OUT, _OUT]).tolist()
         self.alone = steps[_OUT][_BEGIN]
         self.begin = max(s[_BEGIN] for s in steps) + max(steps[_BEGIN][_OUT], 0.0)
@@ -175,16 +187,22 @@ class Bounds(dict):
     def _most(self, word: str) -> tuple[float, float]:
         tokens = _TOKEN.findall(word)
         lower = ["", *[t.lower() for t in tokens], ""]
-        left, right = self.gains["left"], self.gains["right"]
+        left, right = self.left, self.right
         begin = inside = -np.inf
         for i, token in enumerate(tokens):
-            own = self.tokens.get(token)
+            # Tokens of small letters look the same if they are as long and as hexadecimal.
+            look = (len(token), not token.strip("abcdef")) if token.isascii() and token.isalpha() and token.islower() else token
+            own = self.tokens.get(look)
             if own is None:
-                own = self.tokens[token] = self._gain(_looks(token))
+                own = self.tokens[look] = self._gain(_looks(token))
             before, after = left.get(lower[i], _NONE), right.get(lower[i + 2], _NONE)
-            begin = max(begin, own[0] + before[0] + after[0])
+            gain = own[0] + before[0] + after[0]
+            if gain > begin:
+                begin = gain
             if i:  # a secret can't go on at the first token
-                inside = max(inside, own[1] + before[1] + after[1])
+                gain = own[1] + before[1] + after[1]
+                if gain > inside:
+                    inside = gain
         return begin + (self.begin if len(tokens) > 1 else self.alone), inside + self.inside
 
     def __missing__(self, word: str) -> int:
@@ -192,7 +210,7 @@ class Bounds(dict):
         if row == len(self.table):
             self.table = np.concatenate([self.table, np.empty_like(self.table)])
         end, start = word[-12:].lower(), word[:12].lower()
-        self.table[row] = *self._most(word), *self.gains["before0"].get(end, _NONE), *self.gains["before1"].get(end, _NONE), *self.gains["after"].get(start, _NONE)
+        self.table[row] = self._most(word) + self.before0.get(end, _NONE) + self.before1.get(end, _NONE) + self.after.get(start, _NONE)
         self[word] = row
         return row
 
@@ -306,7 +324,7 @@ def learn(docs: DataFrame, most_texts: int = MOST_TEXTS) -> Model:
 
 
 def find_spans(text: str, model: Model) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of all secrets in order; those of the model only where no pattern matches."""
+    """(start, kind, end) of all secrets in order; those of the model only if they reach beyond what a pattern matches."""
     found = [s[:3] for s in pattern_spans(text)]
     added = []
     for word, tags in model.tagged(text):
@@ -315,7 +333,7 @@ def find_spans(text: str, model: Model) -> list[tuple[int, int, int]]:
                 added.append((start, 3, end))
             elif tags[i] == _IN:
                 added[-1] = (added[-1][0], 3, end)
-    is_found = _overlaps([(start, end) for start, _, end in found])
+    is_found = _covers([(start, end) for start, _, end in found])
     return sorted(found + [a for a in added if not is_found(a[0], a[2])])
 
 
