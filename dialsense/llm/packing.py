@@ -2,7 +2,8 @@
 
 Every partition packs its pieces by best fit, longest first, and compares its number of sequences with a
 lower bound from dual-feasible functions. Where the two are equal the packing is proven optimal and stays;
-partitions with a gap hand the pieces of their unfilled sequences to one another and pack again.
+partitions with a gap hand the pieces of their unfilled sequences to one another and pack again, until one
+partition holds them all or their sequences become no fewer.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ from dialsense.llm.common import read_documents, stored
 
 #: Words a worker remembers, and words encoded in one call.
 REMEMBERED, AT_ONCE = 600_000, 1_000
-#: Pieces that one partition packs together, and how often gaps are exchanged at most.
-PIECES_PER_PARTITION, EXCHANGES = 200_000, 3
+#: Pieces that one partition packs together.
+PIECES_PER_PARTITION = 200_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -177,15 +179,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, per_partition: int = PI
     packed each by itself.
     """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    done, left = [], pieces
-    for exchange in range(EXCHANGES + 1):
+    done, left, fewest = [], pieces, np.inf
+    for exchange in count():
         parts = -(-left.count() // per_partition) or 1
-        packed = stored(left.repartition(parts).mapInArrow(_pack(capacity, exchange), schema + ", sequence_id long, offset long, open boolean"), "packed")
-        if parts == 1 or exchange == EXCHANGES:
+        packed = stored(left.select(pieces.columns).repartition(parts).mapInArrow(_pack(capacity, exchange), schema + ", sequence_id long, offset long, open boolean"), "packed")
+        if packed.where("offset = 0").count() >= fewest:  # every sequence has one piece at 0
+            done.append(left.drop("open"))
+            break
+        if parts == 1:
             done.append(packed.drop("open"))
             break
         done.append(packed.where("NOT open").drop("open"))
-        left = packed.where("open").select(pieces.columns)
+        left = packed.where("open")
+        fewest = left.where("offset = 0").count()
     return reduce(DataFrame.unionAll, done)
 
 
