@@ -105,8 +105,8 @@ def repeat_filter(docs: DataFrame, bits: int) -> np.ndarray:
     return bitmap
 
 
-def _suspects(shared, bits: int):
-    """(key1, key2, line, places) for each line of a document that passes the filter."""
+def _suspects(shared, bits: int, names: list[str]):
+    """The named columns, line and places for each line of a document that passes the filter."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, keys, places = [], [], []
@@ -121,8 +121,8 @@ def _suspects(shared, bits: int):
             hits = np.flatnonzero(_has(shared.value, _probes(np.fromiter(map(xxhash.xxh64_intdigest, keys), np.uint64, len(keys)), bits)))
             of = pa.array([rows[i] for i in hits], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key1").take(of), batch.column("key2").take(of), pa.array([xxhash.xxh3_128_digest(keys[i]) for i in hits], pa.binary()),
-                 pa.array([places[i] for i in hits], pa.list_(pa.int32()))], ["key1", "key2", "line", "places"])
+                [*[batch.column(name).take(of) for name in names], pa.array([xxhash.xxh3_128_digest(keys[i]) for i in hits], pa.binary()),
+                 pa.array([places[i] for i in hits], pa.list_(pa.int32()))], [*names, "line", "places"])
     return probe
 
 
@@ -137,20 +137,30 @@ def _without(texts: pd.Series, places: pd.Series) -> pd.Series:
     return pd.Series([kept(t, p) for t, p in zip(texts, places)], dtype=object)
 
 
-def drop_shared_lines(docs: DataFrame, least_documents: int = 10, filter_bits: int | None = None) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, least_documents: int = 10, filter_bits: int | None = None, keep_first: bool = False) -> DataFrame:
     """(doc, kept, n_lines, n_dropped): each row of ``docs`` as a struct, and its text without the lines
     found in at least ``least_documents`` documents.
 
     Lines match if they are equal after stripping white space at both ends and lower-casing A-Z; empty
     ones never match. Each row counts as a document, repeated rows too. A null text is one empty line.
+
+    With ``keep_first`` the first occurrence of each such line stays: the one with the least ``doc_id``, null
+    being the last, and of those the earliest in its text. Rows that repeat with id and text both keep it.
     """
     spark = docs.sparkSession
     bits = filter_bits or min(MOST_BITS, max(LEAST_BITS, 1 << (docs.count() * BITS_PER_DOCUMENT).bit_length()))
     shared = spark.sparkContext.broadcast(repeat_filter(docs, bits))
     key = row_key(docs["doc_id"], docs["text"])
-    suspects = stored(docs.select(*key, "text").mapInArrow(_suspects(shared, bits), "key1 long, key2 long, line binary, places array<int>"), "suspect-lines")
-    frequent = stored(suspects.groupBy("line").count().where(F.col("count") >= least_documents).select("line"), "frequent-lines")
-    drops = (suspects.join(frequent, "line").groupBy("key1", "key2")
+    names, ids = ["key1", "key2"], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " if keep_first else ""
+    suspects = stored(docs.select(*key, *["doc_id"] * keep_first, "text").mapInArrow(
+        _suspects(shared, bits, names + ["doc_id"] * keep_first), f"key1 long, key2 long, {ids}line binary, places array<int>"), "suspect-lines")
+    first = [F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.col("places")[0].alias("place"), *names)).alias("first")] * keep_first
+    frequent = stored(suspects.groupBy("line").agg(F.count("*").alias("count"), *first).where(F.col("count") >= least_documents).drop("count"), "frequent-lines")
+    found = suspects.join(frequent, "line")
+    if keep_first:
+        is_first = (F.col("key1") == F.col("first.key1")) & (F.col("key2") == F.col("first.key2"))
+        found = found.withColumn("places", F.when(is_first, F.slice("places", 2, F.size("places"))).otherwise(F.col("places")))
+    drops = (found.groupBy("key1", "key2")
              .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places")))
     text = F.coalesce(F.col("doc.text"), F.lit(""))
     joined = carried(docs, *key).join(stored(drops, "dropped-lines"), ["key1", "key2"], "left")
