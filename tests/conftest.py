@@ -1,6 +1,5 @@
 import os
 
-import duckdb
 import pytest
 
 from dialsense.session import build_session
@@ -26,16 +25,3 @@ def spark(tmp_path_factory):
     yield session
     session.stop()
 
-
-def tables(data_dir: str, scale: str) -> str:
-    return os.path.join(data_dir, scale)
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every Parquet table of ``root`` as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(root):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{root}/{name}')")
-    return con

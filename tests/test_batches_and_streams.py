@@ -17,7 +17,7 @@ from dialsense.sources.requests import decode_requests
 from dialsense.sources.tables import read_table
 from dialsense.streaming import requests as ST
 
-from conftest import duck
+from helpers import duck
 
 NOW = jobs.NOW
 

@@ -5,8 +5,7 @@ import pytest
 from dialsense import jobs
 from dialsense.oracles import ORACLE_SQL
 
-from conftest import duck, tables
-from helpers import diff, duck_rows, rows
+from helpers import diff, duck, duck_rows, rows, tables
 
 # Job functions whose name differs from the job's.
 FUNCTION_OF = {"vote_tags": jobs.vote_text_tags}
