@@ -24,6 +24,8 @@ UNKNOWN = "und"
 #: The filter of frequent pairs: bits per pair, and the limits of its size in bits. The largest is 32 MB; beyond it
 #: more phrases pass and are counted, with the same result.
 BITS_PER_PAIR, LEAST_BITS, MOST_BITS = 32, 1 << 20, 1 << 28
+#: Bytes of text whose phrases a task counts at a time, before Spark adds the counts up.
+SLICE = 1 << 23
 #: Bits in one row of Spark's bitmap functions.
 BITMAP = 1 << 15
 
@@ -35,6 +37,17 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of up to ``SLICE`` bytes of text, or one longer text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SLICE, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 class _Words:
     """The words of a batch of texts: ``ids`` into ``names``, and for each word how many follow it in its piece."""
 
@@ -44,17 +57,21 @@ class _Words:
         data = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]]
         ends = ends - ends[0]
         kind = _KIND[data]
-        inside = np.concatenate([[False], kind == 0, [False]])
         # A word ends where its text does, even if the next text starts with a letter.
-        starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | np.isin(np.arange(len(data)), ends)))
-        lengths = np.diff(np.append(np.cumsum(kind == 0)[starts] - 1, (kind == 0).sum()))
+        joined = np.append(kind == 0, False)
+        before = np.append(False, joined[:-1])
+        before[ends] = False
+        starts = np.flatnonzero(joined & ~before)
+        after = np.append(joined[1:], False)
+        after[ends[ends > 0] - 1] = False
+        lengths = np.flatnonzero(joined & ~after) + 1 - starts
         offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])]).dictionary_encode()
         self.names, self.ids = words.dictionary, words.indices.to_numpy().astype(np.int64)
         text = np.searchsorted(ends, starts, "right") - 1
         langs = pc.fill_null(batch.column("lang").cast(pa.string()), UNKNOWN).dictionary_encode()
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[text].astype(np.int64)
-        piece = np.cumsum(kind == 2)[starts] + text
+        piece = np.searchsorted(np.flatnonzero(kind == 2), starts) + text
         last = np.searchsorted(piece, piece, "right") - 1
         self.following = last - np.arange(len(starts))
 
@@ -74,7 +91,7 @@ def _counted(words: _Words, size: int, at: np.ndarray) -> pa.RecordBatch:
 
 def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases of up to two words. The one of none counts all words."""
-    for batch in batches:
+    for batch in _slices(batches):
         words = _Words(batch)
         for size in range(3):
             yield _counted(words, size, np.flatnonzero(words.following >= size - 1))
@@ -83,7 +100,7 @@ def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _long(shared, bits: int, longest: int):
     """Phrases of three words or more in which each pair passes the filter."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             words = _Words(batch)
             hashes, langs = (np.array([xxhash.xxh64_intdigest(name, 42) for name in names.to_pylist()] or [0], np.uint64) for names in (words.names, words.langs))
             left = hashes[words.ids]

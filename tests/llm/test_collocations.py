@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from conftest_llm import SCHEMA
 
@@ -46,6 +47,14 @@ def test_phrases_match_a_plain_count(spark, least, top, parts):
     assert {tuple(r) for r in collocations.mine_phrases(docs, least, top).collect()} == mined(texts, least, top)
 
 
+def test_slices_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(collocations, "SLICE", 10)
+    texts = ["abc", None, "", "é" * 30, "abcdefghij", "k", None, "lm"]
+    slices = [s["text"].to_pylist() for s in collocations._slices(iter([pa.RecordBatch.from_pydict({"text": texts})]))]
+    assert sum(slices, []) == texts and len(slices) > 3
+    assert all(len(s) == 1 or sum(len((t or "").encode()) for t in s) <= 10 for s in slices)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, total, l, r = 9_000_000_000_001, 8_000_000_000_000_003, 9_000_000_000_007, 9_100_000_000_001
     row = spark.range(1).selectExpr(f"{a}L AS n", f"{total}L AS total", f"array({l}L) AS left", f"array({r}L) AS right", "2 AS size")
