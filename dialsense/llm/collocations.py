@@ -25,7 +25,7 @@ UNKNOWN = "und"
 #: more phrases pass and are counted, with the same result.
 BITS_PER_PAIR, LEAST_BITS, MOST_BITS = 32, 1 << 20, 1 << 28
 #: Bytes of text whose phrases a task counts at a time, before Spark adds the counts up.
-SLICE = 1 << 23
+SLICE = 1 << 21
 #: Bits in one row of Spark's bitmap functions.
 BITMAP = 1 << 15
 
