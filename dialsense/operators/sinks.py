@@ -10,6 +10,8 @@ verdicts appear together or not at all, and a replayed batch adds nothing twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dialsense.operators.contacts import shard_of
+from dialsense.operators.history import run_counts
 from dialsense.schemas import COMPANY_FLAGS, FLAG_TYPES, NEW_RUN_LOG
-from dialsense.sources.files import path_exists
+from dialsense.sources.files import child_names, make_folder, path_exists
 
 CONTACTS_TYPE = "contacts"
 FLAG_KEY = ["phone_number", "type"]
@@ -73,51 +76,74 @@ _RUNS_SCHEMA = T.StructType(NEW_RUN_LOG.fields + [T.StructField("shard", T.Strin
 _VERDICTS_SCHEMA = T.StructType(COMPANY_FLAGS.fields + [T.StructField("batch_id", T.LongType())])
 
 
+_RUN_STATE = "phone_number long, n_runs long, last_id long, last_count int, shard string"
+
+
+class StoreTaken(RuntimeError):
+    """A newer stream writes to the store, so this one must not go on."""
+
+
 class BatchStore:
     """Run-log rows, verdict changes and quarantined requests written per batch under one folder.
 
-    ``base_log`` and ``base_flags`` are the history and verdict tables the store starts from;
-    they are read, never rewritten.
+    ``base_log`` and ``base_flags`` are the history and verdict tables the store starts from; they are read,
+    never rewritten. After every ``fold_after`` batches the store folds them into new base tables and goes on in
+    a folder of its own, so a batch never goes through more than that many earlier ones. Batch ids must rise.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base_log: DataFrame, base_flags: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, base_log: DataFrame, base_flags: DataFrame, fold_after: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
         self.base_log = base_log
         self.base_flags = base_flags
-        self._prepared = False
+        self.fold_after = fold_after
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+    def _parts(self) -> list[tuple[int, str]]:
+        """(greatest batch folded into its base tables, folder) of the store's parts, oldest first."""
+        folds = [(int(name.split("-")[1]), f"{self.path}/{name}") for name in child_names(self.spark, self.path) if name.startswith("after-")]
+        return [(-1, self.path)] + sorted(fold for fold in folds if path_exists(self.spark, f"{fold[1]}/flags/_SUCCESS"))
+
+    def _part(self, before: int | None = None) -> tuple[int, str]:
+        """The newest part whose base tables hold no batch from ``before`` on."""
+        return [part for part in self._parts() if before is None or part[0] < before][-1]
+
+    def _read(self, folder: str, name: str, schema: T.StructType | str) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+            return self.spark.read.schema(schema).parquet(f"{folder}/{name}")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
+    def _read_all(self, name: str, schema: T.StructType) -> DataFrame:
+        return reduce(DataFrame.unionByName, [self._read(folder, name, schema) for _, folder in self._parts()])
+
     def commits(self) -> DataFrame:
-        return self._read("commits", COMMITS_SCHEMA).select("batch_id").distinct()
+        return self._read_all("commits", COMMITS_SCHEMA).select("batch_id").distinct()
 
-    def _committed(self, name: str, schema: T.StructType, before: int | None) -> DataFrame:
-        rows = self._read(name, schema)
+    def _since(self, folder: str, name: str, schema: T.StructType, before: int | None) -> DataFrame:
+        """Rows of a part's committed batches, at most ``fold_after`` of them."""
+        rows = self._read(folder, name, schema)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
-        return rows.join(F.broadcast(self.commits()), "batch_id", "left_semi")
+        return rows.join(F.broadcast(self._read(folder, "commits", COMMITS_SCHEMA).select("batch_id").distinct()), "batch_id", "left_semi")
 
     def new_runs(self, before: int | None = None) -> DataFrame:
-        """Run-log rows of committed batches (only those before ``before`` when given)."""
-        return self._committed("runs", _RUNS_SCHEMA, before)
+        """Run-log rows of all committed batches (only those before ``before`` when given)."""
+        return reduce(DataFrame.unionByName, [self._since(folder, "runs", _RUNS_SCHEMA, before) for _, folder in self._parts()])
 
-    def run_history(self, before: int | None = None) -> DataFrame:
-        """Stored history plus committed new runs, as (phone_number, id, count).
+    @staticmethod
+    def _as_log(runs: DataFrame) -> DataFrame:
+        """New runs as log rows: their ids lie above all stored ones and rise with their batch."""
+        return runs.select("phone_number", (F.col("batch_id") + F.lit(1 << 62)).alias("id"), "count")
 
-        New runs have ids above all stored ones, rising with their batch.
-        """
-        base = self.base_log.select("phone_number", "id", "count")
-        added = self.new_runs(before).select(
-            "phone_number", (F.col("batch_id") + F.lit(1 << 62)).alias("id"), "count")
-        return base.unionByName(added)
+    def run_history(self, before: int | None = None) -> DataFrame:
+        """Stored history plus committed new runs, as (phone_number, id, count)."""
+        return self.base_log.select("phone_number", "id", "count").unionByName(self._as_log(self.new_runs(before)))
 
-    def _base_counts_path(self) -> str:
-        return f"{self.path}/base_run_counts"
+    def _write_run_state(self, state: DataFrame, folder: str) -> None:
+        # Range-partitioned on the shard so each task writes a few adjacent shards, not all.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (state.withColumn("shard", shard_of(F.col("phone_number"))).repartitionByRange(n, "shard", "phone_number")
+         .write.mode("overwrite").partitionBy("shard").parquet(f"{folder}/run_state"))
 
     def prepare(self) -> "BatchStore":
         """Write the stored history's run count per number once, partitioned by shard.
@@ -125,62 +151,50 @@ class BatchStore:
         Batches then read only the counts of the shards they name instead of scanning the
         whole history every time. Rewriting gives the same table, so this is safe to repeat.
         """
-        counts = (self.base_log.where(F.col("phone_number").isNotNull()).groupBy("phone_number")
-                  .agg(F.count(F.lit(1)).alias("n_runs"))
-                  .withColumn("shard", shard_of(F.col("phone_number"))))
-        # Range-partitioned on the shard so each task writes a few adjacent shards, not all.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        counts.repartitionByRange(n, "shard", "phone_number").write.mode("overwrite").partitionBy("shard") \
-            .parquet(self._base_counts_path())
-        self._prepared = True
+        self._write_run_state(run_counts(self.base_log), self.path)
         return self
 
-    def run_counts(self, shards: list[str] | None = None, before: int | None = None) -> DataFrame:
-        """(phone_number, n_runs): stored history plus committed new runs, for ``shards`` when given.
+    def run_state(self, shards: list[str] | None = None, before: int | None = None) -> DataFrame:
+        """(phone_number, n_runs, last_id, last_count): runs so far and the newest one, for ``shards`` when given.
 
         New runs lie sorted by shard, so of earlier batches only the row groups with these shards are read.
         """
-        if self._prepared:
-            base = self.spark.read.schema("phone_number long, n_runs long, shard string").parquet(
-                self._base_counts_path())
-            if shards is not None:
-                base = base.where(F.col("shard").isin(shards))
-            base = base.select("phone_number", "n_runs")
-        else:
-            base = (self.base_log.where(F.col("phone_number").isNotNull()).groupBy("phone_number")
-                    .agg(F.count(F.lit(1)).alias("n_runs")))
-        new = self.new_runs(before)
+        _, folder = self._part(before)
+        new = self._since(folder, "runs", _RUNS_SCHEMA, before)
+        stored = path_exists(self.spark, f"{folder}/run_state/_SUCCESS")
+        base = self._read(folder, "run_state", _RUN_STATE) if stored else run_counts(self.base_log)
         if shards is not None:
+            base = base.where((F.col("shard") if stored else shard_of(F.col("phone_number"))).isin(shards))
             new = new.where(F.col("shard").isin(shards))
-        added = new.groupBy("phone_number").agg(F.count(F.lit(1)).alias("n_runs"))
-        return base.unionByName(added).groupBy("phone_number").agg(F.sum("n_runs").alias("n_runs"))
+        both = base.select("phone_number", "n_runs", "last_id", "last_count").unionByName(run_counts(self._as_log(new)))
+        last = F.max(F.struct("last_id", "last_count")).alias("last")
+        return both.groupBy("phone_number").agg(F.sum("n_runs").alias("n_runs"), last).select("phone_number", "n_runs", "last.*")
+
+    def run_counts(self, shards: list[str] | None = None, before: int | None = None) -> DataFrame:
+        """(phone_number, n_runs) of ``run_state``."""
+        return self.run_state(shards, before).select("phone_number", "n_runs")
 
     def verdicts(self, before: int | None = None) -> DataFrame:
         """The verdict table: base rows with each key replaced by its latest committed change."""
-        changes = self._committed("verdicts", _VERDICTS_SCHEMA, before)
-        latest = changes.groupBy(*FLAG_KEY).agg(F.max_by(F.struct(*FLAG_COLUMNS), "batch_id").alias("_r"))
+        folded, folder = self._part(before)
+        base = self.base_flags if folded < 0 else self._read(folder, "flags", COMPANY_FLAGS)
+        latest = self._since(folder, "verdicts", _VERDICTS_SCHEMA, before).groupBy(*FLAG_KEY).agg(F.max_by(F.struct(*FLAG_COLUMNS), "batch_id").alias("_r"))
         latest = latest.select("_r.*")
-        kept = self.base_flags.select(*FLAG_COLUMNS).join(latest.select(*FLAG_KEY), FLAG_KEY, "left_anti")
-        return kept.unionByName(latest)
+        return base.select(*FLAG_COLUMNS).join(latest.select(*FLAG_KEY), FLAG_KEY, "left_anti").unionByName(latest)
 
     def batches(self) -> DataFrame:
         """(batch_id, n_log_rows, n_verdicts, committed) of every batch with rows or a marker.
 
         Readers see the rows of committed batches only; the others stopped before their marker.
         """
-        wrote = (self._read("runs", _RUNS_SCHEMA).select("batch_id", F.lit(1).alias("log"), F.lit(0).alias("verdict"), F.lit(False).alias("done"))
-                 .unionAll(self._read("verdicts", _VERDICTS_SCHEMA).select("batch_id", F.lit(0), F.lit(1), F.lit(False)))
+        wrote = (self._read_all("runs", _RUNS_SCHEMA).select("batch_id", F.lit(1).alias("log"), F.lit(0).alias("verdict"), F.lit(False).alias("done"))
+                 .unionAll(self._read_all("verdicts", _VERDICTS_SCHEMA).select("batch_id", F.lit(0), F.lit(1), F.lit(False)))
                  .unionAll(self.commits().select("batch_id", F.lit(0), F.lit(0), F.lit(True))))
         return wrote.groupBy("batch_id").agg(F.sum("log").alias("n_log_rows"), F.sum("verdict").alias("n_verdicts"), F.max("done").alias("committed"))
 
-    def rejected(self) -> DataFrame:
-        return self._read_any("rejected")
-
-    def skipped(self) -> DataFrame:
-        return self._read_any("skipped")
-
-    def _read_any(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}")
+    def _is_committed(self, batch_id: int) -> bool:
+        _, folder = self._part(batch_id)
+        return path_exists(self.spark, f"{folder}/commits/batch_id={batch_id}/_SUCCESS")
 
     def write_batch(self, batch_id: int, runs: DataFrame, verdicts: DataFrame,
                     rejected: DataFrame | None = None, skipped: DataFrame | None = None) -> None:
@@ -190,16 +204,53 @@ class BatchStore:
         earlier attempt; nothing is visible to readers until the marker is written. A batch
         that has its marker is left as it is: a replay must not touch what readers see.
         """
-        part = f"batch_id={batch_id}"
-        if path_exists(self.spark, f"{self.path}/commits/{part}/_SUCCESS"):
+        if self._is_committed(batch_id):
             return
+        folded, folder = self._part()
+        if batch_id <= folded:
+            raise ValueError(f"batch {batch_id} comes too late: the store has folded batches up to {folded}")
+        part = f"batch_id={batch_id}"
         log = runs.select(*NEW_RUN_LOG.fieldNames(), shard_of(F.col("phone_number")).alias("shard"))
-        log.sortWithinPartitions("shard").write.mode("overwrite").parquet(f"{self.path}/runs/{part}")
-        verdicts.select(*FLAG_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/verdicts/{part}")
+        log.sortWithinPartitions("shard").write.mode("overwrite").parquet(f"{folder}/runs/{part}")
+        verdicts.select(*FLAG_COLUMNS).write.mode("overwrite").parquet(f"{folder}/verdicts/{part}")
         if rejected is not None:
-            rejected.write.mode("overwrite").parquet(f"{self.path}/rejected/{part}")
+            rejected.write.mode("overwrite").parquet(f"{folder}/rejected/{part}")
         if skipped is not None:
-            skipped.write.mode("overwrite").parquet(f"{self.path}/skipped/{part}")
+            skipped.write.mode("overwrite").parquet(f"{folder}/skipped/{part}")
         marker = self.spark.createDataFrame(
             [(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "batch_id long, committed_at timestamp")
-        marker.select("committed_at").write.mode("overwrite").parquet(f"{self.path}/commits/{part}")
+        marker.select("committed_at").write.mode("overwrite").parquet(f"{folder}/commits/{part}")
+        if len(self._batch_ids(folder, "commits")) >= self.fold_after:
+            self.fold()
+
+    def _batch_ids(self, folder: str, name: str) -> list[int]:
+        return [int(child.split("=")[1]) for child in child_names(self.spark, f"{folder}/{name}") if child.startswith("batch_id=")]
+
+    def fold(self) -> None:
+        """Fold all committed batches into new base tables, from which the next batches start.
+
+        The verdict table is written last and only counts once complete, so readers see the old tables or the
+        new ones. Nothing is deleted; the log rows of folded batches stay where they are.
+        """
+        folded = max(self._batch_ids(self._part()[1], "commits"), default=None)
+        if folded is None:
+            return
+        target = f"{self.path}/after-{folded}-{uuid.uuid4().hex[:8]}"
+        self._write_run_state(self.run_state(), target)
+        self.verdicts().write.parquet(f"{target}/flags")
+
+    def first_batch(self, stream: str) -> int:
+        """The batch id that the first batch of ``stream`` has in this store.
+
+        A stream's own batch numbers start at 0 again with every new checkpoint, so each stream gets ids above all
+        earlier ones when it first comes here. From then on the stream before it is refused: it raises ``StoreTaken``.
+        """
+        known = sorted((int(first), name) for first, name in (child.split("-", 1) for child in child_names(self.spark, f"{self.path}/streams")))
+        if known and known[-1][1] == stream:
+            return known[-1][0]
+        if stream in [name for _, name in known]:
+            raise StoreTaken(f"stream {known[-1][1]} has taken over the store at {self.path}")
+        folded, folder = self._part()
+        first = 1 + max([folded, *[first for first, _ in known], *self._batch_ids(folder, "runs"), *self._batch_ids(folder, "commits")])
+        make_folder(self.spark, f"{self.path}/streams/{first}-{stream}")
+        return first

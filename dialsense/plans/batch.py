@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialsense.operators.contacts import current_contacts, name_variants, variant_counts
-from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate, run_counts, variant_drift
+from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate, variant_drift
 from dialsense.operators.sinks import CONTACTS_TYPE, BatchStore
 from dialsense.operators.tagging import DEFAULT_MODEL
 from dialsense.plans.classify import Tagging, label_variants, verdicts
@@ -111,7 +111,7 @@ def reclassify_drifted(store: BatchStore, batch_id: int, contacts: DataFrame, le
     present variant count, so a second run finds nothing to do.
     """
     variants = name_variants(current_contacts(contacts)).persist()
-    drift = variant_drift(variant_counts(variants), run_counts(store.run_history(before=batch_id)))
+    drift = variant_drift(variant_counts(variants), store.run_state(before=batch_id))
     moved = drift.where("moved").select("number", "n_variants").persist()
     due = variants.join(moved, "number", "left_semi").repartition("number", "name_hash")
     verdict = verdicts(label_variants(due, lexicon, model, tagging))

@@ -21,6 +21,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders right under ``path``; none if it doesn't exist."""
+    fs, jpath = _status(spark, path)
+    return [child.getPath().getName() for child in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _status(spark, path)
+    fs.mkdirs(jpath)
+
+
 def folder_stamp(spark: SparkSession, path: str) -> str:
     """Number, total size and newest time of the files at ``path``, on any file system Spark reads."""
     fs, target = _status(spark, path)

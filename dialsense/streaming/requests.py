@@ -9,6 +9,7 @@ stopped at any point resumes without losing or repeating requests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,11 @@ def read_hourly(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("window_start", "r.n_accepted", "r.n_rejected")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of a checkpoint when it first started; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
+
+
 def classify_requests(requests: DataFrame, store: BatchStore, contacts: DataFrame, lexicon: DataFrame | None,
                       checkpoint: str, model: str = DEFAULT_MODEL, available_now: bool = True,
                       tagging: Tagging | None = None) -> StreamingQuery:
@@ -84,12 +90,13 @@ def classify_requests(requests: DataFrame, store: BatchStore, contacts: DataFram
 
     Each micro-batch replays the gate against the stored history plus the log rows of
     earlier committed micro-batches, and writes its own outputs under its batch id.
-    ``updated_at`` is the micro-batch's processing time.
+    ``updated_at`` is the micro-batch's processing time. A new checkpoint may go on with an old
+    store: its batches come after all that the store has, and the stream before it is refused.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        run_batch(store, batch_id, batch, contacts, lexicon, now, model, tagging)
+        run_batch(store, store.first_batch(stream_id(batch.sparkSession, checkpoint)) + batch_id, batch, contacts, lexicon, now, model, tagging)
         batch.unpersist()
 
     return _run(requests.writeStream.foreachBatch(handle), checkpoint, available_now)
