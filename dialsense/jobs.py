@@ -27,7 +27,7 @@ from dialsense.plans import batch as B
 from dialsense.plans import classify as P
 from dialsense.plans import reports as RP
 from dialsense.schemas import CONTACTS, FLAG_TYPES
-from dialsense.session import new_run_dir, table_path
+from dialsense.session import new_run_dir, saved, table_path
 from dialsense.sources import requests as R
 from dialsense.sources import shards as SH
 from dialsense.sources.tables import check_every_file, check_schema, read_table, spread
@@ -66,13 +66,6 @@ def _decoded(spark, root):
     return R.decode_requests(_t(spark, root, "number_requests"))
 
 
-def _saved(spark, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written under the work folder and read back, for results that are used more than once."""
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _shard_store(spark, root) -> str:
     return SH.shard_store(spark, table_path(root, "contact_entries"), _t(spark, root, "contact_entries"))
 
@@ -295,7 +288,7 @@ def lexicon_coverage(spark, root):
     texts = distinct_name_texts(spark, root)
     weights = (texts.select(F.explode(split_spaces(F.col("text"))).alias("token"), "n_rows")
                .groupBy("token").agg(F.sum("n_rows").alias("w")))
-    weights = _saved(spark, weights, "token-weights")
+    weights = saved(weights, "token-weights")
     total = weights.agg(F.sum("w")).first()[0] or 0
     lexicon = TG.model_lexicon(_t(spark, root, "tag_lexicon"), None)
     known = lexicon.join(weights, "token").groupBy("model").agg(F.sum("w").alias("n_known"))
@@ -449,7 +442,7 @@ def approx_top_name_tokens(spark, root, min_share: float = 0.0075):
     texts = normalize_names(spark, root)
     weights = (texts.select(F.explode(split_spaces(F.col("text"))).alias("token"), "count")
                .groupBy("token").agg(F.sum("count").alias("w")))
-    weights = _saved(spark, weights, "token-weights")
+    weights = saved(weights, "token-weights")
     total = weights.agg(F.sum("w")).first()[0] or 0
     if total == 0:
         return weights.select("token", F.lit(0.0).alias("est_share")).limit(0)
@@ -512,26 +505,26 @@ def fit_language_profiles(spark, root):
     return spark.read.parquet(out)
 
 
-def _saved_profiles(spark, root):
-    return fit_language_profiles(spark, root)
+def _detector(spark, root):
+    return L.prepare_detector(fit_language_profiles(spark, root))
 
 
 def detect_language(spark, root):
     """Detected language of every sample."""
     samples = _t(spark, root, "lang_samples")
-    return L.detect_language(samples, _saved_profiles(spark, root)).select("sample_id", "detected")
+    return L.detect_language(samples, _detector(spark, root)).select("sample_id", "detected")
 
 
 def detection_accuracy(spark, root):
     """Detection accuracy per declared language on held-out samples."""
     samples = _t(spark, root, "lang_samples")
-    profiles = _saved_profiles(spark, root)
-    fitted = profiles.select("lang").distinct()
+    detector = _detector(spark, root)
+    fitted = detector.profiles.select("lang").distinct()
     held = samples.where(L.is_held_out(F.col("sample_id")) & F.col("text").isNotNull()) \
         .withColumn("lang", L.clean_lang(F.col("lang"))) \
         .where(F.size(F.regexp_extract_all(F.col("text"), F.lit(r"[^\p{Z}\x{9}-\x{D}\x{1C}-\x{1F}\x{85}]+"), 0)) >= 3)
     held = held.join(F.broadcast(fitted), "lang", "left_semi")
-    found = L.detect_language(held, profiles)
+    found = L.detect_language(held, detector)
     return (found.groupBy("lang").agg(F.count(F.lit(1)).alias("n"),
                                       F.count_if(F.col("detected") == F.col("lang")).alias("n_correct"))
             .withColumn("accuracy", F.col("n_correct") / F.col("n")))
@@ -540,7 +533,7 @@ def detection_accuracy(spark, root):
 def classify_all_numbers_routed(spark, root):
     """Flagship with language detection and routing."""
     return P.classify_numbers_routed(_t(spark, root, "contact_entries"), _t(spark, root, "tag_lexicon"),
-                                     _t(spark, root, "model_routes"), _saved_profiles(spark, root))
+                                     _t(spark, root, "model_routes"), _detector(spark, root))
 
 
 # ---------------------------------------------------------------- corpora
@@ -726,7 +719,7 @@ def classify_requests_by_language(spark, root):
     store = _store(spark, root, "request-batch-by-language")
     lexicon = TG.save_lexicon(_t(spark, root, "tag_lexicon"))
     tagging = P.model_tagging(TG.lexicon_loader(lexicon), lexicon, routes=_t(spark, root, "model_routes"),
-                              profiles=_saved_profiles(spark, root))
+                              detector=_detector(spark, root))
     B.run_batch(store, 0, _t(spark, root, "number_requests"), _all_shards(spark, root), None, NOW, tagging=tagging)
     return store.verdicts()
 

@@ -38,6 +38,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                       F.get(F.col("_f"), 0).alias("token"), F.try_element_at(F.col("_f"), F.lit(-1)).alias("tag"))
 
 
+def _chunk_summaries(lines: DataFrame) -> DataFrame:
+    """Per chunk of a file: whether the line before it ended a sentence, and how many sentences started before it."""
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "boundary")))
+    chunks = lines.groupBy("file_name", "_chunk").agg(F.transform(in_order, lambda x: x["boundary"]).alias("b"))
+    after_boundary = F.zip_with("b", F.slice("b", F.lit(2), F.size("b")), lambda before, b: before & ~b)
+    chunks = chunks.select("file_name", "_chunk", F.get("b", F.lit(0)).alias("first"), F.element_at("b", -1).alias("last"),
+                           F.size(F.filter(after_boundary, lambda s: s)).alias("inner"))
+    by_chunk = Window.partitionBy("file_name").orderBy("_chunk")
+    chunks = chunks.withColumn("_before", F.coalesce(F.lag("last").over(by_chunk), F.lit(True)))
+    starts = F.col("inner") + (F.col("_before") & ~F.col("first")).cast("int")
+    earlier = F.sum(starts).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    return chunks.select("file_name", "_chunk", "_before", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+
+
 def number_sentences(parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Add ``sentence_no``: the count of sentence starts up to each line within its file.
 
@@ -45,23 +59,11 @@ def number_sentences(parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataF
     """
     lines = parsed.withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk_lines))
     in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-    by_chunk = Window.partitionBy("file_name").orderBy("_chunk")
-
-    last = (lines.groupBy("file_name", "_chunk")
-            .agg(F.max(F.struct("line_no", "boundary"))["boundary"].alias("_last_b"))
-            .select("file_name", "_chunk", F.lag("_last_b").over(by_chunk).alias("_prev_chunk_b")))
-    lines = lines.join(last, ["file_name", "_chunk"], "left")
-    prev_b = F.coalesce(F.lag("boundary").over(in_chunk), F.col("_prev_chunk_b"), F.lit(True))
-    lines = lines.withColumn("_start", (~F.col("boundary") & prev_b).cast("int"))
-
-    offsets = (lines.groupBy("file_name", "_chunk").agg(F.sum("_start").alias("_n"))
-               .select("file_name", "_chunk",
-                       F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
-                                  F.lit(0)).alias("_offset")))
-    lines = lines.join(offsets, ["file_name", "_chunk"], "left")
+    lines = lines.join(_chunk_summaries(lines), ["file_name", "_chunk"])
+    starts = ~F.col("boundary") & F.coalesce(F.lag("boundary").over(in_chunk), F.col("_before"))
+    lines = lines.withColumn("_start", starts.cast("int"))
     running = F.sum("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
-    return lines.withColumn("sentence_no", (F.col("_offset") + running).cast("int")) \
-        .drop("_chunk", "_prev_chunk_b", "_start", "_offset")
+    return lines.withColumn("sentence_no", (F.col("_offset") + running).cast("int")).drop("_chunk", "_before", "_start", "_offset")
 
 
 def read_conll(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,17 +16,20 @@ the gain of every fitted language, and summed per text into one column per langu
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialsense.functions.text import TOKEN_PATTERN
-from dialsense.operators.tagging import maybe_broadcast
+from dialsense.session import saved
 
 MAX_N = 3
 SMOOTHING = 0.5
 SCALE = 1_000_000
 MAX_LANGUAGES = 1000
+# The largest n-gram table that is broadcast, in bytes.
+BROADCAST_BYTES = 64 << 20
 
 
 def padded_words(text: Column) -> Column:
@@ -94,40 +97,56 @@ def gain_table(profiles: DataFrame, langs: list[str], smoothing: float = SMOOTHI
     return wide.select("ngram", F.array(*[F.coalesce(F.col(f"`{lang}`"), F.lit(0)) for lang in langs]).alias("g"))
 
 
-def detect_keys(texts: DataFrame, profiles: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+class Detector(NamedTuple):
+    """Language profiles prepared for scoring: the n-gram table is computed once, however many texts come."""
+
+    profiles: DataFrame
+    smoothing: float
+    #: Languages in code order with the score of an unseen n-gram; empty if there are too many for ``gains``.
+    languages: list[tuple[str, int]]
+    #: The saved table of ``gain_table``, with a broadcast hint if its bytes are few.
+    gains: DataFrame | None
+
+
+def prepare_detector(profiles: DataFrame, smoothing: float = SMOOTHING, broadcast_bytes: int = BROADCAST_BYTES) -> Detector:
+    """Save the n-gram table of ``profiles`` and decide by its size how texts will be joined to it."""
+    languages = language_table(profiles, smoothing)
+    if not languages:
+        return Detector(profiles, smoothing, [], None)
+    gains = saved(gain_table(profiles, [lang for lang, _ in languages], smoothing), "ngram-gains")
+    size = gains.agg(F.sum(F.octet_length("ngram") + F.lit(8 * len(languages)))).first()[0] or 0
+    return Detector(profiles, smoothing, languages, F.broadcast(gains) if size <= broadcast_bytes else gains)
+
+
+def detect_keys(texts: DataFrame, detector: Detector) -> DataFrame:
     """(key, detected) per distinct text, ``key`` being md5 of the text."""
-    table = language_table(profiles, smoothing)
-    langs = [lang for lang, _ in table]
     keyed = texts.select(F.md5(F.col("text")).alias("key"), "text").dropDuplicates(["key"])
     grams = keyed.select("key", F.explode(text_ngrams(F.col("text"))).alias("ngram"))
-    if not langs:
-        return _detect_by_rows(grams, profiles, smoothing)
-    gains = maybe_broadcast(gain_table(profiles, langs, smoothing))
-    joined = grams.join(gains, "ngram", "left")
+    if detector.gains is None:
+        return _detect_by_rows(grams, detector.profiles, detector.smoothing)
+    joined = grams.join(detector.gains, "ngram", "left")
     sums = joined.groupBy("key").agg(
         F.count(F.lit(1)).alias("t"),
-        *[F.sum(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"s{i}") for i in range(len(langs))],
-        *[F.max(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"m{i}") for i in range(len(langs))])
+        *[F.sum(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"s{i}") for i in range(len(detector.languages))],
+        *[F.max(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"m{i}") for i in range(len(detector.languages))])
     candidates = [F.when(F.col(f"m{i}") > 0,
                          F.struct((-(F.col(f"s{i}") + F.col("t") * F.lit(unseen))).alias("neg"), F.lit(lang).alias("lang")))
-                  for i, (lang, unseen) in enumerate(table)]
+                  for i, (lang, unseen) in enumerate(detector.languages)]
     best = F.array_min(F.filter(F.array(*candidates), lambda c: c.isNotNull()))
     return sums.select("key", best["lang"].alias("detected"))
 
 
-def detect_texts(texts: DataFrame, profiles: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+def detect_texts(texts: DataFrame, detector: Detector) -> DataFrame:
     """Distinct texts with their detected language (NULL without evidence)."""
     distinct = texts.select("text").distinct().withColumn("key", F.md5(F.col("text")))
-    found = detect_keys(distinct, profiles, smoothing)
-    return distinct.join(found, "key", "left").select("text", "detected")
+    return distinct.join(detect_keys(distinct, detector), "key", "left").select("text", "detected")
 
 
-def detect_language(rows: DataFrame, profiles: DataFrame, text_col: str = "text",
-                    smoothing: float = SMOOTHING) -> DataFrame:
+def detect_language(rows: DataFrame, detector: Detector, text_col: str = "text") -> DataFrame:
     """Add ``detected`` to every row; equal texts get equal answers."""
     usable = F.col(text_col).isNotNull() & (F.col(text_col) != "")
     keyed = rows.withColumn("_key", F.when(usable, F.md5(F.col(text_col))))
-    found = detect_keys(keyed.where(usable).select(F.col(text_col).alias("text")), profiles, smoothing)
+    found = detect_keys(keyed.where(usable).select(F.col(text_col).alias("text")), detector)
     return keyed.join(found.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
 
 

@@ -22,7 +22,7 @@ from dialsense.functions.tags import CLASS_IDS, CLASS_NAMES, LABELS, ORG, OTHER,
     vote_tags, winning_label
 from dialsense.functions.text import normalize_name, normalize_text
 from dialsense.operators.contacts import current_contacts, name_variants
-from dialsense.operators.language import detect_texts
+from dialsense.operators.language import Detector, detect_texts
 from dialsense.operators.tagging import DEFAULT_MODEL, Tagger, label_texts, route_models, routed_inference, vote_rows
 
 MIN_COMPANY_WEIGHT = 5
@@ -33,16 +33,16 @@ Tagging = Callable[[DataFrame], DataFrame]
 
 
 def model_tagging(loader: Callable[[str], Tagger], key: str, model: str = DEFAULT_MODEL,
-                  routes: DataFrame | None = None, profiles: DataFrame | None = None) -> Tagging:
+                  routes: DataFrame | None = None, detector: Detector | None = None) -> Tagging:
     """Tagging by loaded models (see ``routed_inference`` for ``loader`` and ``key``).
 
-    All texts go to ``model``, or, with ``routes`` and language ``profiles``, each to the model
+    All texts go to ``model``, or, with ``routes`` and a language ``detector``, each to the model
     of its detected language.
     """
     def tag(texts: DataFrame) -> DataFrame:
         routed = texts.withColumn("model", F.lit(model))
-        if routes is not None and profiles is not None:
-            langs = detect_texts(texts.where(F.col("text") != ""), profiles)
+        if routes is not None and detector is not None:
+            langs = detect_texts(texts.where(F.col("text") != ""), detector)
             routed = route_models(texts.join(langs, "text", "left").withColumnRenamed("detected", "lang"), routes)
         found = routed_inference(routed.withColumn("id", F.col("text")), loader, key)
         return found.select(F.col("id").alias("text"), "tags")
@@ -117,11 +117,11 @@ def classify_numbers(contacts: DataFrame, lexicon: DataFrame | None, model: str
     return verdicts(label_variants(variants, lexicon, model, tagging), min_weight)
 
 
-def classify_numbers_routed(contacts: DataFrame, lexicon: DataFrame, routes: DataFrame, profiles: DataFrame,
+def classify_numbers_routed(contacts: DataFrame, lexicon: DataFrame, routes: DataFrame, detector: Detector,
                             min_weight: int = MIN_COMPANY_WEIGHT) -> DataFrame:
     """Flagship with language detection: each name is tagged by its detected language's route."""
     texts = variant_texts(name_variants(current_contacts(contacts)))
-    langs = detect_texts(texts.where(F.col("text") != ""), profiles)
+    langs = detect_texts(texts.where(F.col("text") != ""), detector)
     routed = route_models(texts.join(langs, "text", "left").withColumnRenamed("detected", "lang"), routes)
     labelled = vote_rows(routed.drop("lang"), ["number", "name_hash"], lexicon, None, model_col="model")
     return verdicts(labelled, min_weight)

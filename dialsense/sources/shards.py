@@ -57,14 +57,10 @@ def shard_store(spark: SparkSession, contacts_path: str, contacts: DataFrame) ->
     return path
 
 
-def shards_of_numbers(numbers: DataFrame, limit: int = 100_000) -> list[str]:
+def shards_of_numbers(numbers: DataFrame) -> list[str]:
     """Distinct shards of a set of numbers, collected for partition pruning.
 
-    Shards are five-character prefixes, so there are at most 100,000 of them; the list is
-    bounded whatever the number of requests.
+    Shards are prefixes of up to five digits, so there are at most 99,999, however many numbers come.
     """
-    rows = numbers.select(shard_of(F.col("number")).alias("s")).where(F.col("s").isNotNull()).distinct() \
-        .limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("more shards than five-character prefixes allow")
-    return sorted(r["s"] for r in rows)
+    shards = numbers.select(shard_of(F.col("number")).alias("s")).where(F.col("s").isNotNull()).distinct()
+    return sorted(r["s"] for r in shards.collect())

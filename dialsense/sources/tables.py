@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,16 +49,28 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType, what: str
     return spark.read.schema(schema).parquet(path)
 
 
-def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+def _file_path(uri: str) -> str:
+    """The path of a file's URI as Spark's readers take it: decoded, and with no part read as a wildcard."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(uri))
+
+
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType, at_once: int = 16) -> None:
     """Raise ``SchemaMismatch`` if any file at ``path`` lacks a wanted column.
 
     Spark reads a column that a file lacks as nulls. So one scan finds the files in which some
-    column has no value at all, and only the footers of those few are looked at.
+    column has no value at all, and only the footers of those few are looked at, ``at_once`` at a
+    time; each is read by a task of its own.
     """
     counts = [F.count(name) for name in schema.fieldNames()]
     files = spark.read.schema(schema).parquet(path).groupBy(F.col("_metadata.file_path").alias("file"))
-    for row in files.agg(F.least(*counts).alias("least")).where("least = 0").toLocalIterator():
-        check_schema(spark.read.parquet(row["file"]).schema, schema, row["file"])
+    suspects = (row["file"] for row in files.agg(F.least(*counts).alias("least")).where("least = 0").toLocalIterator())
+
+    def check(uri: str) -> None:
+        check_schema(spark.read.parquet(_file_path(uri)).schema, schema, unquote(uri))
+
+    with ThreadPoolExecutor(at_once) as pool:
+        while batch := list(islice(suspects, at_once)):
+            list(pool.map(check, batch))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -37,9 +37,9 @@ def test_routed_inference_equals_declared_route_tagging(spark, root):
 def test_routing_with_one_lexicon_everywhere_equals_flagship(spark, root, flagship):
     lexicon = read_table(spark, root, "tag_lexicon").where(F.col("model") == jobs.DEFAULT_MODEL)
     same = lexicon.select(F.explode(F.array(*[F.lit(m) for m in jobs.TG.MODELS])).alias("model"), "token", "tag")
-    profiles = jobs.fit_language_profiles(spark, root)
+    detector = jobs._detector(spark, root)
     routed = classify_numbers_routed(read_table(spark, root, "contact_entries"), same,
-                                     read_table(spark, root, "model_routes"), profiles)
+                                     read_table(spark, root, "model_routes"), detector)
     assert {r.number: tuple(r) for r in routed.collect()} == flagship
 
 

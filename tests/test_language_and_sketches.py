@@ -18,7 +18,7 @@ def test_held_out_accuracy(spark, data_dir):
 
 def test_detection_is_deterministic_and_null_without_evidence(spark, data_dir):
     samples = spark.read.parquet(f"{data_dir}/sf0.01/lang_samples.parquet")
-    profiles = L.fit_profiles(samples.where(~L.is_held_out(F.col("sample_id")))).cache()
+    profiles = L.prepare_detector(L.fit_profiles(samples.where(~L.is_held_out(F.col("sample_id")))))
     first = sorted(tuple(r) for r in L.detect_language(samples, profiles).select("sample_id", "text", "detected").collect()
                    if r[1] is not None)
     again = sorted(tuple(r) for r in L.detect_language(samples.repartition(3), profiles)

@@ -9,7 +9,7 @@ from dialsense.operators.sinks import BatchStore
 from dialsense.schemas import COMPANY_FLAGS, CONTACTS, NEW_RUN_LOG
 from dialsense.sources.files import folder_stamp
 from dialsense.sources.requests import decode_requests
-from dialsense.sources.tables import SchemaMismatch
+from dialsense.sources.tables import SchemaMismatch, _file_path, check_every_file
 
 
 @pytest.mark.parametrize("body, number, reason", [
@@ -50,16 +50,23 @@ def test_readers_see_committed_batches_only(spark, tmp_path):
     assert sorted(map(tuple, store.run_counts(["79001"]).collect())) == [(79001000017, 2)]
 
 
-def test_every_file_must_have_every_column(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["plain", "with blank + 5% [ü]"])
+def test_every_file_must_have_every_column(spark, tmp_path, folder):
     whole = spark.createDataFrame([(79001000017, "A", "B", "h", None, None)], CONTACTS)
-    whole.write.parquet(str(tmp_path / "good" / "contact_entries.parquet"))
-    found = jobs.contacts_schema_check(spark, str(tmp_path / "good"))  # a column without values is no fault
-    assert {r["problem"]: r["n_rows"] for r in found.collect()}["good"] == 1
-    path = str(tmp_path / "bad" / "contact_entries.parquet")
-    whole.write.parquet(path)
-    whole.drop("profile_id").write.mode("append").parquet(path)
+    good, bad = str(tmp_path / folder / "good"), str(tmp_path / folder / "bad")
+    whole.write.parquet(good)
+    check_every_file(spark, _file_path(good), CONTACTS)  # a column without values is no fault
+    whole.write.parquet(bad)
+    whole.drop("profile_id").write.mode("append").parquet(bad)
     with pytest.raises(SchemaMismatch, match="profile_id"):
-        jobs.contacts_schema_check(spark, str(tmp_path / "bad"))
+        check_every_file(spark, _file_path(bad), CONTACTS)
+
+
+def test_contacts_in_a_folder_with_a_blank(spark, tmp_path):
+    whole = spark.createDataFrame([(79001000017, "A", "B", "h", None, None)], CONTACTS)
+    whole.write.parquet(str(tmp_path / "my tables" / "contact_entries.parquet"))
+    found = jobs.contacts_schema_check(spark, str(tmp_path / "my tables"))
+    assert {r["problem"]: r["n_rows"] for r in found.collect()}["good"] == 1
 
 
 def test_a_stamp_changes_with_the_files_behind_a_uri(spark, tmp_path):
@@ -74,7 +81,15 @@ def test_any_number_of_languages_gives_the_same_answers(spark, monkeypatch):
     samples = spark.createDataFrame([("en", "the house the"), ("de", "das haus das"), ("fr", "la maison 😀")], "lang string, text string")
     profiles = language.fit_profiles(samples)
     texts = spark.createDataFrame([("the haus",), ("maison",), ("das",), ("😁",)], "text string")
-    wide = {r["text"]: r["detected"] for r in language.detect_texts(texts, profiles).collect()}
+    wide = {r["text"]: r["detected"] for r in language.detect_texts(texts, language.prepare_detector(profiles)).collect()}
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
-    assert {r["text"]: r["detected"] for r in language.detect_texts(texts, profiles).collect()} == wide
+    assert {r["text"]: r["detected"] for r in language.detect_texts(texts, language.prepare_detector(profiles)).collect()} == wide
     assert wide["😁"] is None
+
+
+def test_large_ngram_tables_are_not_broadcast(spark):
+    profiles = language.fit_profiles(spark.createDataFrame([("en", "the house the"), ("de", "das haus das")], "lang string, text string"))
+    texts = spark.createDataFrame([("the haus",), ("das",), ("∑",)], "text string")
+    small, large = language.prepare_detector(profiles), language.prepare_detector(profiles, broadcast_bytes=10)
+    assert "ResolvedHint" in small.gains._jdf.queryExecution().analyzed().toString() and "ResolvedHint" not in large.gains._jdf.queryExecution().analyzed().toString()
+    assert sorted(language.detect_texts(texts, small).collect()) == sorted(language.detect_texts(texts, large).collect())

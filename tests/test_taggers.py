@@ -25,11 +25,11 @@ def test_loaded_models_give_the_flagship_verdicts(spark, data_dir, saved):
 
 def test_loaded_models_can_be_routed_by_language(spark, data_dir, saved):
     root = f"{data_dir}/sf0.001"
-    profiles = jobs.fit_language_profiles(spark, root)
-    tagging = P.model_tagging(lexicon_loader(saved), saved, routes=read_table(spark, root, "model_routes"), profiles=profiles)
+    detector = jobs._detector(spark, root)
+    tagging = P.model_tagging(lexicon_loader(saved), saved, routes=read_table(spark, root, "model_routes"), detector=detector)
     got = rows(P.classify_numbers(read_table(spark, root, "contact_entries"), None, tagging=tagging))
     want = rows(P.classify_numbers_routed(read_table(spark, root, "contact_entries"), read_table(spark, root, "tag_lexicon"),
-                                          read_table(spark, root, "model_routes"), profiles))
+                                          read_table(spark, root, "model_routes"), detector))
     assert got == want, diff(got, want)
 
 
