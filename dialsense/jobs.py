@@ -384,6 +384,21 @@ def backfill_company_flags(spark, root):
     return spark.read.parquet(out)
 
 
+def fold_committed_batches(spark, root):
+    """The verdict table after all committed batches, published as a new version."""
+    folded = S.fold_verdicts(_t(spark, root, "company_flags"), _t(spark, root, "batch_verdicts"), _t(spark, root, "batch_commits"))
+    return S.publish(folded, new_run_dir(spark, "verdict-table"))
+
+
+def lost_requests(spark, root):
+    """Requests that were taken from the queue and never answered; each is queued again."""
+    flags = _t(spark, root, "company_flags").where(F.col("type") == S.CONTACTS_TYPE)
+    answered = flags.select(F.col("phone_number").alias("number"), "updated_at")
+    lost = saved(H.lost_requests(R.accepted_requests(_decoded(spark, root)), _gate(spark, root), answered), "lost-requests")
+    ST.requeue(lost, new_run_dir(spark, "requeued-requests"))
+    return lost
+
+
 def validate_company_flags(spark, root):
     """Every broken rule of every verdict-table row."""
     return S.validate_flags(_t(spark, root, "company_flags"))

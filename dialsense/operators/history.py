@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialsense.functions.times import utc_time
+
 LOW, HIGH = 0.85, 1.15
 # The band as integer ratios, 17/20 and 23/20, so the test needs no division.
 LOW_NUM, HIGH_NUM, DEN = 17, 23, 20
@@ -94,3 +96,17 @@ def variant_drift(counts: DataFrame, runs: DataFrame, threshold: float = 0.15) -
     drift = (F.col("n_variants") - F.col("last_count")) / F.col("last_count")
     return joined.select("number", "n_variants", "last_count", drift.alias("drift"),
                          (F.abs(drift) > threshold).alias("moved"))
+
+
+def lost_requests(accepted: DataFrame, gate: DataFrame, answered: DataFrame) -> DataFrame:
+    """(request_id, number, received_at) of requests that an open gate let through and no verdict followed.
+
+    Redeliveries of a request are one request, received when it first came. ``answered`` (number, updated_at) holds
+    the stored verdicts, stamped in whole seconds of UTC wall time. A shut gate explains a missing verdict, and so
+    do missing contacts, which leave the number out of ``gate``.
+    """
+    asked = accepted.groupBy("request_id", "number").agg(F.min("received_at").alias("received_at"))
+    due = asked.join(gate.where("should_run").select("number"), "number", "left_semi")
+    last = answered.groupBy("number").agg(F.max("updated_at").alias("answered_at"))
+    is_answered = F.coalesce(F.col("answered_at") >= F.date_trunc("second", utc_time(F.col("received_at"))), F.lit(False))
+    return due.join(last, "number", "left").where(~is_answered).select("request_id", "number", "received_at")

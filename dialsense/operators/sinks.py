@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from dialsense.functions.times import utc_time
 from dialsense.operators.contacts import shard_of
 from dialsense.operators.history import run_counts
 from dialsense.schemas import COMPANY_FLAGS, FLAG_TYPES, NEW_RUN_LOG
@@ -44,6 +45,40 @@ def upsert_flags(flags: DataFrame, verdicts: DataFrame, now: Column | dt.datetim
     return both.groupBy(*FLAG_KEY).agg(newest).select(*FLAG_KEY, "_r.status", "_r.updated_at")
 
 
+def fold_verdicts(flags: DataFrame, verdicts: DataFrame, commits: DataFrame) -> DataFrame:
+    """The verdict table ``flags`` after all committed batches.
+
+    ``verdicts`` (batch_id, phone_number, status) of batches in ``commits`` (batch_id, committed_at) count. A number's
+    last one, by commit time and then batch id, replaces its stored contacts verdict, unless that is newer. Folding
+    batches again changes nothing, and folding them in several goes gives the same table as all at once.
+    """
+    last = F.max(F.struct("committed_at", "batch_id", "status")).alias("last")
+    new = (verdicts.join(commits.select("batch_id", "committed_at"), "batch_id").groupBy("phone_number").agg(last)
+           .select("phone_number", F.col("last.status"), utc_time(F.col("last.committed_at")).alias("updated_at"), F.lit(1).alias("is_new")))
+    is_contacts = F.col("type").eqNullSafe(CONTACTS_TYPE)
+    old = flags.where(is_contacts).select("phone_number", "status", "updated_at", F.lit(0).alias("is_new"))
+    newest = F.max(F.struct("updated_at", "is_new", "status")).alias("newest")
+    merged = old.unionByName(new).groupBy("phone_number").agg(newest)
+    return flags.where(~is_contacts).select(*FLAG_COLUMNS).unionByName(
+        merged.select("phone_number", F.lit(CONTACTS_TYPE).alias("type"), "newest.status", "newest.updated_at"))
+
+
+def publish(table: DataFrame, path: str) -> DataFrame:
+    """Write ``table`` as the newest version at ``path`` and return it as readers see it."""
+    spark = table.sparkSession
+    newest = max((int(name.split("-")[1]) for name in child_names(spark, path) if name.startswith("version-")), default=0)
+    table.write.parquet(f"{path}/version-{newest + 1}-{uuid.uuid4().hex[:8]}")
+    return published(spark, path)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version at ``path``. Each has a folder of its own, so readers never see half of one."""
+    names = [name for name in child_names(spark, path) if name.startswith("version-") and path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    if not names:
+        raise FileNotFoundError(f"no complete version at {path}")
+    return spark.read.parquet(f"{path}/{max(names, key=lambda name: (int(name.split('-')[1]), name))}")
+
+
 def validate_flags(flags: DataFrame) -> DataFrame:
     """One row per (stored row, broken rule) of the verdict table's declared rules.
 

@@ -30,3 +30,18 @@ JOIN (SELECT number, max(created_at) AS newest_at FROM contact_entries GROUP BY
   ON f.phone_number = n.number
 WHERE f.type = 'contacts' AND f.updated_at < timezone('UTC', n.newest_at)
 """
+
+FOLD_COMMITTED_BATCHES_SQL = """
+WITH last AS (
+  SELECT phone_number, status, committed_at AT TIME ZONE 'UTC' AS updated_at
+  FROM batch_verdicts JOIN batch_commits USING (batch_id)
+  QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY committed_at DESC, batch_id DESC) = 1
+)
+SELECT f.phone_number, f.type, f.status, f.updated_at
+FROM company_flags f LEFT JOIN last l ON l.phone_number = f.phone_number AND f.type = 'contacts'
+WHERE l.phone_number IS NULL OR f.updated_at > l.updated_at
+UNION ALL
+SELECT phone_number, 'contacts', status, updated_at
+FROM last l
+WHERE NOT EXISTS (SELECT 1 FROM company_flags f WHERE f.phone_number = l.phone_number AND f.type = 'contacts' AND f.updated_at > l.updated_at)
+"""

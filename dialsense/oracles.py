@@ -28,6 +28,7 @@ ORACLE_SQL = {
     "blocked_numbers_report": H.BLOCKED_NUMBERS_REPORT_SQL,
     "variant_drift_report": H.VARIANT_DRIFT_REPORT_SQL,
     "validate_company_flags": S.VALIDATE_COMPANY_FLAGS_SQL,
+    "fold_committed_batches": S.FOLD_COMMITTED_BATCHES_SQL,
     "flag_type_matrix": S.FLAG_TYPE_MATRIX_SQL,
     "stale_company_flags": S.STALE_COMPANY_FLAGS_SQL,
     "route_models": T.ROUTE_MODELS_SQL,

@@ -83,6 +83,12 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
 
 
+def requeue(lost: DataFrame, queue: str) -> None:
+    """Append a message for each of ``lost`` (request_id, number, received_at) to the files that feed the stream."""
+    body = F.to_json(F.struct("number")).alias("body")
+    lost.select("request_id", body, "received_at").write.mode("append").parquet(queue)
+
+
 def classify_requests(requests: DataFrame, store: BatchStore, contacts: DataFrame, lexicon: DataFrame | None,
                       checkpoint: str, model: str = DEFAULT_MODEL, available_now: bool = True,
                       tagging: Tagging | None = None) -> StreamingQuery:
