@@ -26,6 +26,7 @@ from dialsense.operators import tagging as TG
 from dialsense.plans import batch as B
 from dialsense.plans import classify as P
 from dialsense.plans import reports as RP
+from dialsense.plans import timeline as TL
 from dialsense.schemas import CONTACTS, FLAG_TYPES
 from dialsense.session import new_run_dir, saved, table_path
 from dialsense.sources import requests as R
@@ -816,6 +817,11 @@ def company_directory(spark, root):
     return RP.company_directory(labelled)
 
 
+def company_status_timeline(spark, root):
+    """The months in which each number became a company or stopped being one."""
+    return TL.status_timeline(_t(spark, root, "contact_entries"), _t(spark, root, "tag_lexicon"), DEFAULT_MODEL)
+
+
 def source_agreement(spark, root):
     """Agreement of names with each other verdict source, by the weight that makes a company."""
     return RP.source_agreement(_verdicts(spark, root), _t(spark, root, "company_flags"), MATRIX_TYPES[1:])
