@@ -15,15 +15,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialsense.llm.common import carried, read_documents, stored
 
 #: Bytes of an anchor, and of text that is hashed at once.
 ANCHOR, AT_ONCE = 100, 1 << 22
-#: An anchor with more different surroundings than this isn't sorted in one task; its windows are hashed.
+#: The surroundings of an anchor that one task sorts. Of more, parts are compared; to cut texts, their windows are hashed.
 CROWD = 20_000
+#: Groups over which the places of one anchor are dealt in a join.
+SPREAD = 32
+REPEATS = "anchor long, around long, left long, right long, repeat long"
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _PLACE = (1 << 28) - 1
 
@@ -161,26 +164,37 @@ def repeats_at_anchor(before: list[bytes], common: np.ndarray, least: int) -> It
             yield int(members[i]), int(left[i]), depth
 
 
-def _scan(least: int):
-    """Scan the sorted suffixes of each anchor. Rows come sorted by anchor and following text."""
+def _scan(least: int, own: bool = False):
+    """Scan the sorted suffixes of each group of an anchor. Rows come sorted by group and following text.
+
+    With ``own``, only repeats that pick this anchor by themselves are listed. Others pick another one, and are listed there
+    with all their occurrences; here the text around a repeat may have hidden some of them.
+    """
+    powers = _powers(2 * least)
+
+    def picks(repeat: bytes, at: int) -> bool:
+        return at in anchors(repeat, least, powers)[1]
+
     def compare(table: pa.Table) -> pa.RecordBatch:
-        names, before = table.column("anchor").to_numpy(), table.column("before").to_pylist()
+        names, before = table.column("group").to_numpy(), table.column("before").to_pylist()
         around = table.column("around").to_numpy()
         after = table.column("after").to_pylist()
         rows, lengths = _matrix(after, least)
         common = _common(rows, lengths)
         ends = [*(np.flatnonzero(names[1:] != names[:-1]) + 1).tolist(), len(names)]
         found = [(a + i, left, right) for a, b in zip([0, *ends], ends) if b - a > 1 for i, left, right in repeats_at_anchor(before[a:b], common[a:b - 1], least)]
+        if own:
+            found = [(i, left, right) for i, left, right in found if picks(before[i][:left][::-1] + after[i][:right], left)]
         of, left, right = (np.array([f[i] for f in found], np.int64) for i in range(3))
         passages = [xxhash.xxh3_64_intdigest(before[i][:a][::-1] + after[i][:b]) - (1 << 63) for i, a, b in found]
-        return pa.RecordBatch.from_arrays([pa.array(names[of]), pa.array(around[of]), pa.array(left), pa.array(right), pa.array(passages, pa.int64())], ["anchor", "around", "left", "right", "repeat"])
+        return pa.RecordBatch.from_arrays([pa.array(table.column("anchor").to_numpy()[of]), pa.array(around[of]), pa.array(left), pa.array(right), pa.array(passages, pa.int64())], ["anchor", "around", "left", "right", "repeat"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in batches:
-            names = batch.column("anchor").to_numpy()
+            names = batch.column("group").to_numpy()
             inner = np.flatnonzero(names != names[-1]) if len(names) else []
-            if rest and len(names) and rest[-1].column("anchor")[-1].as_py() != names[0]:
+            if rest and len(names) and rest[-1].column("group")[-1].as_py() != names[0]:
                 yield compare(pa.Table.from_batches(rest))
                 rest = []
             if len(inner):
@@ -212,47 +226,97 @@ def _in_crowds(surroundings: DataFrame, least: int) -> DataFrame:
     return windows.join(often, same, "left_semi").select("anchor", "around", "left", (F.lit(least) - F.col("left")).alias("right"), F.xxhash64("window").alias("repeat"))
 
 
-def _around_anchors(texts: DataFrame, least: int, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """Where each anchor and its surroundings are, and how far around an anchor they repeat."""
+def _join_spread(rows: DataFrame, found: DataFrame, keys: list[str], by: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``found``, which has few rows a key, though one key may have a large share of ``rows``.
+
+    The rows of a key are dealt over ``SPREAD`` groups by the columns ``by``, and ``found`` follows to those that exist.
+    """
+    dealt = rows.withColumn("_group", F.pmod(F.xxhash64(*by), F.lit(SPREAD)))
+    groups = dealt.select(*keys, "_group").distinct().join(found, keys)
+    return dealt.join(groups, [*keys, "_group"], how).drop("_group")
+
+
+def _scanned(surroundings: DataFrame, least: int, group: Column, own: bool = False) -> DataFrame:
+    return (surroundings.select(group.alias("group"), "anchor", "around", "before", "after").repartition("group").sortWithinPartitions("group", "after")
+            .mapInArrow(_scan(least, own), REPEATS))
+
+
+def _scanned_in_parts(surroundings: DataFrame, sizes: DataFrame, least: int, crowd: int) -> DataFrame:
+    """The repeats of anchors with any number of surroundings: parts of up to about ``crowd`` are scanned pair by pair.
+
+    Of what a member repeats with each part, the repeats that reach further on neither side than another one go.
+    """
+    parts = sizes.select("anchor", F.ceil(F.col("count") / crowd).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("around"), "parts").cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
+    dealt = surroundings.join(parts, "anchor").withColumn("own", own).select("anchor", "around", "before", "after", F.explode(pairs).alias("pair"))
+    longest_first = Window.partitionBy("anchor", "around").orderBy(F.desc("right"), F.desc("left")).rowsBetween(Window.unboundedPreceding, -1)
+    found = _scanned(dealt, least, F.xxhash64("anchor", "pair"), own=True).withColumn("further", F.max("left").over(longest_first))
+    return found.where("further IS NULL OR left > further").drop("further")
+
+
+def _around_anchors(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Where each anchor and its surroundings are; those found twice, as repeats; one copy of each; and how many an anchor has."""
     found = texts.select("text1", "text2", "row", "text").mapInArrow(_find_anchors(least), "anchor long, text1 long, text2 long, row long, at long")
     places = stored(found.groupBy("anchor", "text1", "text2", "at").agg(F.min("row").alias("row")), "anchors")
     repeated = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    of_text = places.join(repeated, "anchor", "left_semi").groupBy("text1", "text2", "row").agg(F.collect_list(F.struct("anchor", "at")).alias("found"))
+    of_text = _join_spread(places, repeated, ["anchor"], ["text1", "at"], "left_semi").groupBy("text1", "text2", "row").agg(F.collect_list(F.struct("anchor", "at")).alias("found"))
     around = texts.join(of_text, ["text1", "text2", "row"]).dropDuplicates(["text1", "text2", "row"]).select("text1", "text2", "text", "found")
     cut = stored(around.mapInArrow(_cut_surroundings(least), "text1 long, text2 long, anchor long, at long, around long, before binary, after binary"), "anchor-surroundings")
     # The same surroundings in two places repeat in full; one copy stands for them among the others.
     counts = cut.groupBy("anchor", "around").agg(F.count("at").alias("n"), F.max(F.length("before")).alias("left"), F.max(F.length("after")).alias("right"))
     whole = counts.where((F.col("n") > 1) & (F.col("left") + F.col("right") >= least)).select("anchor", "around", F.col("left").cast("long"), F.col("right").cast("long"), F.col("around").alias("repeat"))
     different = cut.where("before IS NOT NULL").select("anchor", "around", "before", "after").dropDuplicates(["anchor", "around"])
-    crowded = stored(counts.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
-    crowds = None
-    if not crowded.isEmpty():
-        crowds = _in_crowds(different.join(crowded, "anchor", "left_semi"), least)
-        different = different.join(crowded, "anchor", "left_anti")
-    scanned = different.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(_scan(least), "anchor long, around long, left long, right long, repeat long")
-    repeats = scanned.unionAll(whole) if crowds is None else scanned.unionAll(whole).unionAll(crowds)
-    return cut.select("text1", "text2", "anchor", "at", "around"), repeats
+    return cut.select("text1", "text2", "anchor", "at", "around"), whole, different, counts.groupBy("anchor").count()
 
 
 def _placed(places: DataFrame, repeats: DataFrame, *more: str) -> DataFrame:
-    found = places.join(repeats, ["anchor", "around"])
+    found = _join_spread(places, repeats, ["anchor", "around"], ["text1", "at"])
     return found.select("text1", "text2", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"), *more)
 
 
+def _joined_pieces(pieces: DataFrame) -> DataFrame:
+    """Put together the pieces of one repeat that were found at several anchors.
+
+    Two pieces belong together if each occurrence of one is followed by the other, overlapping it at one distance.
+    """
+    members = pieces.groupBy("repeat").agg(F.count("start").alias("size"), F.bit_xor(F.xxhash64("text1", "text2")).alias("members"))
+    sized = stored(_join_spread(pieces, members, ["repeat"], ["text1", "start"]), "repeat-pieces")
+    in_text = Window.partitionBy("text1", "text2", "size", "members").orderBy("start", "end", "repeat")
+    followed = sized.withColumn("next", F.lead(F.struct("repeat", "start")).over(in_text)).where(F.col("next.start") <= F.col("end"))
+    shift = F.col("next.start") - F.col("start")
+    links = (followed.groupBy("repeat", F.col("next.repeat").alias("following"), "size").agg(F.count(F.lit(1)).alias("n"), F.min(shift).alias("shift"), F.max(shift).alias("most"))
+             .where("n = size AND shift = most AND repeat <> following"))
+    # A piece has one link at most on either side, as all its occurrences take part.
+    led = _join_spread(sized, members.select("repeat").join(links.select(F.col("following").alias("repeat"), F.lit(True).alias("goes_on")), "repeat", "left"), ["repeat"], ["text1", "start"])
+    chain = F.count_if(F.col("goes_on").isNull()).over(in_text.rowsBetween(Window.unboundedPreceding, 0))
+    return (led.withColumn("chain", chain).groupBy("text1", "text2", "size", "members", "chain")
+            .agg(F.min_by("repeat", F.struct("start", "end", "repeat")).alias("repeat"), F.min("start").alias("start"), F.max("end").alias("end"))
+            .select("repeat", "text1", "text2", "start", "end"))
+
+
 def repeat_groups(texts: DataFrame, least: int = 400, crowd: int = CROWD) -> DataFrame:
     """(repeat, text1, text2, start, end): every occurrence of each maximal repeat, with one ``repeat`` for all of them.
 
+    A maximal repeat is a string of at least ``least`` bytes that would lose an occurrence if it reached further.
     ``texts`` has (text1, text2, row, text): two hashes of a binary text, and one of its row. A text in
-    several rows is compared once. Repeats that reach further than ``least`` bytes from an anchor appear as
-    several that overlap. An occurrence inside a longer repeat to the left is listed with the longer one.
+    several rows is compared once. An occurrence inside a longer repeat is listed with the longer one only, unless
+    it reaches further on the other side. Occurrences that overlap in one text may be listed in pieces.
     """
-    places, repeats = _around_anchors(texts, least, crowd)
-    return _placed(places, repeats, "repeat").select("repeat", "text1", "text2", "start", "end").distinct()
+    places, whole, different, sizes = _around_anchors(texts, least)
+    repeats = _scanned_in_parts(different, sizes, least, crowd).unionAll(whole)
+    return _joined_pieces(_placed(places, repeats, "repeat").select("repeat", "text1", "text2", "start", "end").distinct())
 
 
 def repeated_passages(texts: DataFrame, least: int = 400, crowd: int = CROWD) -> DataFrame:
     """(text1, text2, start, end) of passages that cover all bytes of ``repeat_groups``, one per anchor."""
-    places, repeats = _around_anchors(texts, least, crowd)
+    places, whole, different, sizes = _around_anchors(texts, least)
+    crowded = stored(sizes.where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
+    repeats = whole
+    if not crowded.isEmpty():
+        repeats = repeats.unionAll(_in_crowds(different.join(crowded, "anchor", "left_semi"), least))
+        different = different.join(crowded, "anchor", "left_anti")
+    repeats = repeats.unionAll(_scanned(different, least, F.col("anchor")))
     # All repeats of an anchor hold it, so together they are one passage.
     reach = repeats.groupBy("anchor", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     return _placed(places, stored(reach, "anchor-repeats"))
