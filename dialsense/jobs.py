@@ -21,6 +21,7 @@ from dialsense.operators import corpus as CO
 from dialsense.operators import history as H
 from dialsense.operators import language as L
 from dialsense.operators import metrics as M
+from dialsense.operators import name_tagger as NT
 from dialsense.operators import sinks as S
 from dialsense.operators import tagging as TG
 from dialsense.plans import batch as B
@@ -666,6 +667,18 @@ def evaluate_tagger_outputs(spark, root):
             .select("level", *M.SCORE_COLUMNS))
 
 
+def train_name_tagger(spark, root):
+    """Tags of the valid and test sentences by taggers trained on the corpora; taggers and scores are saved."""
+    sentences = saved(_sentences(spark, root), "sentences")
+    taggers = NT.train_taggers(sentences)
+    NT.save_taggers(sentences, taggers)
+    found = saved(NT.tag_sentences(sentences.where(F.col("split") != "train"), taggers), "tagged-sentences")
+    pairs = found.withColumnRenamed("corpus", "model")
+    scores = M.entity_f1(pairs).withColumn("level", F.lit("span")).unionByName(M.token_f1(pairs).withColumn("level", F.lit("token")))
+    scores.write.parquet(new_run_dir(spark, "tagger-scores"))
+    return found.select("corpus", "split", *CO.SENTENCE_KEY, F.col("pred").alias("tags"))
+
+
 def _saved_fitted_lexicon(spark, root):
     out = new_run_dir(spark, "fitted-lexicon")
     CO.fit_lexicon(_sentences(spark, root)).write.mode("overwrite").parquet(out)
