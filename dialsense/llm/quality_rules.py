@@ -1,13 +1,12 @@
 """Keep or reject documents by quality rules, the most profitable rule first.
 
-Rules are SQL expressions over cheap text measures. A sample tells how long each takes and how much it
-rejects; they then run in the order of rejections per second, and a document that fails one skips the rest.
-The order changes the time only, never the verdict.
+Rules are SQL expressions over cheap text measures. A sample tells how much each one has to read and what it
+rejects; they then run in the order of rejections per value read, and a document that fails one skips the rest.
+The order changes the time only, never the verdict. Counted work, unlike seconds, is the same in every run.
 """
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,19 +21,23 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` is a condition over ``text``, ``words`` (an array) and the columns of ``measures``."""
+    """``rejects`` is a condition over ``text``, ``words`` (an array) and the columns of ``measures``.
+
+    ``reads`` is its cost: the characters that it goes through in a row, or 1 if it only compares numbers.
+    """
 
     name: str
     rejects: str
+    reads: str = "1"
 
 
 #: Signs of text that isn't prose: shouting, tables and markup, word lists, runs of one word, boilerplate lines.
 RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words"),
-    Rule("repeated lines", "n_dup_lines > 0.3 * (length(text) - length(replace(text, '\\n', '')) + 1)"),
+    Rule("repeated lines", "n_dup_lines > 0.3 * (length(text) - length(replace(text, '\\n', '')) + 1)", "length(text)"),
     Rule("word length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
-    Rule("shouting", "length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > 0.5 * word_chars"),
-    Rule("few different words", "size(array_distinct(words)) < 0.25 * least(n_words, 500)"),
+    Rule("shouting", "length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > 0.5 * word_chars", "length(text)"),
+    Rule("few different words", "size(array_distinct(words)) < 0.25 * least(n_words, 500)", "word_chars"),
 )
 
 
@@ -83,16 +86,23 @@ def measures(docs: DataFrame) -> DataFrame:
 
 
 def order_rules(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
-    """The rules by rejections per second over ``measured``, a small stored sample."""
-    def seconds(*columns: Column) -> float:
-        began = time.perf_counter()
-        measured.select(*columns).write.format("noop").mode("overwrite").save()
-        return time.perf_counter() - began
+    """The rules by rejections per value read over ``measured``, a small sample.
 
-    rejected = measured.agg(*[F.count_if(F.expr(r.rejects)).alias(str(i)) for i, r in enumerate(rules)]).first()
-    idle = min(seconds(F.lit(1)) for _ in range(2))
-    profit = {r: rejected[i] / max(seconds(F.expr(r.rejects)) - idle, 0.001) for i, r in enumerate(rules)}
-    return sorted(rules, key=lambda r: -profit[r])
+    Each next rule is judged by the rows that those before it let through, as it will see no others. Equal
+    rules keep the given order, the cheaper first.
+    """
+    rejects = F.array(*[F.coalesce(F.expr(r.rejects), F.lit(False)) for r in rules])
+    reads = F.array(*[F.sum(F.expr(f"CAST({r.reads} AS LONG)")) for r in rules])
+    left = measured.groupBy(rejects.alias("rejects")).agg(F.count(F.lit(1)).alias("n"), reads.alias("reads")).collect()
+    waiting, order = list(range(len(rules))), []
+    while waiting:
+        cost = {i: sum(rows["reads"][i] for rows in left) for i in waiting}
+        gain = {i: sum(rows["n"] for rows in left if rows["rejects"][i]) for i in waiting}
+        best = max(waiting, key=lambda i: (gain[i] / max(cost[i], 1), -cost[i]))
+        waiting.remove(best)
+        order.append(rules[best])
+        left = [rows for rows in left if not rows["rejects"][best]]
+    return order
 
 
 def first_failed(rules: list[Rule]) -> Column:
@@ -108,13 +118,13 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Texts of fewer than 20 words, or with over 30% of their words in repeated windows, fail before any rule.
     """
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     share = min(1.0, SAMPLE / max(docs.count(), 1))
+    # Stored, as Spark would compute the nested measures many times over in a filter.
     sample = stored(measures(docs.sample(share, seed=1)).drop("doc"), "rule-sample")
-    measured = measures(docs)
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = measured.withColumn("base_failed", failed)
-    kept = F.when(F.col("base_failed"), False).otherwise(first_failed(order_rules(sample, rules)).isNull())
-    return judged.withColumn("kept", kept)
+    order = order_rules(sample.where(~failed), rules)
+    kept = F.when(F.col("base_failed"), False).otherwise(first_failed(order).isNull())
+    return measures(docs).withColumn("base_failed", failed).withColumn("kept", kept)
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
