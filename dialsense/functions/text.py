@@ -105,3 +105,16 @@ def normalize_name(first: Column | str, last: Column | str) -> Column:
 def split_spaces(text: Column) -> Column:
     """Tokens of an already normalised text: split on single spaces, '' gives []."""
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
+
+
+# Letters of the Russian alphabet in Latin ones: those with one letter each, and those with more.
+_ONE_LETTER = ("абвгдеёзийклмнопрстуфыэ", "abvgdeeziiklmnoprstufye")
+_MORE_LETTERS = {"ж": "zh", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ъ": "", "ь": "", "ю": "yu", "я": "ya"}
+
+
+def latin_letters(text: Column | str) -> Column:
+    """The text in small letters, Russian ones spelled in Latin letters, to compare names across scripts."""
+    latin = F.translate(F.lower(text), *_ONE_LETTER)
+    for letter, spelled in _MORE_LETTERS.items():
+        latin = F.replace(latin, F.lit(letter), F.lit(spelled))
+    return latin

@@ -26,6 +26,7 @@ from dialsense.operators import sinks as S
 from dialsense.operators import tagging as TG
 from dialsense.plans import batch as B
 from dialsense.plans import classify as P
+from dialsense.plans import companies as CP
 from dialsense.plans import reports as RP
 from dialsense.plans import timeline as TL
 from dialsense.schemas import CONTACTS, FLAG_TYPES
@@ -830,6 +831,11 @@ def company_directory(spark, root):
     return RP.company_directory(labelled)
 
 
+def link_company_numbers(spark, root):
+    """The company that each company number belongs to, over all the names it is saved under."""
+    return CP.link_companies(P.attach_labels(_variants(spark, root), _t(spark, root, "tag_lexicon"), DEFAULT_MODEL))
+
+
 def company_status_timeline(spark, root):
     """The months in which each number became a company or stopped being one."""
     return TL.status_timeline(_t(spark, root, "contact_entries"), _t(spark, root, "tag_lexicon"), DEFAULT_MODEL)
