@@ -1,6 +1,7 @@
 """Status changes over time, against judging each month's entries on their own. Entries are made up for the test."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from dialsense import jobs
 from dialsense.plans.classify import classify_numbers
 from dialsense.plans.timeline import status_timeline
 from dialsense.schemas import CONTACTS, TAG_LEXICON
+from dialsense.session import work_root
 
 MONTHS = [dt.datetime(2023, 11, 1), dt.datetime(2023, 12, 1), dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)]
 
@@ -51,3 +53,11 @@ def test_last_status_is_the_verdict_of_today(spark, data_dir):
         assert r.status != last.get(r.number, 0)
         last[r.number] = r.status
     assert {n for n, s in last.items() if s} == {r.number for r in jobs.classify_all_numbers(spark, root).collect() if r.status}
+
+
+def test_no_table_is_written_on_the_way(spark):
+    """Spans and months are worked out where a variant's entries lie, however many months its spellings last."""
+    lexicon = spark.createDataFrame([(jobs.DEFAULT_MODEL, "Acme", "B-ORG")], TAG_LEXICON)
+    before = set(os.listdir(work_root(spark)))
+    status_timeline(spark.createDataFrame(entries(3), CONTACTS), lexicon).collect()
+    assert set(os.listdir(work_root(spark))) == before
