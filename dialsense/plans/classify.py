@@ -135,10 +135,9 @@ def classify_texts(rows: DataFrame, lexicon: DataFrame | None, model: str = DEFA
 
 
 def attach_labels(variants: DataFrame, lexicon: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Each variant's count, text and label, labelling each distinct text once."""
-    texts = variant_texts(variants)
-    labels = label_texts(texts, lexicon, model)
-    return texts.join(labels, "text").select("number", "name_hash", "count", "text", "label")
+    """Each variant's count, text and label, found where the variants lie, so they are computed and shuffled once."""
+    labelled = vote_rows(variant_texts(variants), ["number", "name_hash", "text"], lexicon, model)
+    return labelled.select("number", "name_hash", "count", "text", "label")
 
 
 def display_names(verdict: DataFrame) -> DataFrame:

@@ -35,3 +35,7 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_tie_reports_read_the_contacts_once(spark, data_dir):
     for job in (jobs.tie_verdicts, jobs.verdict_class_report, jobs.classify_all_numbers):
         assert _plan(job(spark, f"{data_dir}/sf0.01")).count("contact_entries.parquet") == 1
+
+
+def test_attached_labels_read_the_contacts_once(spark, data_dir):
+    assert _plan(jobs.attach_labels(spark, f"{data_dir}/sf0.01")).count("contact_entries.parquet") == 1
