@@ -49,10 +49,8 @@ def model_tagging(loader: Callable[[str], Tagger], key: str, model: str = DEFAUL
     return tag
 
 
-def _labels(texts: DataFrame, lexicon: DataFrame | None, model: str, tagging: Tagging | None) -> DataFrame:
-    """(text, label) of the distinct texts, tagged by ``tagging`` or else by the lexicon."""
-    if tagging is None:
-        return label_texts(texts, lexicon, model)
+def _labels(texts: DataFrame, tagging: Tagging) -> DataFrame:
+    """(text, label) of the distinct texts, tagged by ``tagging``."""
     return tagging(texts.select("text").distinct()).select("text", vote_tags(F.col("tags")).alias("label"))
 
 
@@ -68,7 +66,7 @@ def label_variants(variants: DataFrame, lexicon: DataFrame | None, model: str =
     texts = variant_texts(variants)
     if tagging is None:
         return vote_rows(texts, ["number", "name_hash"], lexicon, model)
-    return texts.join(_labels(texts, lexicon, model, tagging), "text").select("number", "name_hash", "count", "label")
+    return texts.join(_labels(texts, tagging), "text").select("number", "name_hash", "count", "label")
 
 
 def class_weights(labelled: DataFrame) -> DataFrame:
@@ -129,9 +127,11 @@ def classify_numbers_routed(contacts: DataFrame, lexicon: DataFrame, routes: Dat
 
 def classify_texts(rows: DataFrame, lexicon: DataFrame | None, model: str = DEFAULT_MODEL,
                    id_col: str = "id", text_col: str = "text", tagging: Tagging | None = None) -> DataFrame:
-    """(id, label) for free texts; each distinct normalised text is tagged once."""
+    """(id, label) for free texts, by the lexicon or by ``tagging``, which tags each distinct normalised text once."""
     normed = rows.select(F.col(id_col).alias("id"), normalize_text(F.col(text_col)).alias("text"))
-    return normed.join(_labels(normed, lexicon, model, tagging), "text").select("id", "label")
+    if tagging is None:
+        return label_texts(normed, lexicon, model)
+    return normed.join(_labels(normed, tagging), "text").select("id", "label")
 
 
 def attach_labels(variants: DataFrame, lexicon: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 from dialsense.operators.tagging import DEFAULT_MODEL, tag_texts
+from dialsense.plans.classify import classify_texts
 from dialsense.schemas import TAG_LEXICON
 
 
@@ -22,3 +23,11 @@ def test_tagged_texts_are_grouped_by_a_short_key(spark):
     keys = keys_of_tokens(tagged)
     assert keys and not any("text#" in key for key in keys)
     assert sorted(map(tuple, tagged.collect())) == [("", [], []), ("Acme b Anna", ["Acme", "b", "Anna"], ["B-ORG", "O", "B-PER"])]
+
+
+def test_labelled_texts_are_grouped_by_a_short_key_and_keep_repeats(spark):
+    rows = spark.createDataFrame([(1, "acme"), (1, "acme"), (1, "anna"), (2, ""), (None, "x acme x")], "id long, text string")
+    labelled = classify_texts(rows, lexicon_of(spark))
+    keys = keys_of_tokens(labelled)
+    assert keys and not any("text#" in key for key in keys)
+    assert sorted(map(str, map(tuple, labelled.collect()))) == sorted(map(str, [(1, "org"), (1, "org"), (1, "person"), (2, "person"), (None, "other")]))
