@@ -57,8 +57,11 @@ def clean_lang(lang: Column) -> Column:
 def fit_profiles(samples: DataFrame) -> DataFrame:
     """(lang, ngram, n) over labelled texts; callers choose which rows train."""
     usable = samples.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("text") != ""))
-    grams = usable.select(clean_lang(F.col("lang")).alias("lang"), F.explode(text_ngrams(F.col("text"))).alias("ngram"))
-    return grams.groupBy("lang", "ngram").agg(F.count(F.lit(1)).alias("n"))
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_PATTERN), 0)).alias("word")
+    # N-grams never cross words, so each distinct word is cut up once.
+    words = usable.select(clean_lang(F.col("lang")).alias("lang"), words).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    grams = words.select("lang", F.explode(text_ngrams(F.col("word"))).alias("ngram"), "n")
+    return grams.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
 
 
 def _gain(n: Column, smoothing: float) -> Column:
@@ -127,9 +130,9 @@ def detect_keys(texts: DataFrame, detector: Detector) -> DataFrame:
     joined = grams.join(detector.gains, "ngram", "left")
     sums = joined.groupBy("key").agg(
         F.count(F.lit(1)).alias("t"),
-        *[F.sum(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"s{i}") for i in range(len(detector.languages))],
-        *[F.max(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"m{i}") for i in range(len(detector.languages))])
-    candidates = [F.when(F.col(f"m{i}") > 0,
+        *[F.sum(F.coalesce(F.col("g")[i], F.lit(0))).alias(f"s{i}") for i in range(len(detector.languages))])
+    # Every n-gram that a language has gains something, so a sum of 0 means that none is shared.
+    candidates = [F.when(F.col(f"s{i}") > 0,
                          F.struct((-(F.col(f"s{i}") + F.col("t") * F.lit(unseen))).alias("neg"), F.lit(lang).alias("lang")))
                   for i, (lang, unseen) in enumerate(detector.languages)]
     best = F.array_min(F.filter(F.array(*candidates), lambda c: c.isNotNull()))

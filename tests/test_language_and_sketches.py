@@ -70,3 +70,10 @@ def test_variant_quantiles(spark, data_dir):
     for q, v in ((0.5, row.q50), (0.9, row.q90), (0.99, row.q99)):
         positions = [i + 1 for i, x in enumerate(values) if x == v]
         assert positions and min(abs(p - q * n) for p in positions) <= math.ceil(0.01 * n)
+
+
+def test_profiles_cut_each_distinct_word_once(spark):
+    samples = spark.createDataFrame([("xx", "ab ab"), ("xx", "AB c"), ("yy", "c")], "lang string, text string")
+    profiles = L.fit_profiles(samples)
+    assert {tuple(r) for r in profiles.where("ngram IN ('ab', ' c ')").collect()} == {("xx", "ab", 3), ("xx", " c ", 1), ("yy", " c ", 1)}
+    assert "word#" in profiles._jdf.queryExecution().optimizedPlan().toString().split("Generate explode(filter")[1].split("Generate")[0].split("Aggregate")[1]
