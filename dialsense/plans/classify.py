@@ -120,11 +120,14 @@ def classify_numbers(contacts: DataFrame, lexicon: DataFrame | None, model: str
 def classify_numbers_routed(contacts: DataFrame, lexicon: DataFrame, routes: DataFrame, detector: Detector,
                             min_weight: int = MIN_COMPANY_WEIGHT) -> DataFrame:
     """Flagship with language detection: each name is tagged by its detected language's route."""
-    texts = variant_texts(name_variants(current_contacts(contacts)))
+    return verdicts(label_routed(variant_texts(name_variants(current_contacts(contacts))), lexicon, routes, detector), min_weight)
+
+
+def label_routed(texts: DataFrame, lexicon: DataFrame, routes: DataFrame, detector: Detector) -> DataFrame:
+    """(number, name_hash, count, label) of ``variant_texts``, each tagged by its detected language's route."""
     langs = detect_texts(texts.where(F.col("text") != ""), detector)
     routed = route_models(texts.join(langs, "text", "left").withColumnRenamed("detected", "lang"), routes)
-    labelled = vote_rows(routed.drop("lang"), ["number", "name_hash"], lexicon, None, model_col="model")
-    return verdicts(labelled, min_weight)
+    return vote_rows(routed.drop("lang"), ["number", "name_hash"], lexicon, None, model_col="model")
 
 
 def classify_texts(rows: DataFrame, lexicon: DataFrame | None, model: str = DEFAULT_MODEL,

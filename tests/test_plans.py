@@ -39,3 +39,7 @@ def test_tie_reports_read_the_contacts_once(spark, data_dir):
 
 def test_attached_labels_read_the_contacts_once(spark, data_dir):
     assert _plan(jobs.attach_labels(spark, f"{data_dir}/sf0.01")).count("contact_entries.parquet") == 1
+
+
+def test_compared_taggers_share_one_pass_over_the_contacts(spark, data_dir):
+    assert _plan(jobs.tagger_agreement(spark, f"{data_dir}/sf0.001")).count("contact_entries.parquet") == 0
