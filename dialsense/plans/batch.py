@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dialsense.operators.contacts import current_contacts, name_variants, variant_counts
 from dialsense.operators.history import new_log_rows, refresh_gate, replay_gate, variant_drift
 from dialsense.operators.sinks import CONTACTS_TYPE, BatchStore
-from dialsense.operators.tagging import DEFAULT_MODEL
+from dialsense.operators.tagging import DEFAULT_MODEL, fits
 from dialsense.plans.classify import Tagging, label_variants, verdicts
 from dialsense.sources.requests import accepted_requests, decode_requests, rejected_requests
 from dialsense.sources.shards import shards_of_numbers
@@ -61,9 +61,13 @@ def plan_batch(requests: DataFrame, contacts: DataFrame, runs_for: Callable[[lis
     # A static partition filter: only the shards this batch names are listed and read.
     shards = shards_of_numbers(accepted)
     contacts = contacts.where(F.col("shard").isin(shards))
-    variants = name_variants(current_contacts(requested_contacts(contacts, accepted))).persist()
-    counts = variant_counts(variants)
     asked = accepted.select("number").distinct()
+    # Too many numbers to broadcast take in most contacts of their shards. Shuffling all contacts to drop the others would
+    # cost more than it saves: the gate's replay leaves them out.
+    if fits(asked):
+        contacts = contacts.join(F.broadcast(asked), "number", "left_semi")
+    variants = name_variants(current_contacts(contacts)).persist()
+    counts = variant_counts(variants)
     runs = runs_for(shards).join(asked.withColumnRenamed("number", "phone_number"), "phone_number", "left_semi")
     replay = replay_gate(accepted, refresh_gate(counts, runs)).persist()
     earned = replay.where(F.col("n_new_runs") > 0).select("number")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialsense import jobs
+from dialsense.operators.history import run_counts
 from dialsense.operators.history_sql import REFRESH_GATE_SQL
 from dialsense.plans import batch as B
 from dialsense.plans.classify_sql import CLASSIFY_ALL_NUMBERS_SQL
@@ -140,3 +141,15 @@ def test_hourly_monitor_resumes_without_double_counting(spark, data_dir, tmp_pat
     hours = decoded.groupBy(F.date_trunc("hour", "received_at").alias("h")).agg(
         F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r"))
     assert got == {r.h: (r.a, r.r) for r in hours.collect()}
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_requested_numbers_are_broadcast_or_left_to_the_replay(spark, data_dir, monkeypatch, few):
+    root = f"{data_dir}/sf0.001"
+    want = jobs.classify_request_batch(spark, root).collect()
+    monkeypatch.setattr(B, "fits", lambda numbers: few)
+    got = B.plan_batch(jobs._t(spark, root, "number_requests"), jobs._all_shards(spark, root), lambda shards: run_counts(jobs._t(spark, root, "conversion_log")),
+                           jobs._t(spark, root, "tag_lexicon"))
+    assert ("broadcast" in got["variants"]._jdf.queryExecution().analyzed().toString().lower()) == few
+    changed = {(r["number"], r["status"]) for r in got["verdicts"].collect()}
+    assert changed and changed == {(r[0], r[2]) for r in want if r[1] == "contacts" and r[3] == jobs.NOW}
