@@ -32,10 +32,9 @@ def write_shards(contacts: DataFrame, path: str, partitions: int | None = None)
     spark = contacts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64(*CONTACT_COLUMNS), F.lit(SALT_BUCKETS))
-    (contacts.withColumn("shard", shard_of(F.col("number"))).withColumn("_salt", salt)
-     .repartitionByRange(n, "shard", "number", "_salt")
+    (contacts.repartitionByRange(n, shard_of(F.col("number")), "number", salt)
+     .withColumn("shard", shard_of(F.col("number")))
      .sortWithinPartitions("shard", "number")
-     .drop("_salt")
      .write.mode("overwrite").partitionBy("shard").parquet(path))
 
 
