@@ -15,6 +15,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ WIDTH = 1 << 18
 ROUNDS = 6
 #: About how many sentences one task learns from in a round.
 SHARD = 10_000
+#: The most tokens that are scored at once.
+BLOCK = 1024
 OUTSIDE = "O"
 
 
@@ -38,17 +41,27 @@ def shape(token: str) -> str:
     return re.sub(r"(.)\1+", r"\1", "".join(kinds))
 
 
-def token_features(tokens: list[str]) -> list[list[int]]:
-    """For each token the rows of all features but the tag before it."""
-    padded = ["<", *tokens, ">"]
-    shapes = [shape(t) for t in padded]
-    found = []
-    for i, token in enumerate(tokens, 1):
-        low = token.lower()
-        marks = ("", "w" + low, "1" + low[-1:], "2" + low[-2:], "3" + low[-3:], "4" + low[-4:], "5" + low[:3], "s" + shapes[i],
-                 "b" + padded[i - 1], "c" + shapes[i - 1], "d" + padded[i - 1][-3:], "e" + padded[i + 1], "f" + shapes[i + 1], "g" + padded[i + 1][-3:])
-        found.append([crc32(m.encode()) & (WIDTH - 1) for m in marks])
-    return found
+def _word_features(word: str) -> list[int]:
+    """The rows of what a word says about itself (8), about the word after it (3) and about the one before it (3)."""
+    low, form, end = word.lower(), shape(word), word[-3:]
+    marks = ("", "w" + low, "1" + low[-1:], "2" + low[-2:], "3" + low[-3:], "4" + low[-4:], "5" + low[:3], "s" + form,
+             "b" + word, "c" + form, "d" + end, "e" + word, "f" + form, "g" + end)
+    return [crc32(m.encode()) & (WIDTH - 1) for m in marks]
+
+
+def token_features(sentences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of all ``sentences`` the rows of its features but the tag before it, and each sentence's length.
+
+    Every different word is looked at once.
+    """
+    lengths = pc.list_value_length(sentences).to_numpy(zero_copy_only=False).astype(np.int64)
+    words = sentences.flatten().dictionary_encode()
+    of_word = np.array([_word_features(w) for w in [*words.dictionary.to_pylist(), "<", ">"]])
+    own = words.indices.to_numpy().astype(np.int64)
+    ends = np.cumsum(lengths)[lengths > 0]
+    before, after = np.roll(own, 1), np.roll(own, -1)
+    before[ends - lengths[lengths > 0]], after[ends - 1] = len(of_word) - 2, len(of_word) - 1
+    return np.hstack([of_word[own, :8], of_word[before, 8:11], of_word[after, 11:]]), lengths
 
 
 class Perceptron:
@@ -59,42 +72,67 @@ class Perceptron:
         self.weights = np.zeros((WIDTH, len(tags)), np.float32) if weights is None else weights
         self._after = np.array([crc32(f"t{tag}".encode()) & (WIDTH - 1) for tag in ["", *tags]])
 
-    def _steps(self, tokens: list[str]) -> Iterator[tuple[list[int], int]]:
-        """The features and the best tag of each token in turn."""
-        best = -1
-        for rows in token_features(tokens):
-            rows = [*rows, self._after[best + 1]]
-            best = int(self.weights[rows].sum(axis=0).argmax())
-            yield rows, best
-
-    def tag(self, tokens: list[str]) -> list[str]:
-        return [self.tags[best] for _, best in self._steps(tokens)]
-
-    def learned(self, sentences: list[tuple[list[str], list[str]]]) -> np.ndarray:
-        """The mean of the weights while going through (tokens, tags) once, changing them at each mistake."""
-        ids = {tag: i for i, tag in enumerate(self.tags)}
-        late, now = np.zeros_like(self.weights, np.float64), 1
-        for tokens, tags in sentences:
-            for (rows, best), tag in zip(self._steps(tokens), tags):
-                if best != ids[tag]:
-                    for row in rows:  # a feature may occur twice
-                        self.weights[row, ids[tag]] += 1
-                        self.weights[row, best] -= 1
-                        late[row, ids[tag]] += now
-                        late[row, best] -= now
-                now += 1
-        return self.weights - late / now
-
-
-def _learner(start: Broadcast) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """What one shard of a corpus learns in a round, from the weights in ``start``."""
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        corpus = rows["corpus"].iloc[0]
-        tags, weights = start.value[corpus]
-        rows = rows.sort_values("place")
-        found = Perceptron(tags, weights.copy()).learned(list(zip(rows["tokens"].map(list), rows["tags"].map(list))))
-        at, tag = np.nonzero(found)
-        return pd.DataFrame({"corpus": corpus, "feature": at, "tag": tag, "weight": found[at, tag]})
+    def tag(self, sentences: pa.ListArray) -> pa.ListArray:
+        """The tags of every sentence's tokens. All sentences take a step at a time, as a tag depends on the one before it."""
+        rows, lengths = token_features(sentences)
+        scores = np.empty((len(rows), len(self.tags)), np.float32)
+        for i in range(0, len(rows), BLOCK):
+            scores[i:i + BLOCK] = self.weights[rows[i:i + BLOCK]].sum(axis=1)
+        offsets = np.append(0, np.cumsum(lengths))
+        longest_first = np.argsort(-lengths, kind="stable")
+        going = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), side="right")
+        found, best = np.empty(len(rows), np.int32), np.full(len(lengths), -1)
+        for step, n in enumerate(going):
+            at = offsets[longest_first[:n]] + step
+            best = (scores[at] + self.weights[self._after[best[:n] + 1]]).argmax(axis=1)
+            found[at] = best
+        names = pa.DictionaryArray.from_arrays(pa.array(found), pa.array(self.tags, pa.string())).cast(pa.string())
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), names)
+
+    def learned(self, sentences: pa.ListArray, tags: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(feature, tag, change) of the mean of the weights while going through ``sentences`` once, changing them at each mistake.
+
+        Up to a mistake all tags before were right, so many tokens are tried at once and those after the first mistake again.
+        """
+        rows, lengths = token_features(sentences)
+        names = tags.flatten().dictionary_encode()
+        right = np.array([self.tags.index(t) for t in names.dictionary.to_pylist()], np.int64)[names.indices.to_numpy()]
+        first = np.zeros(len(rows), bool)
+        first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+        rows = np.column_stack([rows, self._after[np.where(first, 0, np.roll(right, 1) + 1)]])
+        # Only the features that occur here can change.
+        features = np.union1d(np.flatnonzero(np.bincount(rows.ravel(), minlength=WIDTH)), self._after)
+        place = np.zeros(WIDTH, np.int64)
+        place[features] = np.arange(len(features))
+        rows, after, weights = place[rows], place[self._after], self.weights[features]
+        late, at, size = np.zeros(weights.shape), 0, 1
+        while at < len(rows):
+            best = weights[rows[at:at + size]].sum(axis=1).argmax(axis=1)
+            wrong = best != right[at:at + size]
+            i = int(wrong.argmax())
+            if not wrong[i]:
+                at, size = at + size, min(2 * size, BLOCK)
+                continue
+            at, size, best = at + i + 1, i + 2, best[i]
+            for row in rows[at - 1].tolist():  # a feature may occur twice
+                weights[row, right[at - 1]] += 1
+                weights[row, best] -= 1
+                late[row, right[at - 1]] += at
+                late[row, best] -= at
+            if at < len(rows) and not first[at]:
+                rows[at, -1] = after[best + 1]
+        change = weights.astype(np.float64) - self.weights[features] - late / (len(rows) + 1)
+        at, tag = np.nonzero(change)
+        return features[at], tag, change[at, tag]
+
+
+def _learner(start: Broadcast) -> Callable[[pa.Table], pa.Table]:
+    """What one shard of a corpus changes in a round, from the weights in ``start``."""
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place").combine_chunks()
+        corpus = rows["corpus"][0].as_py()
+        feature, tag, change = Perceptron(*start.value[corpus]).learned(*(rows[c].combine_chunks() for c in ("tokens", "tags")))
+        return pa.table({"corpus": pa.array([corpus] * len(tag), pa.string()), "feature": pa.array(feature, pa.int32()), "tag": pa.array(tag, pa.int32()), "change": change})
     return learn
 
 
@@ -114,14 +152,14 @@ def train_taggers(sentences: DataFrame, rounds: int = ROUNDS, shard: int = SHARD
         return taggers
     of_corpus = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
     dealt = train.withColumn("place", F.xxhash64(*SENTENCE_KEY)).withColumn("shard", F.pmod(F.col("place"), of_corpus[F.col("corpus")]))
+    # Learning takes long for its few bytes, so small partitions must stay apart.
+    dealt = dealt.select("corpus", "shard", "place", "tokens", "tags").repartition(2 * sum(parts.values()), "corpus", "shard")
 
     for _ in range(rounds):
         start = spark.sparkContext.broadcast({corpus: (t.tags, t.weights) for corpus, t in taggers.items()})
-        learned = dealt.select("corpus", "shard", "place", "tokens", "tags").groupBy("corpus", "shard").applyInPandas(_learner(start), "corpus string, feature int, tag int, weight double")
-        mixed = learned.groupBy("corpus", "feature", "tag").agg(F.sum("weight").alias("weight")).toPandas()
-        for corpus, rows in mixed.groupby("corpus"):
-            taggers[corpus] = Perceptron(tags[corpus])
-            taggers[corpus].weights[rows["feature"], rows["tag"]] = rows["weight"] / parts[corpus]
+        learned = dealt.groupBy("corpus", "shard").applyInArrow(_learner(start), "corpus string, feature int, tag int, change double")
+        for corpus, rows in learned.groupBy("corpus", "feature", "tag").agg(F.sum("change").alias("change")).toArrow().to_pandas().groupby("corpus"):
+            taggers[corpus].weights[rows["feature"], rows["tag"]] += rows["change"] / parts[corpus]
         start.destroy()
     return taggers
 
@@ -133,8 +171,9 @@ def tag_sentences(sentences: DataFrame, taggers: dict[str, Perceptron]) -> DataF
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {corpus: Perceptron(*model) for corpus, model in shared.value.items()}
         for batch in batches:
-            found = [own[corpus].tag(tokens) for corpus, tokens in zip(batch.column("corpus").to_pylist(), batch.column("tokens").to_pylist())]
-            yield batch.append_column("pred", pa.array(found, pa.list_(pa.string())))
+            for corpus in batch.column("corpus").unique():
+                rows = batch.filter(pc.equal(batch.column("corpus"), corpus))
+                yield rows.append_column("pred", own[corpus.as_py()].tag(rows.column("tokens")))
     return sentences.mapInArrow(tag, T.StructType([*sentences.schema.fields, T.StructField("pred", T.ArrayType(T.StringType()))]))
 
 
@@ -166,6 +205,6 @@ def tagger_loader(path: str) -> Callable[[str], Tagger]:
         tags = [OUTSIDE, *sorted(set(rows["tag"]) - {OUTSIDE})]
         tagger, rows = Perceptron(tags), rows[rows["feature"] >= 0]
         tagger.weights[rows["feature"], rows["tag"].map(tags.index)] = rows["weight"]
-        return lambda texts: [tagger.tag(text.split(" ")) if text else [] for text in texts]
+        return lambda texts: tagger.tag(pa.array([text.split(" ") if text else [] for text in texts], pa.list_(pa.string()))).to_pylist()
 
     return load
