compare_taggers: work out each number's names once

Symptom: The job shuffled 441 MB and read 635 MB of shuffled data for 2.4 million contact rows.
Evidence: The plan found the current contacts and their name variants twice, once for the texts to tag and once for the votes, in two stages of 12 CPU seconds each.
Fix: The normalised names are saved once with their number and count, and both sides read that small table.
Effect: at 1 GB of input CPU 880 -> 502 s, shuffle 4.53 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.75 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3730 -> 1692 s, shuffle 28.89 -> 21.29 GB, spill 0.08 -> 0.08 GB, read 3.11 -> 4.12 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1846 -> 1846 MB; with hot keys, at 1 GB of input CPU 844 -> 563 s, shuffle 4.20 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.69 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,6 +11,7 @@ from dialsense.functions.tags import LABELS, ORG, OTHER, PERSON, company_status,
 from dialsense.operators.contacts import current_contacts, name_variants
 from dialsense.operators.tagging import Tagger, routed_inference
 from dialsense.plans.classify import MIN_COMPANY_WEIGHT, variant_texts
+from dialsense.session import saved
 
 
 def company_directory(labelled: DataFrame, min_weight: int = MIN_COMPANY_WEIGHT) -> DataFrame:
@@ -34,9 +35,10 @@ def compare_taggers(contacts: DataFrame, models: dict[str, str], loader: Callabl
     """Each number's company status if one model tagged every name, for several models, and whether they agree.
 
     ``models`` maps result columns to model names; see ``routed_inference`` for ``loader`` and ``key``.
-    Every model tags each distinct name once.
+    Every model tags each distinct name once. The names are saved on the way, as both the models and the verdicts read them.
     """
-    texts = variant_texts(name_variants(current_contacts(contacts)))
+    texts = variant_texts(name_variants(current_contacts(contacts))).select("number", "count", "text")
+    texts = saved(texts, "variant-texts")
     asked = texts.select("text").distinct().withColumn("model", F.explode(F.array(*map(F.lit, models.values()))))
     tagged = routed_inference(asked.withColumn("id", F.col("text")), loader, key)
     votes = tagged.select(F.col("id").alias("text"), "model", vote_tags(F.col("tags")).alias("label"))

@@ -8,7 +8,11 @@ import pytest
 
 from dialsense import jobs
 from dialsense.operators import sinks as S
+from dialsense.operators.tagging import lexicon_loader, save_lexicon
 from dialsense.plans.batch import reclassify_drifted
+from dialsense.plans.classify import classify_numbers
+from dialsense.plans.reports import compare_taggers
+from dialsense.schemas import CONTACTS, TAG_LEXICON
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -36,6 +40,19 @@ def test_compare_taggers(spark, root):
     assert all(r["agree"] == (len(set(tuple(r)[1:5])) == 1) for r in got.values())
 
 
+def test_compare_taggers_works_out_names_once(spark):
+    """Made-up contacts with missing names, hashes and owners, repeated rows and two spellings of one hash."""
+    lexicon = spark.createDataFrame([("first", "Acme", "B-ORG"), ("first", "Anna", "B-PER"), ("second", "Anna", "B-ORG")], TAG_LEXICON)
+    rows = [(1, "Acme", "", "a", owner, jobs.NOW) for owner in (1, 2, 3, None, None, 0)] * 2 + [(1, None, "Bell", None, 4, jobs.NOW), (1, "Anna", "", "b", 5, None)]
+    rows += [(2, name, "", "c", None, None) for name in ("Anna", "acme", "Anna", "anna", "Anna")] + [(None, None, None, None, None, None)]
+    saved_lexicon = save_lexicon(lexicon)
+    for contacts in (spark.createDataFrame(rows, CONTACTS), spark.createDataFrame([], CONTACTS)):
+        found = compare_taggers(contacts, {"one": "first", "two": "second"}, lexicon_loader(saved_lexicon), saved_lexicon)
+        one, two = ({r["number"]: r["status"] for r in classify_numbers(contacts, lexicon, model).collect()} for model in ("first", "second"))
+        assert {r["number"]: tuple(r)[1:] for r in found.collect()} == {n: (one[n], two[n], one[n] == two[n]) for n in one}
+        assert "name_hash" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_source_agreement(spark, root):
     verdicts = {r["number"]: r["weight"] if r["label"] == "org" else 0 for r in jobs.classify_all_numbers(spark, root).collect()}
     flags = [r for r in spark.read.parquet(f"{root}/company_flags.parquet").collect() if r["phone_number"] in verdicts]
