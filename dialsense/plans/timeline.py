@@ -74,6 +74,8 @@ def status_timeline(contacts: DataFrame, lexicon: DataFrame, model: str = DEFAUL
     A number is first judged by its entries without a time, where ``month`` is null, and then at the end of each UTC
     month by those and all entries saved so far. Before that its status is 0.
     """
+    # Name hashes only tell a number's variants apart. They are shuffled with every entry and span, so 16 bytes stand for each.
+    contacts = contacts.withColumn("name_hash", F.unhex(F.md5("name_hash")))
     spans = entry_spans(contacts).withColumn("text", normalize_name("first_name", "last_name"))
     labelled = vote_rows(spans, [*VARIANT, "first_name", "last_name", "since", "until"], lexicon, model)
     steps = _changes(labelled).groupBy("number", "month").agg(*[F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(label) for label in LABELS])

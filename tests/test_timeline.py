@@ -61,3 +61,22 @@ def test_no_table_is_written_on_the_way(spark):
     before = set(os.listdir(work_root(spark)))
     status_timeline(spark.createDataFrame(entries(3), CONTACTS), lexicon).collect()
     assert set(os.listdir(work_root(spark))) == before
+
+
+def test_equal_names_of_many_owners_are_added_up(spark):
+    """A busy number: hundreds of owners and ownerless entries under two spellings of one variant, some repeated, one outdated."""
+    lexicon = spark.createDataFrame([(jobs.DEFAULT_MODEL, "Acme", "B-ORG"), (jobs.DEFAULT_MODEL, "Anna", "B-PER")], TAG_LEXICON)
+    rows = [(7, "Anna", "", "h", owner, MONTHS[0]) for owner in range(1, 301)] + [(7, "Acme", "", "h", owner, MONTHS[2]) for owner in range(1, 301)] * 2
+    rows += [(7, "Acme", "", "h", None, None)] * 40 + [(None, "Acme", "", None, 0, None)] * 5 + [(7, "Anna", "", "h", 1, None)]
+    got = status_timeline(spark.createDataFrame(rows, CONTACTS), lexicon).collect()
+    assert {tuple(r) for r in got} == {(7, None, 1, "org", 40), (None, None, 1, "org", 5)}
+
+
+@pytest.mark.parametrize("one, other", [("h", "H"), ("", None), ("h", "h "), ("0a", "0A")])
+def test_name_hashes_are_shuffled_short_and_stay_apart(spark, one, other):
+    """Of one variant, all entries would count for its smallest spelling, which is no company's."""
+    lexicon = spark.createDataFrame([(jobs.DEFAULT_MODEL, "Acme", "B-ORG")], TAG_LEXICON)
+    contacts = spark.createDataFrame([(8, "Acme", "", one, None, None), (8, "Aaron", "Bo", other, None, None)] * 5, CONTACTS)
+    found = status_timeline(contacts, lexicon)
+    assert [tuple(r) for r in found.collect()] == [(8, None, 1, "org", 5)]
+    assert "unhex(md5(cast(name_hash" in found._jdf.queryExecution().optimizedPlan().toString()
